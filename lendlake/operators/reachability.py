@@ -59,9 +59,12 @@ def _shorten(walked: DataFrame) -> DataFrame:
         F.max("reached").alias("source_reached"),
         F.when(F.min("source") == F.max("source"), F.min("source")).alias("only_way_in"),
     )
-    nearer = F.when(~F.col("source_reached"), F.coalesce("only_way_in", "source"))
+    from_start = F.col("source_reached")
+    nearer = F.when(~from_start, F.coalesce("only_way_in", "source"))
+    # A reached source stays in the graph, as other edges may just have been moved back to it.
+    targets = F.when(from_start, F.array("source", "target")).otherwise(F.array("target"))
     return (
         join_back(walked.where(~F.col("reached")), ways_in, "source")
-        .select("group", nearer.alias("source"), "target")
+        .select("group", nearer.alias("source"), F.explode(targets).alias("target"))
         .distinct()
     )
