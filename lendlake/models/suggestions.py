@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.models import quality
 from lendlake.networks.readers import reading_lists
 from lendlake.operators.communities import communities
+from lendlake.operators.joins import never_broadcast
 from lendlake.operators.ranking import first_per_group
 from lendlake.operators.scans import OrderedGroups, sum_before
 from lendlake.operators.sets import SetFamily
@@ -99,7 +100,7 @@ def _unread_options(history: SetFamily, placed: DataFrame, count: int) -> DataFr
     popularity = F.when(F.col("community") == _EVERYONE, F.col("score"))
     return (
         wanted.join(_charts(history, placed), ["community", "rank"])
-        .join(history.entries, ["set_id", "item_id"], "left_anti")
+        .join(never_broadcast(history.entries), ["set_id", "item_id"], "left_anti")
         .join(history.sets.select("set_id", F.col("set_key").alias("member_id")), "set_id")
         .groupBy("member_id", "title")
         .agg(F.max("score").alias("score"), F.max(popularity).alias("popularity"))

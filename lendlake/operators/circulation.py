@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lendlake import policy, schema
 from lendlake.functions.text import too_long
 from lendlake.operators.changes import conform, update_by_key, update_where
-from lendlake.operators.joins import join_back
+from lendlake.operators.joins import distinct_keys, join_back
 from lendlake.operators.reachability import reachable
 from lendlake.operators.scans import OrderedGroups, first_after
 from lendlake.schema import MOMENT, NUMBER, TEXT
@@ -198,10 +198,11 @@ def message() -> Column:
 
 def _screen(calls: DataFrame, kind: str, stored_ids: DataFrame, earlier: DataFrame | None):
     """Each call of one kind once, with `sound`: its new id is free and its values fit."""
-    calls = calls.where(F.col("kind") == kind)
+    of_kind = F.col("kind") == kind
+    calls = calls.where(of_kind)
     used_ids = stored_ids.toDF("request_id")
     if earlier is not None:
-        used_ids = used_ids.union(earlier.where(F.col("kind") == kind).select("request_id"))
+        used_ids = used_ids.union(distinct_keys(earlier.where(of_kind), "request_id"))
     first_uses = (
         calls.where(F.col("request_id").isNotNull())
         .groupBy("request_id")

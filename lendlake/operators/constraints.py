@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import too_long
+from lendlake.operators.joins import never_broadcast
 from lendlake.schema import (
     FOREIGN_KEYS,
     MAX_DETAIL_LENGTH,
@@ -73,6 +74,8 @@ def orphans(tables: Tables, reference: ForeignKey) -> DataFrame:
     parents = tables[reference.parent].select(
         F.col(PRIMARY_KEYS[reference.parent]).alias("missing_value")
     )
+    if reference.parent == "issued_status":
+        parents = never_broadcast(parents)
     return (
         children.where(F.col("missing_value").isNotNull())
         .join(parents, "missing_value", "left_anti")

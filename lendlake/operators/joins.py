@@ -1,4 +1,4 @@
-"""Joins against per-key figures, in a form that adaptive execution can split."""
+"""Joins that stay balanced and within memory as the tables grow."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the loans, so that it is sorted and can spill.
+
+    Spark judges by compressed file size, by which a column of ids looks far smaller than it is.
+    """
+    return rows.hint("merge")
+
+
 def join_back(
     rows: DataFrame, figures: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import day_of, days_between
-from lendlake.operators.joins import distinct_keys
+from lendlake.operators.joins import distinct_keys, never_broadcast
 from lendlake.sources.tables import Tables
 
 
@@ -27,7 +27,8 @@ def days_kept() -> Column:
 
 def open_loans(tables: Tables) -> DataFrame:
     """The loans that no return refers to."""
-    return tables.loans.join(distinct_keys(tables.returns, "issued_id"), "issued_id", "left_anti")
+    returned = never_broadcast(distinct_keys(tables.returns, "issued_id"))
+    return tables.loans.join(returned, "issued_id", "left_anti")
 
 
 def overdue_loans(tables: Tables, as_of: date, loan_days: int) -> DataFrame:
@@ -43,7 +44,7 @@ def with_returns(loans: DataFrame, returns: DataFrame) -> DataFrame:
         .groupBy("issued_id")
         .agg(F.count("*").alias("return_count"), F.min("return_date").alias("return_date"))
     )
-    return loans.join(per_loan, "issued_id", "left").fillna({"return_count": 0})
+    return loans.join(never_broadcast(per_loan), "issued_id", "left").fillna({"return_count": 0})
 
 
 def with_damage(loans: DataFrame, damage_reports: DataFrame) -> DataFrame:

@@ -1,9 +1,12 @@
 """Weighted PageRank."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import join_back
+from lendlake.session import union_all
 from lendlake.sources.scratch import materialize, materialize_measuring
 
 
@@ -12,22 +15,32 @@ def pagerank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
 
     `links` has one `(source, target, weight)` row per linked pair. In a step each node hands the
     share `damping` of its score to its targets in proportion to weight. All that is not handed on
-    this way, including the scores of nodes without targets, is spread evenly. That even part is a
-    single number, so a step is one join and one aggregate, and writes only what was received.
+    this way, including the scores of nodes without targets, is spread evenly over the nodes.
+
+    A score is thus the sum of what each of the even spreads has become since. Spark follows one
+    unit per node along the links, with the same plan in every step, and the sizes of the spreads
+    follow from how much of that wave is left each time.
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     shares = materialize(join_back(links, totals, "source").select("source", "target", share))
     count = max(nodes.count(), 1)
-    received, even_part = nodes.select("node", F.lit(0.0).alias("received")).limit(0), 1 / count
+
+    amount = F.col("amount")
+    waves, wave_totals, spreads = [nodes.select("node", F.lit(1.0).alias("amount"))], [], [1 / count]
     for _ in range(steps):
-        score = F.zeroifnull("received") + even_part
-        received, handed_on = materialize_measuring(
-            shares.join(received.withColumnRenamed("node", "source"), "source", "left")
+        wave, total = materialize_measuring(
+            shares.join(waves[-1].toDF("source", "amount"), "source")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(score * F.col("share")).alias("received")),
-            F.sum("received"),
+            .agg(F.sum(amount * F.col("share")).alias("amount")),
+            F.sum(amount),
         )
-        even_part = (1 - (handed_on or 0)) / count
-    scored = nodes.join(received, "node", "left")
-    return scored.select(*nodes.columns, (F.zeroifnull("received") + even_part).alias("score"))
+        waves.append(wave)
+        wave_totals.append(total or 0)
+        spreads.insert(0, (1 - math.sumprod(spreads, wave_totals)) / count)
+
+    parts = union_all(
+        wave.withColumn("amount", amount * spread)
+        for wave, spread in zip(waves, spreads, strict=True)
+    )
+    return nodes.join(parts.groupBy("node").agg(F.sum(amount).alias("score")), "node")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import month_start
 from lendlake.functions.text import too_long
-from lendlake.operators.joins import join_back
+from lendlake.operators.joins import never_broadcast
 from lendlake.operators.loans import with_returns
 from lendlake.policy import AVAILABLE, ON_LOAN
 from lendlake.schema import MAX_DETAIL_LENGTH, RETURN_DETAILS
@@ -58,7 +58,7 @@ def fill_return_details(spark: SparkSession, source: str, output: str | None = N
     with Warehouse(spark, output, source).release() as draft:
         returns, loans = draft.tables.returns, draft.tables.loans
         completed = (
-            returns.join(loans, "issued_id", "left")
+            returns.join(never_broadcast(loans), "issued_id", "left")
             .withColumns({**filled, "too_long": any_overflow})
             .select(*returns.columns, "too_long")
         )
@@ -85,13 +85,13 @@ def archive_closed_loans(
             draft.tables.returns.groupBy("issued_id")
             .agg(F.bool_and(long_ago).alias("closed"))
             .where("closed")
-            .join(draft.tables.loans, "issued_id", "left_semi")
+            .join(never_broadcast(draft.tables.loans), "issued_id", "left_semi")
         )
 
         def split(name: str) -> None:
             rows, archive = draft.tables[name], f"{name}_archive"
             draft.distribute(
-                join_back(rows, closed, "issued_id", "left"),
+                rows.join(never_broadcast(closed), "issued_id", "left"),
                 F.when(F.col("closed"), archive).otherwise(name),
                 {archive: rows.columns, name: rows.columns},
             )

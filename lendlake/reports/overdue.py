@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.dates import day_of, days_between
 from lendlake.functions.money import fine
+from lendlake.operators.joins import never_broadcast
 from lendlake.operators.loans import (
     days_kept,
     open_loans,
@@ -207,7 +208,7 @@ def overdue_list_changes(
     change = F.when(now, "new").otherwise("cleared").alias("change")
     return (
         tables.loans.where(past_due(as_of, loan_days))
-        .join(returned, "issued_id", "left")
+        .join(never_broadcast(returned), "issued_id", "left")
         .fillna(False)
         .where(before != now)
         .select("issued_id", "issued_member_id", "issued_date", change)
