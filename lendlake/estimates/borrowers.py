@@ -9,7 +9,9 @@ from lendlake.operators.sketches import sketch_in_two_levels
 from lendlake.policy import ACTIVE_MONTHS
 from lendlake.session import shuffle_partitions
 from lendlake.sources import Source, Tables, Warehouse, load
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize_measuring
+
+_BROADCAST_BYTES = 64 * 2**20
 
 
 def _branch_borrowers(tables: Tables) -> DataFrame:
@@ -70,7 +72,8 @@ def approx_branch_overlap(spark: SparkSession, source: Source, *, precision: int
         F.theta_sketch_agg("borrower", precision),
         F.theta_union_agg("sketch", precision),
     )
-    sketches = materialize(sketches)
+    sketches, size = materialize_measuring(sketches, F.sum(F.length("sketch")))
+    # Numbers the branch ids only, of which the result holds the square.
     place = F.row_number().over(Window.orderBy("branch_id"))
     places = sketches.select("branch_id", place.alias("place"))
     pairs = (
@@ -80,6 +83,8 @@ def approx_branch_overlap(spark: SparkSession, source: Source, *, precision: int
         .join(places.toDF("branch_a", "place"), "place")
         .repartition(shuffle_partitions(spark), "branch_a", "branch_b")
     )
+    if size and size <= _BROADCAST_BYTES:
+        sketches = F.broadcast(sketches)
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", precision))
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (

@@ -39,12 +39,12 @@ def with_track_records(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def fit(examples: DataFrame, features: Sequence[Column]) -> LogisticRegressionModel:
     """Fit the chance of `label` on the rows where it is known.
 
-    Features, which should vary by about 1, are rounded to tenths and equal rows are merged into
+    Features, which should vary by about 1, are rounded to quarters and equal rows are merged into
     one with a weight. The optimiser's passes then cost the same however many examples there are.
     """
     cells = (
         examples.dropna(subset="label")
-        .groupBy("label", F.array(*(F.rint(value * 10) / 10 for value in features)).alias("cell"))
+        .groupBy("label", F.array(*(F.rint(value * 4) / 4 for value in features)).alias("cell"))
         .agg(F.count("*").alias("weight"))
     )
     # One neutral example of each outcome lets a fit succeed on one-sided or empty data.

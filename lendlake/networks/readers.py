@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 
 def reading_lists(loans: DataFrame, members: DataFrame) -> SetFamily:
     """For each known member, the set of titles on their loans."""
-    known = with_member(loans, members, how="left_semi")
-    return SetFamily.of(known, F.col("issued_member_id"), F.col("issued_book_name"))
+    reads = loans.select("issued_member_id", "issued_book_name").dropna().distinct()
+    return SetFamily.of(with_member(reads, members, how="left_semi"))
 
 
 def similar_readers(

@@ -15,6 +15,7 @@ is too long, or if it names a member or employee who does not exist. Only `issue
 calls change anything.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 from operator import or_
 
@@ -69,6 +70,11 @@ def as_calls(log: DataFrame, kind: str) -> DataFrame:
     return conform(calls.withColumnRenamed("issued_book_isbn", "isbn").drop("return_id"), CALLS)
 
 
+def logged_calls(tables: Tables, kinds: Iterable[str]) -> DataFrame:
+    """The calls in the logs of the given kinds."""
+    return union_all(as_calls(tables[LOGS[kind]], kind) for kind in kinds)
+
+
 def as_requested(outcomes: DataFrame) -> DataFrame:
     """Judged calls as they first came in, without what the judging added."""
     from_loan = {"isbn": None, "issued_book_name": None}
@@ -132,7 +138,7 @@ def judge_calls(tables: Tables, calls: DataFrame, earlier: DataFrame | None = No
     # A faulty issue is `invalid` only while the book is on the shelf, which it is from the first
     # accepted shelving before a contender until that contender.
     shelf_spells = (
-        shelvings.join(granted, "issue_seq", "left")
+        join_back(shelvings, granted, "issue_seq", "left")
         .where(loan_exists)
         .groupBy("isbn", "next_contender")
         .agg(F.min(F.struct("seq")).alias("shelved"))

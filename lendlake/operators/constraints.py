@@ -1,11 +1,15 @@
 """Keys and length limits. Parquet enforces none of them, so they are checked by queries."""
 
+from collections.abc import Callable, Collection, Iterable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import too_long
 from lendlake.operators.joins import never_broadcast
 from lendlake.schema import (
+    BASE_TABLES,
     FOREIGN_KEYS,
     MAX_DETAIL_LENGTH,
     MAX_ID_LENGTH,
@@ -47,19 +51,19 @@ def breaks_limits(table: str) -> Column:
     return F.coalesce(*_limit_findings(table)).isNotNull()
 
 
-def limit_violations(tables: Tables) -> DataFrame:
+def limit_violations(tables: Tables, names: Iterable[str] = BASE_TABLES) -> DataFrame:
     """One row for each value of the base tables that is missing or too long."""
     return union_all(
-        _listed(tables[table], _limit_findings(table)).select(F.lit(table).alias("table_name"), "*")
-        for table in PRIMARY_KEYS
+        _listed(tables[name], _limit_findings(name)).select(F.lit(name).alias("table_name"), "*")
+        for name in names
     )
 
 
-def primary_key_violations(tables: Tables) -> DataFrame:
+def primary_key_violations(tables: Tables, names: Iterable[str] = BASE_TABLES) -> DataFrame:
     """The key values of the base tables that are null or repeated, with their number of rows."""
     keys = union_all(
-        tables[table].select(F.lit(table).alias("table_name"), F.col(key).alias("key_value"))
-        for table, key in PRIMARY_KEYS.items()
+        tables[name].select(F.lit(name), PRIMARY_KEYS[name]).toDF("table_name", "key_value")
+        for name in names
     )
     counts = keys.groupBy("table_name", "key_value").agg(F.count("*").alias("row_count"))
     return counts.where((F.col("row_count") > 1) | F.col("key_value").isNull())
@@ -88,6 +92,30 @@ def foreign_key_violations(tables: Tables) -> DataFrame:
     return union_all(orphans(tables, reference) for reference in FOREIGN_KEYS)
 
 
+def enforce_change(
+    before: Tables, table: str, changed: DataFrame, written: Collection[str], removes_keys: bool
+) -> None:
+    """Fail if a new version of a table breaks a rule anew. Faults that were there may stay.
+
+    Only rules within reach of the change are checked: those on the `written` columns and, if it
+    `removes_keys`, the references to the table.
+    """
+    rules: dict[str, Callable[[Tables], DataFrame]] = {}
+    key = PRIMARY_KEYS.get(table)
+    if key in written:
+        rules["primary key"] = partial(primary_key_violations, names=[table])
+    if key and {key, *RETURN_DETAILS}.intersection(written):
+        rules["column limits"] = partial(limit_violations, names=[table])
+    for reference in FOREIGN_KEYS:
+        from_here = reference.child == table and reference.column in written
+        if from_here or (reference.parent == table and removes_keys):
+            rules[reference.name] = partial(orphans, reference=reference)
+
+    after = before.replacing(**{table: changed})
+    for rule, violations in rules.items():
+        enforce(violations(after).subtract(violations(before)), rule)
+
+
 def _alter_column(
     table: DataFrame, column: str, max_length: int, required: bool
 ) -> tuple[DataFrame, DataFrame]:

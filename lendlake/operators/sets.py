@@ -37,11 +37,9 @@ class SetFamily:
     largest_set: int
 
     @classmethod
-    def of(cls, rows: DataFrame, set_key: Column, item_key: Column) -> Self:
-        """Build the family from rows that each put an item in a set; nulls and repeats go."""
-        pairs = materialize(
-            rows.select(set_key.alias("set_key"), item_key.alias("item_key")).dropna().distinct()
-        )
+    def of(cls, pairs: DataFrame) -> Self:
+        """Build the family from distinct rows of two columns, a set and an item, without nulls."""
+        pairs = materialize(pairs.toDF("set_key", "item_key"))
 
         def side(name: str) -> DataFrame:
             counted = pairs.groupBy(f"{name}_key").agg(F.count("*").alias(f"{name}_size"))
@@ -49,7 +47,7 @@ class SetFamily:
 
         figures = [F.count("*"), F.sum("set_size"), F.max("set_size")]
         (sets, *totals), items = in_parallel(
-            rows.sparkSession,
+            pairs.sparkSession,
             [lambda: materialize_measuring(side("set"), *figures), lambda: materialize(side("item"))],
         )
         entries = pairs.join(items, "item_key").join(sets, "set_key").drop("set_key", "item_key")

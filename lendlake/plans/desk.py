@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from lendlake.operators import circulation
 from lendlake.operators.changes import conform
-from lendlake.operators.circulation import ISSUE, ISSUED, LOGS, RETURN, RETURNED
+from lendlake.operators.circulation import ISSUE, ISSUED, RETURN, RETURNED
 from lendlake.plans.edits import with_quality
-from lendlake.session import in_parallel, union_all
+from lendlake.session import in_parallel
 from lendlake.sources.warehouse import Draft, Warehouse
 
 OUTCOMES = "call_outcomes"
@@ -50,8 +50,7 @@ def apply_calls(draft: Draft, calls: DataFrame, kinds: Sequence[str]) -> None:
 
 def apply_logs(draft: Draft, *kinds: str) -> None:
     """Apply the unhandled calls in the logs of the given kinds."""
-    calls = union_all(circulation.as_calls(draft.tables[LOGS[kind]], kind) for kind in kinds)
-    apply_calls(draft, unhandled(draft, calls), kinds)
+    apply_calls(draft, unhandled(draft, circulation.logged_calls(draft.tables, kinds)), kinds)
 
 
 def _handle(spark: SparkSession, source: str, output: str | None, *kinds: str) -> Warehouse:

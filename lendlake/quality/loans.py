@@ -74,7 +74,7 @@ def duplicate_loans(spark: SparkSession, source: Source) -> DataFrame:
     groups = loans.groupBy(*same).agg(F.count("*").alias("group_size"))
     alike = materialize(join_back(loans, groups.where(F.col("group_size") > 1), same))
     # Duplicates are usually few, which lets the returns be narrowed to them without a shuffle.
-    their_returns = tables.returns.join(alike, "issued_id", "left_semi")
+    their_returns = join_back(tables.returns, alike, "issued_id", "left_semi")
     flagged = materialize(
         with_returns(alike, their_returns).withColumn("has_return", F.col("return_count") > 0)
     )
