@@ -6,6 +6,7 @@ would. Nothing is dropped on the way, so the candidates still hold every true pa
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +15,26 @@ from lendlake.operators.joins import join_back
 from lendlake.session import shuffle_partitions, union_all
 from lendlake.sources.scratch import materialize_measuring
 
-# A block with at most this many pairs is never worth another pass.
-SMALL_BLOCK_PAIRS = 10_000
-# Filing one entry costs about as much as checking this many pairs.
-_PAIRS_PER_ENTRY = 8
-# No join key pairs more than this many rows of one side with as many of the other.
+# No join key pairs much more than this many rows of one side with as many of the other.
 TILE_ROWS = 512
 
 
+class Budget(NamedTuple):
+    """How many pairs a block may yield before it is divided instead.
+
+    Up to `per_block` are never worth another pass, and filing one entry in a part of the block
+    costs about as much as checking `per_entry` pairs.
+    """
+
+    per_block: int = 10_000
+    per_entry: int = 8
+
+
+USUAL_BUDGET = Budget()
+
+
 def candidate_pairs(
-    entries: DataFrame,
-    divide: Callable[[DataFrame], DataFrame],
-    small_block_pairs: int = SMALL_BLOCK_PAIRS,
+    entries: DataFrame, divide: Callable[[DataFrame], DataFrame], budget: Budget
 ) -> DataFrame:
     """Pair every `home` entry, as `a`, with every entry of its final block, as `b`.
 
@@ -34,8 +43,8 @@ def candidate_pairs(
     entries of crowded blocks and returns those of their parts, with the same columns.
     """
     homes, size, fanout = F.col("homes"), F.col("block_size"), F.col("block_fanout")
-    budget = F.greatest(F.lit(small_block_pairs), fanout * _PAIRS_PER_ENTRY)
-    crowded = (fanout > 0) & (homes.cast("double") * size > budget)
+    allowed = F.greatest(F.lit(budget.per_block), fanout * budget.per_entry)
+    crowded = (fanout > 0) & (homes.cast("double") * size > allowed)
     settled, largest = [], 0
     while True:
         blocks = (

@@ -10,13 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import common_prefix_length
-from lendlake.operators.blocking import SMALL_BLOCK_PAIRS, candidate_pairs
+from lendlake.operators.blocking import USUAL_BUDGET, Budget, candidate_pairs
 from lendlake.operators.joins import join_back
 
 
-def close_texts(
-    texts: DataFrame, max_edits: int, small_block_pairs: int = SMALL_BLOCK_PAIRS
-) -> DataFrame:
+def close_texts(texts: DataFrame, max_edits: int, budget: Budget = USUAL_BUDGET) -> DataFrame:
     """Every pair of rows in one `group` whose `text` is at most `max_edits` edits apart.
 
     The rows must be distinct, and those two columns not null. The result holds each pair once: the
@@ -36,7 +34,7 @@ def close_texts(
     pairs = candidate_pairs(
         entries.withColumn("fanout", fanout),
         lambda crowded: _by_segment(_trim(crowded), max_edits).withColumn("fanout", fanout),
-        small_block_pairs,
+        budget,
     )
     return (
         pairs.where((F.col("a.group") == F.col("b.group")) & (F.col("a") < F.col("b")))

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.blocking import SMALL_BLOCK_PAIRS, candidate_pairs
+from lendlake.operators.blocking import USUAL_BUDGET, Budget, candidate_pairs
 from lendlake.operators.scans import OrderedGroups, sum_before
 from lendlake.operators.sets import SetFamily
 from lendlake.sources.scratch import materialize
@@ -27,7 +27,7 @@ def similar_sets(
     threshold: Fraction,
     min_size: int,
     *,
-    small_block_pairs: int = SMALL_BLOCK_PAIRS,
+    budget: Budget = USUAL_BUDGET,
     slice_bits: int = SLICE_BITS,
 ) -> DataFrame:
     """`(a, b, shared, either)` for the set ids whose Jaccard similarity reaches `threshold`.
@@ -59,7 +59,7 @@ def similar_sets(
     a, b = F.col("a"), F.col("b")
     still_to_come = F.least(a.set_size - a.position, b.set_size - b.position)
     candidates = materialize(
-        candidate_pairs(first, divide, small_block_pairs)
+        candidate_pairs(first, divide, budget)
         .where((a < b) & (a.set_id != b.set_id))
         .where(a.depth + still_to_come >= bounds.overlap(a.set_size + b.set_size))
         .select(

@@ -13,7 +13,7 @@ from lendlake.operators.constraints import breaks_limits, foreign_key_violations
 from lendlake.operators.joins import join_back
 from lendlake.schema import BASE_TABLES, PRIMARY_KEYS, TEXT
 from lendlake.session import in_parallel, union_all
-from lendlake.sources import Source, Tables, Warehouse, catalog, delivery, load
+from lendlake.sources import Source, Tables, Warehouse, catalog, delivery, files, load
 from lendlake.sources.scratch import materialize
 from lendlake.sources.warehouse import Draft
 
@@ -202,5 +202,9 @@ def _restore(spark: SparkSession, source: Source, *tables: str) -> str:
 
 
 def _records(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """The delivered records of a table; none if the delivery has no folder for it."""
+    if not files.exists(spark, landing):
+        raise FileNotFoundError(landing)
     folder = delivery.table_folder(landing, table)
-    return delivery.read_records(spark.read, folder, BASE_TABLES[table])
+    paths = [folder] if files.exists(spark, folder) else []
+    return delivery.read_records(spark.read, paths, BASE_TABLES[table])

@@ -24,7 +24,7 @@ from lendlake.sources.tables import Tables
 
 # Reader options that yield each record whole: quoting is off, and the separator is a run of
 # Unicode non-characters. The raw text is needed to judge the quoting and for the quarantine.
-_WHOLE_LINES = {"header": True, "sep": "﷐﷑﷒", "quote": "", "encoding": "UTF-8"}
+_WHOLE_LINES = {"header": True, "sep": "\ufdd0\ufdd1\ufdd2", "quote": "", "encoding": "UTF-8"}
 
 
 def table_folder(landing: str, table: str) -> str:
@@ -33,7 +33,7 @@ def table_folder(landing: str, table: str) -> str:
 
 
 def read_records(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], schema: StructType
 ) -> DataFrame:
     """Read CSV files, as a batch or a stream, into the rows that `parse_records` describes."""
     raw = reader.schema(StructType().add(csv.header(schema), TEXT)).options(**_WHOLE_LINES).csv(path)

@@ -15,7 +15,7 @@ from lendlake.schema import BASE_TABLES, DAY, MONEY
 LIMIT, OVER_LIMIT = "📚" * 50, "x" * 51
 
 TITLES = [
-    *("Salt, Sand", "salt,  sand ", "Salt Sands", "Twin", "Twins", "Tw📚n", "Café", "Café"),
+    *("Salt, Sand", "salt,  sand ", "Salt Sands", "Twin", "Twins", "Tw📚n", "Café", "Cafe\u0301"),
     *('The "Q"', "back\\slash", "～", "📚", "", " ", LIMIT, OVER_LIMIT, "y" * 100, "y" * 101, None),
 ]
 NAMES = ["Ari Bo", "ari  bo", "Ari Bob", "Ari Bobs", "Ar📚 Bo", "Cy", "Di", "Éli", " ", None]
