@@ -30,7 +30,8 @@ def has_fields(line: Column, count: int) -> Column:
 def split_fields(line: Column, schema: StructType) -> Column:
     """The untrimmed text of each field, as a struct; empty and `NULL` fields are null."""
     as_text = ", ".join(f"`{name}` string" for name in schema.names)
-    return F.from_csv(line, as_text, {"escape": '"', "nullValue": NULL_TOKEN, "emptyValue": NULL_TOKEN})
+    options = {"escape": '"', "nullValue": NULL_TOKEN, "emptyValue": NULL_TOKEN}
+    return F.from_csv(line, as_text, options)
 
 
 def typed_value(text: Column, kind: DataType) -> Column:

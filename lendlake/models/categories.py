@@ -1,11 +1,10 @@
 """Proposing a category for every book."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import tidy
 from lendlake.models import quality
-from lendlake.operators.joins import join_back
 from lendlake.sources import Source, Warehouse, load
 from lendlake.sources.scratch import materialize_all
 
@@ -18,46 +17,20 @@ def predict_book_category(
 ) -> DataFrame:
     """Learn categories from titles, authors and publishers, and propose one for every book.
 
-    Each of the three fields, once tidied, votes for the categories that it was seen with, in
-    proportion and more firmly the more often it was seen. `confidence` is the winner's share of the
-    weight of the fields that were known. A book with no known field gets the most common category.
-    Books whose ISBN ends in `held_out_ending` are not learned from, and measure the accuracy.
+    Each of the three fields, once tidied, votes for the category that it was most often seen with.
+    A book with no known field gets the most common category. Books whose ISBN ends in
+    `held_out_ending` are not learned from, and measure the accuracy.
     """
-    books = load(spark, source).books.withColumn("held_out", F.col("isbn").endswith(held_out_ending))
-    teaches = ~F.col("held_out") & F.col("category").isNotNull()
-    fields = F.posexplode(F.array(*map(tidy, _VOTE_WEIGHTS))).alias("field", "value")
-    cues = books.select("isbn", "category", "held_out", fields).where(F.col("value") != "")
-    seen, overall = materialize_all(
-        cues.where(teaches).groupBy("field", "value", "category").count(),
-        books.where(teaches).groupBy("category").count(),
-    )
-    usual = F.min(F.struct(-F.col("count"), "category"))["category"]
-    usual_category, usual_share = overall.agg(usual, F.max("count") / F.sum("count")).first()
-
-    weight = F.lit(list(_VOTE_WEIGHTS.values()))[F.col("field")]
-    sightings = seen.groupBy("field", "value").agg(F.sum("count").alias("sightings"))
-    votes = join_back(seen, sightings, ["field", "value"]).select(
-        "field",
-        "value",
-        F.col("category").alias("choice"),
-        (weight * F.col("count") / (F.col("sightings") + 1)).alias("vote"),
-        (weight * F.col("count") / F.col("sightings")).alias("stake"),
-    )
-    # Whole-number votes add up the same in any order, so ties always break the same way.
-    vote, stake = (F.sum((F.col(name) * 1e12).cast("long")) for name in ("vote", "stake"))
-    winner = F.min(F.struct(-F.col("vote"), "choice"))["choice"]
-    elected = (
-        cues.join(votes, ["field", "value"])
-        .groupBy("isbn", "choice")
-        .agg(vote.alias("vote"), stake.alias("stake"))
-        .groupBy("isbn")
-        .agg(winner.alias("winner"), F.try_divide(F.max("vote"), F.sum("stake")).alias("share"))
-    )
-    predictions = books.join(elected, "isbn", "left").select(
+    held_out = F.col("isbn").endswith(held_out_ending)
+    books = load(spark, source).books.withColumn("held_out", held_out)
+    examples = books.where(~held_out & F.col("category").isNotNull())
+    votes, overall = materialize_all(_learn_votes(examples), examples.groupBy("category").count())
+    usual, usual_share = overall.agg(_most("count"), F.max("count") / F.sum("count")).first()
+    predictions = books.join(_elect(books, votes), "isbn", "left").select(
         "isbn",
         "category",
         "held_out",
-        F.coalesce("winner", F.lit(usual_category)).alias("predicted_category"),
+        F.coalesce("winner", F.lit(usual)).alias("predicted_category"),
         F.coalesce("share", F.lit(usual_share)).alias("confidence"),
     )
     right = F.col("predicted_category").eqNullSafe(F.col("category"))
@@ -68,3 +41,40 @@ def predict_book_category(
         )
         quality.report(draft, "predict_book_category", accuracy)
     return predictions
+
+
+def _cues(books: DataFrame, *columns: str) -> DataFrame:
+    fields = F.posexplode(F.array(*map(tidy, _VOTE_WEIGHTS))).alias("field", "value")
+    return books.select(*columns, fields).where(F.col("value") != "")
+
+
+def _most(amount: str) -> Column:
+    """Aggregate: the category with the greatest amount; the smaller name wins a tie."""
+    return F.min(F.struct(-F.col(amount), "category"))["category"]
+
+
+def _learn_votes(examples: DataFrame) -> DataFrame:
+    """One vote for each value of a field: firmer the more often, and the more surely, it held."""
+    weight = F.lit(list(_VOTE_WEIGHTS.values()))[F.col("field")]
+    firmness = F.max("count") / (F.sum("count") + 1)
+    return (
+        _cues(examples, "category")
+        .groupBy("field", "value", "category")
+        .count()
+        .groupBy("field", "value")
+        .agg(_most("count").alias("category"), (weight * firmness).alias("vote"))
+        .withColumn("weight", weight)
+    )
+
+
+def _elect(books: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each book's `winner`, and its `share` of the weight of the fields that voted."""
+    return (
+        _cues(books, "isbn")
+        .join(votes, ["field", "value"])
+        .repartition("isbn")
+        .groupBy("isbn", "category")
+        .agg(F.sum("vote").alias("vote"), F.sum("weight").alias("weight"))
+        .groupBy("isbn")
+        .agg(_most("vote").alias("winner"), (F.max("vote") / F.sum("weight")).alias("share"))
+    )

@@ -40,7 +40,7 @@ def branch_demand_forecast(
         .groupBy("branch_id", F.col("issued_date").alias("day"))
         .agg(F.count("*").alias("actual"))
     )
-    history = daily.where(F.col("day") < first_day).withColumn("age", days_between("day", first_day))
+    history = daily.withColumn("age", days_between("day", first_day)).where(F.col("age") > 0)
     forecast = F.col("weight") * _network_level(history, days)
     rows = (
         tables.branch.select("branch_id", each_day(first_day, last_day).alias("day"))
@@ -86,12 +86,12 @@ def _network_level(history: DataFrame, days: int) -> float:
 def _weekday_weights(history: DataFrame) -> DataFrame:
     """Per branch and weekday: its `weight` in the network's mean day, and `last_week`'s loans."""
     fading = F.col("actual") * F.pow(F.lit(0.5), F.col("age") / _SHARE_HALF_LIFE)
-    weekday = F.weekday("day")
+    weekday, last_week = F.weekday("day"), F.when(F.col("age") <= 7, F.col("actual"))
     week = [
         F.struct(
             F.lit(number).alias("weekday"),
             F.sum(F.when(weekday == number, fading).otherwise(0)).alias("loans"),
-            F.sum(F.when((weekday == number) & (F.col("age") <= 7), F.col("actual"))).alias("last_week"),
+            F.sum(F.when(weekday == number, last_week)).alias("last_week"),
         )
         for number in range(7)
     ]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.joins import join_back
 from lendlake.session import literal_rows
-from lendlake.sources.scratch import materialize, materialize_measuring
+from lendlake.sources.scratch import materialize, materialize_all, materialize_measuring
 
 # A value's own record counts for half once it has this many known outcomes.
 _PRIOR_ROWS = 15
@@ -25,15 +25,16 @@ def with_track_records(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     label = F.col("label").cast("long")
     rows, hits, known = materialize_measuring(rows, F.count_if("label"), F.count("label"))
     overall = (hits + 1) / (known + 2)
-    recorded = rows
-    for key in keys:
-        counts = rows.groupBy(key).agg(F.count_if("label").alias("hits"), F.count(label).alias("n"))
-        other_hits = F.col("hits") - F.zeroifnull(label)
-        others = F.col("n") - label.isNotNull().cast("long")
-        rate = (other_hits + overall * _PRIOR_ROWS) / (others + _PRIOR_ROWS)
-        shift = F.log(rate / (1 - rate)) - math.log(overall / (1 - overall))
-        recorded = join_back(recorded, counts, key).withColumn(f"{key}_record", shift).drop("hits", "n")
-    return recorded
+    other_hits = F.col("hits") - F.zeroifnull(label)
+    others = F.col("known") - label.isNotNull().cast("long")
+    rate = (other_hits + overall * _PRIOR_ROWS) / (others + _PRIOR_ROWS)
+    shift = F.log(rate / (1 - rate)) - math.log(overall / (1 - overall))
+
+    figures = [F.count_if("label").alias("hits"), F.count("label").alias("known")]
+    tallies = materialize_all(*(rows.groupBy(key).agg(*figures) for key in keys))
+    for key, tally in zip(keys, tallies, strict=True):
+        rows = join_back(rows, tally, key).withColumn(f"{key}_record", shift).drop("hits", "known")
+    return rows
 
 
 def fit(examples: DataFrame, features: Sequence[Column]) -> LogisticRegressionModel:

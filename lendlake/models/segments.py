@@ -35,33 +35,36 @@ def member_segments(
         .withColumnRenamed("issued_member_id", "member_id")
     )
     placed = materialize(_cluster(tastes, segments, dimensions, seed))
-    share, mean = F.col("count") / F.col("loans"), F.col("share")
-    profiles = tastes.join(placed, "member_id")
+    profiles = tastes.join(placed, "member_id").withColumn("own", F.col("count") / F.col("loans"))
     sizes = placed.groupBy("segment").agg(F.count("*").alias("members"))
-    sums = profiles.groupBy("segment", "category").agg(F.sum(share).alias("share"))
-
+    centres = (
+        profiles.groupBy("segment", "category")
+        .agg(F.sum("own").alias("share"))
+        .join(sizes, "segment")
+        .withColumn("share", F.col("share") / F.col("members"))
+    )
     with Warehouse(spark, output).release() as draft:
-        centres = draft.replace(
-            "segment_centres", sums.join(sizes, "segment").withColumn("share", mean / F.col("members"))
-        )
-        # The squared distance is the centre's squared length, corrected where the member borrows.
-        lengths = centres.groupBy("segment").agg(F.sum(mean * mean).alias("length"))
-        corrections = (
-            profiles.join(centres, ["segment", "category"])
-            .groupBy("member_id", "loans", "segment")
-            .agg(F.sum(share * (share - 2 * mean)).alias("correction"))
-        )
-        distance = F.sqrt(F.greatest(F.col("length") + F.col("correction"), F.lit(0.0)))
-        # One row per segment.
-        placed = corrections.join(F.broadcast(lengths), "segment")
-        result = draft.replace(
-            "member_segments", placed.select("member_id", "loans", "segment", distance.alias("distance"))
-        )
+        centres = draft.replace("segment_centres", centres)
+        result = draft.replace("member_segments", _distances(profiles, centres))
         spread = F.sum(F.col("distance") ** 2).alias("squared_distances")
         quality.report(draft, "member_segments", result.agg(F.count("*").alias("members"), spread))
     return result
 
 
+def _distances(profiles: DataFrame, centres: DataFrame) -> DataFrame:
+    """A squared distance is the centre's squared length, corrected where the member borrows."""
+    own, centre = F.col("own"), F.col("share")
+    lengths = centres.groupBy("segment").agg(F.sum(centre * centre).alias("length"))
+    distance = F.sqrt(F.greatest(F.col("length") + F.col("correction"), F.lit(0.0)))
+    return (
+        profiles.join(centres, ["segment", "category"])
+        .groupBy("member_id", "loans", "segment")
+        .agg(F.sum(own * (own - 2 * centre)).alias("correction"))
+        .join(lengths, "segment")
+        .select("member_id", "loans", "segment", distance.alias("distance"))
+    )
+
+
 def _cluster(tastes: DataFrame, segments: int, dimensions: int, seed: int) -> DataFrame:
     """`(member_id, loans, segment)` from loan counts by member and category."""
     by_use = tastes.groupBy("category").count().orderBy(F.desc("count"), "category")

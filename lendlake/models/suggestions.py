@@ -49,21 +49,26 @@ def recommend_titles(
         F.col("issued_member_id").alias("member_id"), F.col("issued_book_name").alias("title")
     )
     with Warehouse(spark, output).release() as draft:
-        suggestions = draft.replace(
-            "recommend_titles", best(options, "score").select("member_id", "place", "title", "score")
-        )
-        baseline = best(options.dropna(subset="popularity"), "popularity")
-        hit = F.col("member_id")
-        from_model = F.col("popularity").isNull()
-        hits = union_all([suggestions, baseline]).join(later.distinct(), later.columns).agg(
-            F.lit(history.set_count).cast("long").alias("members"),
-            F.count_distinct(F.when(from_model, hit)).alias("hits"),
-            F.count_distinct(F.when(~from_model, hit)).alias("baseline_hits"),
-        )
-        quality.report(draft, "recommend_titles", hits)
+        suggestions = best(options, "score").select("member_id", "place", "title", "score")
+        suggestions = draft.replace("recommend_titles", suggestions)
+        hits = _hits(suggestions, best(options.dropna(subset="popularity"), "popularity"), later)
+        members = F.lit(history.set_count).cast("long").alias("members")
+        quality.report(draft, "recommend_titles", hits.select(members, "*"))
     return suggestions
 
 
+def _hits(suggestions: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
+    """One row: the members who later borrowed one of their titles, for both lists."""
+    lists = {"hits": suggestions, "baseline_hits": baseline}
+    offered = union_all(rows.withColumn("list", F.lit(name)) for name, rows in lists.items())
+    return (
+        offered.join(later.distinct(), ["member_id", "title"], "left_semi")
+        .select("member_id", "list")
+        .distinct()
+        .agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists))
+    )
+
+
 def _charts(history: SetFamily, placed: DataFrame) -> DataFrame:
     """The titles of each community, and of everyone, with their `score` and `rank` from 0."""
     readers = (

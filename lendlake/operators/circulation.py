@@ -117,44 +117,20 @@ def judge_calls(tables: Tables, calls: DataFrame, earlier: DataFrame | None = No
     issues, returns = materialize_all(
         _screen_issues(tables, calls, earlier), _screen_returns(tables, calls, earlier)
     )
-    contenders = issues.where(F.col("sound") & F.col("catalogued"))
-    requested_loans = contenders.select(
-        "issued_id", F.col("seq").alias("issue_seq"), _loan_details("isbn").alias("requested_loan")
-    )
-    returns = returns.join(requested_loans, "issued_id", "left").withColumn(
-        "loan", F.coalesce("loan", F.when(F.col("issue_seq") < F.col("seq"), F.col("requested_loan")))
-    )
-
+    returns = _with_requested_loans(returns, issues)
     timeline = materialize(_with_next_contender(issues, returns))
-    shelvings = timeline.where(~F.col("is_issue"))
-    edges = shelvings.where(F.col("next_contender").isNotNull()).select(
+    edges = timeline.where(~F.col("is_issue") & F.col("next_contender").isNotNull()).select(
         F.col("isbn").alias("group"),
         F.col("issue_seq").alias("source"),
         F.col("next_contender").alias("target"),
     )
-    granted = reachable(edges).select(F.col("node").alias("issue_seq"), F.lit(True).alias("granted"))
-    loan_exists = F.col("issue_seq").isNull() | F.col("granted")
-
-    # A faulty issue is `invalid` only while the book is on the shelf, which it is from the first
-    # accepted shelving before a contender until that contender.
-    shelf_spells = (
-        join_back(shelvings, granted, "issue_seq", "left")
-        .where(loan_exists)
-        .groupBy("isbn", "next_contender")
-        .agg(F.min(F.struct("seq")).alias("shelved"))
-    )
-    invalid = (
-        join_back(timeline.where("is_issue"), shelf_spells, ["isbn", "next_contender"])
-        .where(F.col("shelved") <= F.struct("seq"))
-        .select("seq", F.lit(INVALID).alias("outcome"))
-    )
-    issued = granted.select(F.col("issue_seq").alias("seq"), F.lit(ISSUED).alias("outcome"))
-    issue_outcomes = issues.join(issued.union(invalid), "seq", "left").select(
-        *CALLS.names, F.coalesce("outcome", F.lit(UNAVAILABLE)).alias("outcome")
-    )
-    returns = join_back(returns, granted, "issue_seq", "left")
-    returns = returns.withColumn("loan", F.when(loan_exists, F.col("loan")))
-    return issue_outcomes.union(_return_outcomes(returns))
+    granted = reachable(edges).toDF("seq").withColumn("outcome", F.lit(ISSUED))
+
+    decided = granted.union(_faulty_while_on_shelf(timeline, granted))
+    issue_outcomes = issues.join(decided, "seq", "left").fillna({"outcome": UNAVAILABLE})
+    loan = F.when(F.col("loan_exists"), F.col("loan"))
+    return_outcomes = _return_outcomes(_with_loan_exists(returns, granted).withColumn("loan", loan))
+    return issue_outcomes.select(*return_outcomes.columns).union(return_outcomes)
 
 
 def new_loans(outcomes: DataFrame) -> DataFrame:
@@ -202,7 +178,9 @@ def message() -> Column:
     return F.concat_ws(": ", wording, subject)
 
 
-def _screen(calls: DataFrame, kind: str, stored_ids: DataFrame, earlier: DataFrame | None):
+def _screen(
+    calls: DataFrame, kind: str, stored_ids: DataFrame, earlier: DataFrame | None
+) -> DataFrame:
     """Each call of one kind once, with `sound`: its new id is free and its values fit."""
     of_kind = F.col("kind") == kind
     calls = calls.where(of_kind)
@@ -216,12 +194,12 @@ def _screen(calls: DataFrame, kind: str, stored_ids: DataFrame, earlier: DataFra
     )
     # Narrowing the used ids first lets a small batch be matched without shuffling the large table.
     taken = used_ids.join(first_uses, "request_id", "left_semi")
-    free = first_uses.join(taken, "request_id", "left_anti").select("seq", F.lit(True).alias("free"))
+    free = first_uses.join(taken, "request_id", "left_anti").toDF("free_id", "seq")
     overflows = reduce(or_, (too_long(name, limit) for name, limit in _LENGTH_LIMITS.items()))
     return (
         calls.dropDuplicates(["seq"])
         .join(free, "seq", "left")
-        .select(*CALLS.names, (F.col("free").isNotNull() & ~overflows).alias("sound"))
+        .select(*CALLS.names, (F.col("free_id").isNotNull() & ~overflows).alias("sound"))
     )
 
 
@@ -266,10 +244,47 @@ def _return_outcomes(returns: DataFrame) -> DataFrame:
     return returns.withColumns(details).select(*CALLS.names, outcome.alias("outcome"))
 
 
+def _with_requested_loans(returns: DataFrame, issues: DataFrame) -> DataFrame:
+    """Give a return whose loan an earlier sound call asks for that `loan` and its `issue_seq`."""
+    requested = issues.where(F.col("sound") & F.col("catalogued")).select(
+        "issued_id", F.col("seq").alias("issue_seq"), _loan_details("isbn").alias("requested")
+    )
+    in_time = F.when(F.col("issue_seq") < F.col("seq"), F.col("requested"))
+    joined = returns.join(requested, "issued_id", "left")
+    return joined.withColumn("loan", F.coalesce("loan", in_time))
+
+
+def _with_loan_exists(rows: DataFrame, granted: DataFrame) -> DataFrame:
+    """Add `loan_exists`: the row depends on no issue call, or on one that was granted."""
+    joined = join_back(rows, granted.toDF("issue_seq", "granted"), "issue_seq", "left")
+    return joined.withColumn("loan_exists", F.isnull("issue_seq") | F.isnotnull("granted"))
+
+
+def _faulty_while_on_shelf(timeline: DataFrame, granted: DataFrame) -> DataFrame:
+    """`(seq, outcome)` of the faulty issues that find their book on the shelf.
+
+    A book is there from the first accepted shelving before a contender until that contender.
+    """
+    spell = ["isbn", "next_contender"]
+    # In a struct, the null seq of a book that starts on the shelf comes before every number.
+    shelved = (
+        _with_loan_exists(timeline.where(~F.col("is_issue")), granted)
+        .where("loan_exists")
+        .groupBy(*spell)
+        .agg(F.min(F.struct("seq")).alias("shelved"))
+    )
+    return (
+        join_back(timeline.where("is_issue"), shelved, spell)
+        .where(F.col("shelved") <= F.struct("seq"))
+        .select("seq", F.lit(INVALID).alias("outcome"))
+    )
+
+
 def _with_next_contender(issues: DataFrame, returns: DataFrame) -> DataFrame:
-    """Faulty issues and possible shelvings, each with the seq of its book's next sound issue.
+    """Faulty issues and possible shelvings, each with the seq of its book's next contender.
 
-    A shelving is a return that may be accepted or, with a null seq, a book's start on the shelf.
+    A contender is a sound issue call. A shelving is a return that may be accepted or, with a null
+    seq, a book's start on the shelf.
     """
     events = union_all(
         [

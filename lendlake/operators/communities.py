@@ -40,7 +40,7 @@ def _take_turn(
     """Move each node of one side to where its links most exceed those expected by chance."""
     links = max(family.entry_count, 1)
     volumes = of_others.groupBy("community").agg(F.sum(f"{other}_size").alias("volume"))
-    offers = join_back(of_others.drop(f"{other}_size"), volumes, "community")
+    offers = materialize(join_back(of_others.drop(f"{other}_size"), volumes, "community"))
     node = [f"{side}_id", f"{side}_size"]
     excess = F.count("*") - F.col(f"{side}_size") * (F.col("volume") / links)
     chosen, total = materialize_measuring(

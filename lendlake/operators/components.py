@@ -6,7 +6,7 @@ shrinks by a constant share per pass whatever its shape, and a node's neighbours
 aggregated, never listed, so long chains and huge stars are both cheap.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import join_back
@@ -40,8 +40,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(a, b).alias("least"))
+    def hashed(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+
+    least = F.least(hashed("a"), hashed("b")).alias("least")
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), least)
     return ends.groupBy("node").agg(F.min("least")["node"].alias("target"))
 
 

@@ -61,8 +61,9 @@ def _trim(entries: DataFrame) -> DataFrame:
     tail = F.least(common_prefix_length(F.min(backwards), F.max(backwards)), F.min("width") - head)
     shared = entries.groupBy("block").agg(head.alias("head"), (head + tail).alias("cut"))
     cut = F.col("cut")
+    middle = rest.substr(F.col("head") + 1, F.length(rest) - cut)
     return join_back(entries, shared, "block").withColumns(
-        {"rest": rest.substr(F.col("head") + 1, F.length(rest) - cut), "width": F.col("width") - cut}
+        {"rest": middle, "width": F.col("width") - cut}
     )
 
 

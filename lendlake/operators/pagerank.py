@@ -27,7 +27,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
     count = max(nodes.count(), 1)
 
     amount = F.col("amount")
-    waves, wave_totals, spreads = [nodes.select("node", F.lit(1.0).alias("amount"))], [], [1 / count]
+    waves = [nodes.select("node", F.lit(1.0).alias("amount"))]
+    wave_totals, spreads = [], [1 / count]
     for _ in range(steps):
         wave, total = materialize_measuring(
             shares.join(waves[-1].toDF("source", "amount"), "source")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import join_back
@@ -28,7 +28,7 @@ class Figure:
 
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         direction = F.desc if self.backwards else F.asc
-        window: WindowSpec = Window.partitionBy(*keys).orderBy(*map(direction, order))
+        window = Window.partitionBy(*keys).orderBy(*map(direction, order))
         return self.scan(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -92,27 +92,26 @@ class OrderedGroups:
 
     def _scan(self, figures: dict[str, Figure]) -> DataFrame:
         chunk_keys = [*self.keys, "chunk"]
+        far = {f"far_{name}": figure for name, figure in figures.items()}
         scanned = self.rows.withColumns(
             {name: f.over(f.value, chunk_keys, self.order) for name, f in figures.items()}
         )
-        if not self.is_split:
-            return scanned.withColumns(
-                {name: f.merge(F.col(name), F.lit(None)) for name, f in figures.items()}
-            )
-
-        far = {f"far_{name}": figure for name, figure in figures.items()}
+        if self.is_split:
+            # Only the first and last key of a chunk go on in another: at most two rows per chunk.
+            carried = F.broadcast(self._from_other_chunks(far))
+            scanned = join_back(scanned, carried, chunk_keys, "left")
+        else:
+            scanned = scanned.withColumns(dict.fromkeys(far, F.lit(None)))
+        merged = {name: f.merge(F.col(name), F.col(f"far_{name}")) for name, f in figures.items()}
+        return scanned.withColumns(merged).drop(*far)
+
+    def _from_other_chunks(self, figures: dict[str, Figure]) -> DataFrame:
+        """For each chunk of a key that has several, what its other chunks add to the figures."""
         place = F.struct(*self.order)
-        carried = (
-            self.rows.groupBy(*chunk_keys)
-            .agg(*(f.sum_up(f.value, place).alias(name) for name, f in far.items()))
-            .withColumns({name: f.over(F.col(name), self.keys, ["chunk"]) for name, f in far.items()})
-            .dropna("all", subset=list(far))
-        )
-        # Only the first and last key of a chunk go on in another: at most two rows per chunk.
+        across = {name: f.over(F.col(name), self.keys, ["chunk"]) for name, f in figures.items()}
         return (
-            join_back(scanned, F.broadcast(carried), chunk_keys, "left")
-            .withColumns(
-                {name: f.merge(F.col(name), F.col(f"far_{name}")) for name, f in figures.items()}
-            )
-            .drop(*far)
+            self.rows.groupBy(*self.keys, "chunk")
+            .agg(*(f.sum_up(f.value, place).alias(name) for name, f in figures.items()))
+            .withColumns(across)
+            .dropna("all", subset=list(figures))
         )

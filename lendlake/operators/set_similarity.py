@@ -50,9 +50,8 @@ def similar_sets(
     classed = listed.withColumn("size_class", F.explode(classes))
 
     def divide(crowded: DataFrame) -> DataFrame:
-        so_far = crowded.select(
-            "block", "size_class", "item.set_id", "item.depth", F.col("item.position").alias("after")
-        )
+        after = F.col("item.position").alias("after")
+        so_far = crowded.select("block", "size_class", "item.set_id", "item.depth", after)
         return bounds.file(so_far.join(listed, "set_id").where("position > after"))
 
     first = bounds.file(classed.withColumns({"block": F.col("size_class"), "depth": F.lit(0)}))
@@ -127,7 +126,8 @@ def _count_shared(candidates: DataFrame, classed: DataFrame, slice_bits: int) ->
     """Intersect both sets of each candidate, slice by slice so that no list is ever long."""
     slices = _power_of_two(F.greatest(F.col("size_class") - slice_bits, F.lit(0)))
     lists = materialize(
-        classed.groupBy("set_id", "size_class", F.pmod(F.xxhash64("item_id"), slices).alias("slice"))
+        classed.withColumn("slice", F.pmod(F.xxhash64("item_id"), slices))
+        .groupBy("set_id", "size_class", "slice")
         .agg(F.collect_list("item_id").alias("items"))
     )
     return (

@@ -46,9 +46,10 @@ class SetFamily:
             return counted.withColumn(f"{name}_id", stable_id(f"{name}_key"))
 
         figures = [F.count("*"), F.sum("set_size"), F.max("set_size")]
-        (sets, *totals), items = in_parallel(
-            pairs.sparkSession,
-            [lambda: materialize_measuring(side("set"), *figures), lambda: materialize(side("item"))],
-        )
+        writes = [
+            lambda: materialize_measuring(side("set"), *figures),
+            lambda: materialize(side("item")),
+        ]
+        (sets, *totals), items = in_parallel(pairs.sparkSession, writes)
         entries = pairs.join(items, "item_key").join(sets, "set_key").drop("set_key", "item_key")
         return cls(sets, items, materialize(entries), *(total or 0 for total in totals))

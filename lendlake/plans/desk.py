@@ -29,7 +29,11 @@ _JUDGES = {
 def unhandled(draft: Draft, calls: DataFrame) -> DataFrame:
     """The calls that have no stored outcome yet."""
     handled = draft.existing(OUTCOMES)
-    return calls if handled is None else calls.join(handled, ["kind", "seq"], "left_anti")
+    if handled is None:
+        return calls
+    # The lower limit lets the scan skip the files of older outcomes.
+    first = calls.agg(F.min("seq")).first()[0]
+    return calls.join(handled.where(F.col("seq") >= first), ["kind", "seq"], "left_anti")
 
 
 def apply_calls(draft: Draft, calls: DataFrame, kinds: Sequence[str]) -> None:

@@ -43,9 +43,9 @@ def add_new_books(draft: Draft) -> DataFrame:
         .when(F.col("catalogued"), "isbn_in_catalogue")
         .when(F.col("seq") > F.col("first_seq"), "isbn_inserted_earlier")
     )
+    claimed = join_back(inserts.distinct(), claims, "isbn")
     judged, refusals = materialize_measuring(
-        join_back(inserts.distinct(), claims, "isbn").select(*inserts.columns, reason.alias("reason")),
-        F.count("reason"),
+        claimed.select(*inserts.columns, reason.alias("reason")), F.count("reason")
     )
     log.info("%d inserts refused", refusals)
     accepted = judged.where(F.col("reason").isNull()).select(*books.columns)
@@ -120,9 +120,9 @@ def remove_loans(draft: Draft, condition: Column) -> DataFrame:
     )
     log.info("%d loans deleted, %d kept because a return refers to them", deleted, refused)
     spared = matching.where(referenced).select(*loans.columns)
+    counts = literal_rows(draft.spark, [(deleted, refused)], "deleted long, refused long")
     remaining, _ = draft.replace_all(
-        issued_status=changes.delete_where(loans, condition).union(spared),
-        loan_deletions=literal_rows(draft.spark, [(deleted, refused)], "deleted long, refused long"),
+        issued_status=changes.delete_where(loans, condition).union(spared), loan_deletions=counts
     )
     return remaining
 

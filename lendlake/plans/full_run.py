@@ -67,6 +67,7 @@ def full_lending_run(
 
 def steps(as_of: date, loan_to_delete: str) -> dict[str, Callable[[Draft], object]]:
     """The steps of the run, in order."""
+    unwanted = F.col("issued_id") == loan_to_delete
     return {
         "check keys": lambda draft: draft.replace_all(
             primary_key_violations=primary_key_violations(draft.tables),
@@ -75,7 +76,7 @@ def steps(as_of: date, loan_to_delete: str) -> dict[str, Callable[[Draft], objec
         "insert books": edits.add_new_books,
         "update addresses": edits.change_addresses,
         "grade returns": edits.set_grades,
-        "delete loan": lambda draft: edits.remove_loans(draft, F.col("issued_id") == loan_to_delete),
+        "delete loan": lambda draft: edits.remove_loans(draft, unwanted),
         "report on books": lambda draft: draft.replace_all(
             book_issue_summary=issue_counts(draft.tables),
             expensive_books=books_priced_above(draft.tables),

@@ -23,14 +23,26 @@ VERDICTS = (MALFORMED, BAD_VALUE, CONFLICTING, REPEATED, LOADED)
 
 
 def publish_tables(
-    spark: SparkSession, source: Source, output: str | None = None, *, namespace: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    namespace: str | None = None,
+    loan_buckets: int | None = None,
 ) -> DataFrame:
-    """Store the six base tables, unchanged, in a namespace, and describe each as read back."""
+    """Store the six base tables, unchanged, in a namespace, and describe each as read back.
+
+    With `loan_buckets`, loans and returns are bucketed by loan id, and reports on the namespace
+    join the two without a shuffle. Leave it out if very many returns name one loan, or none.
+    """
     tables = load(spark, source)
     namespace = catalog.create_namespace(spark, namespace, output)
 
     def publish(name: str) -> DataFrame:
-        return _describe(name, catalog.create_table_as(tables[name], f"{namespace}.{name}"))
+        rows = tables[name]
+        bucketed = loan_buckets and "issued_id" in rows.columns
+        buckets = (loan_buckets, "issued_id") if bucketed else None
+        return _describe(name, catalog.create_table_as(rows, f"{namespace}.{name}", buckets))
 
     return union_all(in_parallel(spark, [partial(publish, name) for name in BASE_TABLES]))
 
@@ -184,9 +196,8 @@ def merge_member_delivery(
     with Warehouse(spark, output, source).release() as draft:
         stored = draft.tables.members.select(key, F.struct(*details).alias("old"))
         delivered = _accepted(judged, "members").select(key, F.struct(*details).alias("new"))
-        merged = stored.join(delivered, key, "full").select(
-            key, *(F.coalesce(new, old)[name].alias(name) for name in details), action.alias("action")
-        )
+        values = [F.coalesce(new, old)[name].alias(name) for name in details]
+        merged = stored.join(delivered, key, "full").select(key, *values, action.alias("action"))
         members, _ = in_parallel(
             spark,
             [

@@ -9,7 +9,8 @@ SELECT seq, issued_id AS request_id,
        if(seq = winner, CAST(requested_at AS DATE), NULL) AS issued_date,
        if(winner IS NULL, status, 'no') AS book_status,
        concat_ws(': ',
-           CASE outcome WHEN 'issued' THEN 'Loan recorded' WHEN 'unavailable' THEN 'Not on the shelf'
+           CASE outcome WHEN 'issued' THEN 'Loan recorded'
+                        WHEN 'unavailable' THEN 'Not on the shelf'
                         ELSE 'Request refused as faulty' END,
            issued_book_isbn) AS message
 FROM calls

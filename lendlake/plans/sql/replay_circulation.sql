@@ -22,7 +22,8 @@ walk(isbn, turn, on_shelf, lent, kind, seq, request_id, outcome) AS (
     SELECT isbn, turn,
            outcome = 'returned' AND coalesce(isbn IN (SELECT isbn FROM books), false)
                OR on_shelf AND outcome <> 'issued',
-           if(outcome = 'issued', list_append(lent, issued_id), lent), kind, seq, request_id, outcome
+           if(outcome = 'issued', list_append(lent, issued_id), lent),
+           kind, seq, request_id, outcome
     FROM (
         SELECT t.*, w.on_shelf, w.lent,
                CASE WHEN t.kind = 'issue' AND NOT w.on_shelf THEN 'unavailable'

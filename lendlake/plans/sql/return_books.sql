@@ -5,7 +5,8 @@ SELECT seq, return_id AS request_id,
        issued_book_name AS book_name,
        if(isbn IS NULL, NULL, 'yes') AS book_status,
        concat_ws(': ',
-           CASE outcome WHEN 'returned' THEN 'Back on the shelf' WHEN 'unknown_loan' THEN 'No such loan'
+           CASE outcome WHEN 'returned' THEN 'Back on the shelf'
+                        WHEN 'unknown_loan' THEN 'No such loan'
                         ELSE 'Request refused as faulty' END,
            issued_book_name) AS message
 FROM {{plans/return_calls}} c

@@ -101,7 +101,9 @@ def archive_closed_loans(
 
     dated = union_all(
         warehouse.read(stored).select(
-            F.lit(name).alias("table_name"), F.lit(place).alias("place"), month_start(day).alias("month")
+            F.lit(name).alias("table_name"),
+            F.lit(place).alias("place"),
+            month_start(day).alias("month"),
         )
         for name, day in _ARCHIVED.items()
         for place, stored in (("archive", f"{name}_archive"), ("live", name))

@@ -8,7 +8,7 @@ from lendlake.sources.delivery import delivered_tables
 
 
 def check_column_limits(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
-    """Find the delivered keys that are missing or too long, and return details that are too long."""
+    """Find the missing and overlong keys, and the overlong return details, in a delivery."""
     found = constraints.limit_violations(delivered_tables(load(spark, source)["import_lines"]))
     return constraints.enforce(found, "column limits") if strict else found
 

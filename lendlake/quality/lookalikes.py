@@ -56,8 +56,9 @@ def member_identity_clusters(
         .join(names, "member_id")
         .where((F.col("group") != "") & (F.col("text") != ""))
     )
-    firsts = materialize(sightings.groupBy("group", "text").agg(F.min("member_id").alias("first_id")))
-    namesakes = join_back(sightings, firsts, ["group", "text"]).select(
+    alike = ["group", "text"]
+    firsts = materialize(sightings.groupBy(*alike).agg(F.min("member_id").alias("first_id")))
+    namesakes = join_back(sightings, firsts, alike).select(
         F.col("first_id").alias("a"), F.col("member_id").alias("b")
     )
     misspelled = close_texts(firsts, max_edits).select("a.first_id", "b.first_id")

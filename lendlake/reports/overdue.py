@@ -167,10 +167,8 @@ def overdue_aging(
     """
     tables = load(spark, source)
     age = F.col("age")
-    band = F.coalesce(
-        *(F.when(age >= lowest, lowest) for lowest in sorted(later_bands)[::-1] if lowest > loan_days),
-        F.lit(loan_days + 1),
-    )
+    reached = (F.when(age >= lowest, lowest) for lowest in later_bands)
+    band = F.array_max(F.array(F.lit(loan_days + 1), *reached))
     return (
         with_branch_id(overdue_loans(tables, as_of, loan_days), tables.employees)
         .groupBy("branch_id", band.cast("long").alias("age_from"))

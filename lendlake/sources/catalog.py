@@ -33,18 +33,26 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def create_table_as(rows: DataFrame, name: str) -> DataFrame:
+def create_table_as(
+    rows: DataFrame, name: str, buckets: tuple[int, str] | None = None
+) -> DataFrame:
     """Store rows as a new table and read it back. A name that is taken is an error.
 
-    The table is a snapshot: it does not follow later changes to its inputs.
+    The table is a snapshot: it does not follow later changes to its inputs. Given a number of
+    `buckets` and a column, it is stored partitioned and sorted for joins on that column.
     """
-    rows.write.saveAsTable(name, format="parquet", mode="errorifexists")
+    writer = rows.write
+    if buckets:
+        count, column = buckets
+        writer = rows.repartition(count, column).write.bucketBy(count, column).sortBy(column)
+    writer.saveAsTable(name, format="parquet", mode="errorifexists")
     return scan_table(rows.sparkSession, name)
 
 
 def snapshot(rows: DataFrame, name: str, namespace: str | None, location: str | None) -> DataFrame:
     """`create_table_as` in a namespace that is created first if need be."""
-    return create_table_as(rows, f"{create_namespace(rows.sparkSession, namespace, location)}.{name}")
+    namespace = create_namespace(rows.sparkSession, namespace, location)
+    return create_table_as(rows, f"{namespace}.{name}")
 
 
 def expose(warehouse: Warehouse, names: Iterable[str], namespace: str | None = None) -> str:

@@ -36,7 +36,9 @@ def read_records(
     reader: DataFrameReader | DataStreamReader, path: str | list[str], schema: StructType
 ) -> DataFrame:
     """Read CSV files, as a batch or a stream, into the rows that `parse_records` describes."""
-    raw = reader.schema(StructType().add(csv.header(schema), TEXT)).options(**_WHOLE_LINES).csv(path)
+    # Named after the expected header, the one column makes Spark warn of a file with another.
+    one_column = StructType().add(csv.header(schema), TEXT)
+    raw = reader.schema(one_column).options(**_WHOLE_LINES).csv(path)
     if "piece" in raw.columns:
         encoded_name = F.substring_index("piece", "~", 1)
     else:

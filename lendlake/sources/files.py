@@ -4,6 +4,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PROCESS = uuid4().hex
+
 
 def _locate(spark: SparkSession, path: str):
     handle = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
@@ -61,8 +63,8 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder with a new name under `parent`; it is removed when the application ends."""
-    system, handle = _locate(spark, f"{parent}/{uuid4().hex}")
+    """This process's own folder under `parent`, which is removed when the application ends."""
+    system, handle = _locate(spark, f"{parent}/{_PROCESS}")
     system.mkdirs(handle)
     system.deleteOnExit(handle)
     return handle.toString()

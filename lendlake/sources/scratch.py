@@ -6,7 +6,7 @@ cuts their lineage, survives the loss of any executor and tells the planner thei
 
 import re
 import tempfile
-from functools import cache, partial
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,15 +34,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lendlake/{label}-{uuid4().hex}"
 
 
-@cache
-def _intermediates(spark: SparkSession, shared: str) -> str:
-    return files.temporary_folder(spark, f"{shared}/lendlake/intermediate")
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, keep them until the application ends, and return the written table."""
     spark = rows.sparkSession
-    folder = f"{_intermediates(spark, shared_folder(spark))}/{uuid4().hex}"
+    parent = files.temporary_folder(spark, f"{shared_folder(spark)}/lendlake/intermediate")
+    folder = f"{parent}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -227,7 +227,11 @@ class Draft:
             labelled = labelled.hint("rebalance", *labels)
         labelled.write.partitionBy(*labels).parquet(folders[0])
         for _ in labels:
-            folders = [f"{up}/{down}" for up in folders for down in files.list_names(self.spark, up)]
+            folders = [
+                f"{folder}/{part}"
+                for folder in folders
+                for part in files.list_names(self.spark, folder)
+            ]
         return {"schema": rows.schema.jsonValue(), "folders": folders}
 
     def _extend(self, name: str, schema: dict, folders: list[str]) -> None:

@@ -5,6 +5,6 @@ there are no more, and returns its result. Run it again on the same `output`, wh
 to itself, to take up what has arrived since.
 
 No row may be dropped for being late, which rules out watermarks, and without them Spark's state
-store could never let go of anything. The state therefore lives in tables, of which a batch reads
-only what its own rows can affect.
+store could never let go of anything. The state therefore lives in tables, published together with
+the results, and a batch recomputes only the figures that its own rows can affect.
 """

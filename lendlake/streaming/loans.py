@@ -55,8 +55,9 @@ def stream_branch_performance(
 
 def _activity(rows: DataFrame) -> DataFrame:
     """One row per loan id: the `loan`, if it is among the rows, and its number of `returns`."""
-    returns = rows.dropna(subset="returns").groupBy("issued_id").agg(F.sum("returns").alias("returns"))
-    return rows.select("issued_id", "loan").dropna().join(returns, "issued_id", "full")
+    loans, returns = (rows.select("issued_id", name).dropna() for name in ("loan", "returns"))
+    counts = returns.groupBy("issued_id").agg(F.sum("returns").alias("returns"))
+    return loans.join(counts, "issued_id", "full")
 
 
 def _entries(activity: DataFrame, sign: int) -> DataFrame:
@@ -107,7 +108,8 @@ def _watch(draft: Draft, batch: DataFrame) -> None:
         .groupBy("issued_id")
         .agg(F.min("return_date").alias("return_date"))
     )
-    matched = rows.dropna(subset="due_date").drop("return_date").join(first_returns, "issued_id", "full")
+    loans = rows.dropna(subset="due_date").drop("return_date")
+    matched = loans.join(first_returns, "issued_id", "full")
     draft.replace(_WATCHED, delete_where(matched, F.col("return_date") <= F.col("due_date")))
 
 

@@ -111,9 +111,11 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
 
 def _delivery(rng: random.Random) -> list[tuple]:
     """CSV files with deliberately corrupted lines among the sound ones."""
-    texts = ['"a"'] * 12 + ['"a, ""b"""', '"c\\"', " pad ", "#x", '""', "", "NULL", '"NULL"', '""""']
+    nulls = ['""', "", "NULL", '"NULL"']
+    texts = ['"a"'] * 12 + ['"a, ""b"""', '"c\\"', " pad ", "#x", *nulls, '""""']
+    bad_days = ['"2023-02-29"', "2024-1-5", " 2024-01-05"]
     fields = {
-        DAY: ['"2024-02-29"'] * 9 + ["2021-01-05", "NULL", '"2023-02-29"', "2024-1-5", " 2024-01-05"],
+        DAY: ['"2024-02-29"'] * 9 + ["2021-01-05", "NULL", *bad_days],
         MONEY: ['"4.50"'] * 9 + ["4.5", "-3", "NULL", "4.567", "123456789.00", '"1,5"', "1e2", "."],
     }
     keys = [*(f'"C{n}"' for n in range(40)), "C1", "NULL", '""', f'"{LIMIT}"', OVER_LIMIT]

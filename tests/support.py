@@ -54,7 +54,8 @@ def query(source: str, sql: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(source) / f"{name}.parquet"
-        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection.execute(sql)
 
 

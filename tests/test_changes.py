@@ -20,7 +20,8 @@ NOON = datetime(2024, 11, 15, 12)
 
 @pytest.fixture
 def table(spark):
-    return literal_rows(spark, [("a", 1, 2), ("b", None, 4), ("c", 5, None)], "k string, x int, y int")
+    rows = [("a", 1, 2), ("b", None, 4), ("c", 5, None)]
+    return literal_rows(spark, rows, "k string, x int, y int")
 
 
 @pytest.fixture

@@ -36,7 +36,8 @@ def test_the_help_lists_every_job():
 
 
 def test_a_job_can_be_shown_or_saved(spark, tmp_path, output, capsys):
-    source = dataset(tmp_path / "source", books=[("K1", "Odes", "Poetry"), ("K2", "Maps", "Travel")])
+    books = [("K1", "Odes", "Poetry"), ("K2", "Maps", "Travel")]
+    source = dataset(tmp_path / "source", books=books)
     main(["books_in_category", source, "--category", "Poetry"])
     assert "Odes" in capsys.readouterr().out
     main(["books_in_category", source, "--category", "Travel", "--save", output])

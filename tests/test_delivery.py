@@ -3,14 +3,14 @@
 import random
 from datetime import date
 from decimal import Decimal
-from itertools import product
+from itertools import batched, product
 from pathlib import Path
 
 import pytest
 
 from lendlake.functions.csv import header
 from lendlake.plans.loading import import_csv_delivery, ingest_loans_csv, merge_member_delivery
-from lendlake.schema import BASE_TABLES, DAY, MONEY, TEXT, columns
+from lendlake.schema import BASE_TABLES, DAY, MONEY, SCHEMAS, TEXT, columns
 from lendlake.session import literal_rows
 from lendlake.sources import Warehouse, delivery
 from lendlake.streaming.intake import stream_csv_intake
@@ -65,8 +65,8 @@ def test_dates_and_amounts_must_be_valid_as_written(spark):
 def test_any_text_survives_a_round_trip_through_a_file(spark, tmp_path):
     rng = random.Random(0)
     pieces = ['"', ",", "\\", " ", "\t", "#", "'", "é", "e\u0301", "📚", "ж", "+0", "null"]
-    rows = [[("".join(rng.choices(pieces, k=rng.randint(1, 6)))) for _ in range(4)] for _ in range(500)]
-    rows.append(["long", '"' * 50_000, "x" * 50_000, "+1"])
+    texts = ("".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(2000))
+    rows = [*batched(texts, 4), ("long", '"' * 50_000, "x" * 50_000, "+1")]
     lines = (",".join('"' + text.replace('"', '""') + '"' for text in row) for row in rows)
     folder = delivery.table_folder(deliver(tmp_path, "branch", "a.csv", *lines), "branch")
     assert_rows(delivery.ingest_csv(spark, folder, BASE_TABLES["branch"]), rows)
@@ -80,7 +80,7 @@ def test_the_strict_reader_names_the_malformed_record(spark, tmp_path):
 
 def test_a_long_file_is_restored_in_pieces_under_one_name(spark):
     lines = [("big +é.csv", n, "branch", f"B{n},,,") for n in range(1, 11)]
-    table = literal_rows(spark, lines, "file_name string, line_no long, table_name string, line string")
+    table = literal_rows(spark, lines, SCHEMAS["import_lines"].toDDL())
     landing = delivery.restore_files(table, ["branch"], piece_lines=4)
     schema = BASE_TABLES["branch"]
     records = delivery.read_records(spark.read, delivery.table_folder(landing, "branch"), schema)
@@ -97,7 +97,9 @@ def test_an_import_sets_faults_aside_and_shows_nothing_until_done(
     landing = deliver(tmp_path, "employees", "b.csv", "E1,Ari,,1.5,B2")
 
     def run():
-        return import_csv_delivery(spark, empty_source, output, landing=landing, namespace="imported")
+        return import_csv_delivery(
+            spark, empty_source, output, landing=landing, namespace="imported"
+        )
 
     stop_before_release(1)
     with pytest.raises(InterruptedError):
@@ -119,7 +121,7 @@ def test_an_import_sets_faults_aside_and_shows_nothing_until_done(
     ]
 
 
-def test_malformed_loans_are_quarantined_once_with_their_text(spark, empty_source, tmp_path, output):
+def test_malformed_loans_are_quarantined_once_as_text(spark, empty_source, tmp_path, output):
     landing = deliver(tmp_path, "issued_status", "a+ é.csv", "L1,,,,,", "L2,,,never,,")
     for _ in range(2):
         loans = ingest_loans_csv(spark, empty_source, output, landing=landing)

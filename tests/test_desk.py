@@ -14,7 +14,11 @@ NOON = datetime(2024, 11, 15, 12)
 
 every_desk_job = pytest.mark.parametrize(
     ("job", "kinds"),
-    [(issue_books, ["issue"]), (return_books, ["return"]), (replay_circulation, ["issue", "return"])],
+    [
+        (issue_books, ["issue"]),
+        (return_books, ["return"]),
+        (replay_circulation, ["issue", "return"]),
+    ],
 )
 
 
@@ -62,6 +66,6 @@ def test_a_faulty_call_does_not_take_the_book(spark, tmp_path):
             (4, NOON, "L3", "M9", None, "K1"),
         ],
     )
-    receipts = rows_of(issue_books(spark, source), "seq", "outcome", "message")
-    assert [outcome for _, outcome, _ in receipts] == ["invalid", "invalid", "issued", "unavailable"]
-    assert all("K1" in message for *_, message in receipts)
+    _, outcomes, messages = zip(*rows_of(issue_books(spark, source), "seq", "outcome", "message"))
+    assert outcomes == ("invalid", "invalid", "issued", "unavailable")
+    assert all("K1" in message for message in messages)

@@ -82,7 +82,8 @@ def test_popular_titles_among_more_titles_than_the_sketch_holds(spark):
 
 
 def test_the_audit_sample_has_the_right_size_in_any_row_order(scattered, source):
-    sql = "SELECT issued_id, branch_id FROM issued_status LEFT JOIN employees ON emp_id = issued_emp_id"
+    sql = """SELECT issued_id, branch_id
+        FROM issued_status LEFT JOIN employees ON emp_id = issued_emp_id"""
     branch_of = dict(query(source, sql).fetchall())
     sizes = Counter(branch_of.values())
     tables = load(scattered, source)

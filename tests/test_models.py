@@ -166,16 +166,24 @@ def test_categories_of_held_out_books_are_predicted_unseen(spark, source, output
     assert len(rows) == tables.books.count()
     assert all(guess in learned and 0 <= confidence <= 1 for *_, guess, confidence in rows)
     right = [guess == category for _, category, held_out, guess, _ in rows if held_out and category]
-    assert reported(spark, output, predict_book_category)["accuracy"] == pytest.approx(np.mean(right))
+    figures = reported(spark, output, predict_book_category)
+    assert figures["accuracy"] == pytest.approx(np.mean(right))
     assert len(right) < 200 or np.mean(right) >= 0.75
     hidden = F.when(F.col("isbn").endswith("0"), "Secret").otherwise(F.col("category"))
-    blind = predict_book_category(spark, Tables.of(books=tables.books.withColumn("category", hidden)))
+    disguised = Tables.of(books=tables.books.withColumn("category", hidden))
+    blind = predict_book_category(spark, disguised)
     assert_rows(blind.drop("category"), rows_of(predicted.drop("category")))
 
 
 @pytest.mark.parametrize(
     "job",
-    [*TRUE_OUTCOMES, recommend_titles, member_segments, branch_demand_forecast, predict_book_category],
+    [
+        *TRUE_OUTCOMES,
+        recommend_titles,
+        member_segments,
+        branch_demand_forecast,
+        predict_book_category,
+    ],
 )
 def test_nothing_to_learn_from_is_no_error(spark, empty_source, job):
     assert job(spark, empty_source).isEmpty()

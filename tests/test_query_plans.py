@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import join_back
+from lendlake.plans.loading import publish_tables
 from lendlake.policy import AS_OF
 from lendlake.reports import branches, catalogue, members, overdue, staff
-from lendlake.sources import load
-from tests.support import sample_data, settings
+from lendlake.sources import Tables, load
+from tests.support import assert_as_stated, sample_data, settings
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -52,6 +53,13 @@ def test_the_branch_report_reads_few_columns_and_never_broadcasts_returns(tables
     assert not any(slow in plan for slow in ("Python", "Cartesian", "NestedLoop"))
 
 
+def test_bucketed_loans_and_returns_join_without_a_shuffle(spark, odd_source):
+    publish_tables(spark, odd_source, namespace="bucketed", loan_buckets=4)
+    still_out = overdue.unreturned_books(spark, Tables.in_namespace(spark, "bucketed"))
+    assert "Exchange" not in plan_of(still_out)
+    assert_as_stated(still_out, odd_source, overdue.unreturned_books)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, tables):
     assert "TakeOrderedAndProject" in plan_of(staff.top_employees(spark, tables))
     assert "row_number(), 10, Partial" in plan_of(branches.top_titles_per_branch(spark, tables))
@@ -59,7 +67,8 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tables):
 
 def test_a_hot_key_is_split_when_joined_back_under_default_skew_rules(scattered):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 1000).cast("string")
-    rows = scattered.range(0, 40_000, 1, 8).select(F.nullif(key, F.lit("1")).alias("key"), F.hash("id"))
+    numbers = scattered.range(0, 40_000, 1, 8)
+    rows = numbers.select(F.nullif(key, F.lit("1")).alias("key"), F.hash("id"))
     small_limits = {
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",

@@ -79,7 +79,8 @@ def test_a_late_call_joins_two_visits_across_weeks(spark, tmp_path, output):
     def call(seq: int, minutes: int) -> tuple:
         return seq, SUNDAY_NIGHT + timedelta(minutes=minutes), None, "M1"
 
-    source = dataset(tmp_path / "source", issue_requests=[call(0, -20_000), call(1, 0), call(2, 60)])
+    on_time = [call(0, -20_000), call(1, 0), call(2, 60)]
+    source = dataset(tmp_path / "source", issue_requests=on_time)
     assert calls.stream_member_visits(spark, source, output).count() == 3
     oldest_week = min(Warehouse(spark, output).folders("member_visits"))
     for _ in range(2):
