@@ -1,15 +1,20 @@
 """Segments of members with similar taste."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.models import quality
 from lendlake.operators.loans import with_book, with_member
+from lendlake.session import in_parallel
 from lendlake.sources import Source, Warehouse, load
 from lendlake.sources.scratch import materialize
 
+_STARTS = 3
+
 
 def member_segments(
     spark: SparkSession,
@@ -78,7 +83,14 @@ def _cluster(tastes: DataFrame, segments: int, dimensions: int, seed: int) -> Da
         .sortWithinPartitions("member_id")
     ).withColumn("features", array_to_vector(F.col("profile")))
     if common and segments > 1:
-        members = KMeans(k=segments, seed=seed, tol=0.01).fit(members).transform(members)
+        members = _tightest_fit(members, segments, seed).transform(members)
     else:
         members = members.withColumn("prediction", F.lit(0))
     return members.select("member_id", "loans", F.col("prediction").cast("long").alias("segment"))
+
+
+def _tightest_fit(members: DataFrame, segments: int, seed: int) -> KMeansModel:
+    """The best of a few starts, as k-means now and then settles on poor centres."""
+    starts = (KMeans(k=segments, seed=seed + start, tol=0.01) for start in range(_STARTS))
+    models = in_parallel(members.sparkSession, [partial(start.fit, members) for start in starts])
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -72,14 +72,14 @@ class OrderedGroups:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_split: bool
+    chunks: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Cut the rows into chunks. They are written, so a retried task finds the same chunks."""
         chunked = rows.repartitionByRange(*keys, *order).withColumn("chunk", F.spark_partition_id())
         chunked, last_chunk = materialize_measuring(chunked, F.max("chunk"))
-        return cls(chunked, keys, order, is_split=bool(last_chunk))
+        return cls(chunked, keys, order, chunks=(last_chunk or 0) + 1)
 
     def scan(self, **figures: Figure) -> DataFrame:
         """The rows, with one more column for each figure."""
@@ -88,15 +88,16 @@ class OrderedGroups:
     def keep(self, condition: Column, **figures: Figure) -> Self:
         """The same groups with only the rows that meet a condition on running figures."""
         kept = self._scan(figures).where(condition).drop(*figures)
-        return replace(self, rows=materialize(kept) if self.is_split else kept)
+        return replace(self, rows=materialize(kept) if self.chunks > 1 else kept)
 
     def _scan(self, figures: dict[str, Figure]) -> DataFrame:
         chunk_keys = [*self.keys, "chunk"]
         far = {f"far_{name}": figure for name, figure in figures.items()}
-        scanned = self.rows.withColumns(
+        # One task per chunk; hashing could bring the chunks of a hot key together again.
+        scanned = self.rows.repartitionById(self.chunks, "chunk").withColumns(
             {name: f.over(f.value, chunk_keys, self.order) for name, f in figures.items()}
         )
-        if self.is_split:
+        if self.chunks > 1:
             # Only the first and last key of a chunk go on in another: at most two rows per chunk.
             carried = F.broadcast(self._from_other_chunks(far))
             scanned = join_back(scanned, carried, chunk_keys, "left")

@@ -69,10 +69,7 @@ def steps(as_of: date, loan_to_delete: str) -> dict[str, Callable[[Draft], objec
     """The steps of the run, in order."""
     unwanted = F.col("issued_id") == loan_to_delete
     return {
-        "check keys": lambda draft: draft.replace_all(
-            primary_key_violations=primary_key_violations(draft.tables),
-            foreign_key_violations=foreign_key_violations(draft.tables),
-        ),
+        "check keys": _report_key_violations,
         "insert books": edits.add_new_books,
         "update addresses": edits.change_addresses,
         "grade returns": edits.set_grades,
@@ -94,6 +91,15 @@ def steps(as_of: date, loan_to_delete: str) -> dict[str, Callable[[Draft], objec
     }
 
 
+def _report_key_violations(draft: Draft) -> None:
+    found = draft.replace_all(
+        primary_key_violations=primary_key_violations(draft.tables),
+        foreign_key_violations=foreign_key_violations(draft.tables),
+    )
+    if log.isEnabledFor(logging.INFO):
+        log.info("%d faulty keys and %d orphans before any edit", *(rows.count() for rows in found))
+
+
 def _store_fines(draft: Draft, as_of: date) -> None:
     details = draft.replace("overdue_loan_details", overdue_details(draft.tables, as_of))
     draft.replace("member_fines", fines_per_member(details, as_of))

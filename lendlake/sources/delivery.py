@@ -54,7 +54,9 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     is not valid for its type. The schema's columns mean nothing in such a row.
     """
     line = F.col("line")
-    split = lines.select("file_name", line, csv.split_fields(line, schema).alias("fields"))
+    # Filters cannot be pushed below a generator, where each of them would parse the line again.
+    fields = F.explode(F.array(csv.split_fields(line, schema)))
+    split = lines.select("file_name", line, fields.alias("fields"))
     text = F.col("fields")
     typed = split.withColumns(
         {field.name: csv.typed_value(text[field.name], field.dataType) for field in schema}

@@ -39,7 +39,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     parent = files.temporary_folder(spark, f"{shared_folder(spark)}/lendlake/intermediate")
     folder = f"{parent}/{uuid4().hex}"
-    rows.write.parquet(folder)
+    # Dictionaries would make the files, and so the planner's estimate, misleadingly small.
+    rows.write.option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

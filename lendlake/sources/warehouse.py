@@ -33,7 +33,11 @@ type PartFilter = Callable[[str], bool]
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
     """Whether a release has been published in the folder."""
-    return files.exists(spark, f"{folder}/{_RELEASES}")
+    return _published_releases(spark, folder) > 0
+
+
+def _published_releases(spark: SparkSession, folder: str) -> int:
+    return len(files.list_names(spark, f"{folder}/{_RELEASES}"))
 
 
 def _chosen(folders: Iterable[str], parts: PartFilter) -> list[str]:
@@ -50,8 +54,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None, source: str | None = None):
         self.spark = spark
         self.location = files.absolute(spark, location or new_folder(spark, "warehouse"))
-        self._source_tables = self._tables_of(source) if source else {}
-        self._release = self._load(len(files.list_names(spark, f"{self.location}/{_RELEASES}")))
+        version = _published_releases(spark, self.location)
+        is_own_source = source and version and files.absolute(spark, source) == self.location
+        self._source_tables = self._tables_of(source) if source and not is_own_source else {}
+        self._release = self._load(version)
 
     @property
     def version(self) -> int:
@@ -165,9 +171,10 @@ class Draft:
         `remarks` are columns that say what this job did to each row. They are written and
         returned with the rows, but readers of the table do not see them.
         """
-        written = self._write(name, rows)
+        # Under other names, so that a column added to the table later cannot pick them up.
+        written = self._write(name, rows.withColumnsRenamed({r: f"_remark_{r}" for r in remarks}))
         self.stored[name] = {**written, "schema": rows.drop(*remarks).schema.jsonValue()}
-        return self.warehouse._scan(**written)
+        return self.warehouse._scan(**written).toDF(*rows.columns)
 
     def replace_all(self, **tables: DataFrame) -> list[DataFrame]:
         """`replace` for several tables that do not depend on each other, side by side."""

@@ -64,6 +64,23 @@ def test_a_warehouse_can_be_the_source_of_another(spark, odd_source, output, tmp
     assert (tables.books.count(), tables.loans.count()) == (1, 400)
 
 
+def test_a_warehouse_named_as_its_own_source_keeps_its_history(spark, odd_source, output):
+    for source in (odd_source, output):
+        warehouse = Warehouse(spark, output, source)
+        with warehouse.release() as draft:
+            draft.append("branch", draft.tables.branch)
+    assert [warehouse.tables_at(version).branch.count() for version in range(3)] == [9, 18, 36]
+
+
+def test_remarks_do_not_resurface_in_a_later_column(spark, output):
+    warehouse, noted = Warehouse(spark, output), spark.range(1).withColumn("note", F.lit("old"))
+    with warehouse.release() as draft:
+        assert rows_of(draft.replace("a", noted, remarks=["note"]), "note") == [("old",)]
+    with warehouse.release() as draft:
+        draft.append("a", noted.limit(0))
+    assert rows_of(warehouse.read("a")) == [(0, None)]
+
+
 def test_published_tables_equal_their_inputs(spark, odd_source, tmp_path):
     current = spark.catalog.currentDatabase()
     publish_tables(spark, odd_source, str(tmp_path / "it's here"), namespace="published")

@@ -57,6 +57,15 @@ def test_shuffled_batches_with_a_replayed_one(spark, tmp_path, output, job):
     assert_as_stated(job(spark, source, output, files_per_batch=1), source, job)
 
 
+@pytest.mark.parametrize("job", [calls.stream_request_archive, calls.stream_hourly_branch_load])
+def test_a_batch_of_nothing_but_redeliveries_changes_nothing(spark, tmp_path, job):
+    tables = odd_tables(seed=5)
+    source = dataset(tmp_path, **tables)
+    for name in CALL_LOGS:
+        add_file(source, name, tables[name][:40])
+    assert_as_stated(job(spark, source, files_per_batch=1), source, job)
+
+
 def test_a_late_call_undoes_only_the_batches_after_it(spark, tmp_path, output):
     tables = odd_tables(seed=4)
     batches = [range(-5, 100), [*range(100, 150), *range(170, 300)], range(90, 170), range(9)]
