@@ -10,7 +10,7 @@ pulling everyone together.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import join_back
+from lendlake.operators.joins import join_back, repeated_join
 from lendlake.operators.sets import SetFamily
 from lendlake.sources.scratch import materialize, materialize_measuring
 
@@ -24,28 +24,32 @@ def communities(family: SetFamily, max_passes: int, min_gain: float) -> tuple[Da
     of_sets = materialize(
         family.entries.groupBy("set_id", "set_size").agg(F.min("item_id").alias("community"))
     )
-    modularity = 0.0
-    for _ in range(max_passes):
-        of_items, _ = _take_turn(family, "item", "set", of_sets)
-        of_sets, reached = _take_turn(family, "set", "item", of_items)
-        gain, modularity = reached - modularity, reached
-        if gain < min_gain:
-            break
+    entries, links, modularity = family.entries, max(family.entry_count, 1), 0.0
+    with (
+        repeated_join(entries, links, "set_id") as from_sets,
+        repeated_join(entries, links, "item_id") as from_items,
+    ):
+        for _ in range(max_passes):
+            of_items, _ = _choose("item", from_sets(_offers("set", of_sets)), links)
+            of_sets, reached = _choose("set", from_items(_offers("item", of_items)), links)
+            gain, modularity = reached - modularity, reached
+            if gain < min_gain:
+                break
     return of_sets, modularity
 
 
-def _take_turn(
-    family: SetFamily, side: str, other: str, of_others: DataFrame
-) -> tuple[DataFrame, float]:
+def _offers(side: str, placed: DataFrame) -> DataFrame:
+    """Each node's community, with the `volume` of links that the community has on this side."""
+    volumes = placed.groupBy("community").agg(F.sum(f"{side}_size").alias("volume"))
+    return join_back(placed.drop(f"{side}_size"), volumes, "community")
+
+
+def _choose(side: str, offered: DataFrame, links: int) -> tuple[DataFrame, float]:
     """Move each node of one side to where its links most exceed those expected by chance."""
-    links = max(family.entry_count, 1)
-    volumes = of_others.groupBy("community").agg(F.sum(f"{other}_size").alias("volume"))
-    offers = materialize(join_back(of_others.drop(f"{other}_size"), volumes, "community"))
     node = [f"{side}_id", f"{side}_size"]
     excess = F.count("*") - F.col(f"{side}_size") * (F.col("volume") / links)
     chosen, total = materialize_measuring(
-        family.entries.join(offers, f"{other}_id")
-        .groupBy(*node, "community", "volume")
+        offered.groupBy(*node, "community", "volume")
         .agg(excess.alias("excess"))
         .groupBy(*node)
         .agg(F.max(F.struct("excess", "community")).alias("best"))

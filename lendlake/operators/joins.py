@@ -1,10 +1,18 @@
 """Joins that stay balanced and within memory as the tables grow."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.session import shuffle_partitions
+from lendlake.sources.scratch import materialize_measuring
+
+# Fewer rows than this are not worth a task of their own.
+_TASK_ROWS = 20_000
+
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with the loans, so that it is sorted and can spill.
@@ -39,3 +47,34 @@ def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> Dat
     """Add the column `flag`: whether `listing` holds the row's key. Null is never listed."""
     listed = distinct_keys(listing, key).withColumn(flag, F.lit(True))
     return join_back(rows, listed, key, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+@contextmanager
+def repeated_join(
+    table: DataFrame, row_count: int, key: str
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle and sort a written table once for many inner joins, and yield the joining function.
+
+    A key with more than half a partition's worth of rows is salted over several lanes, and the
+    other side's row is copied to each. Cached partitions that are lost are rebuilt from the table.
+    """
+    partitions = min(shuffle_partitions(table.sparkSession), row_count // _TASK_ROWS + 1)
+    lane_rows = max(math.ceil(row_count / partitions / 2), _TASK_ROWS)
+    needed = table.groupBy(key).agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
+    hot_keys, any_hot = materialize_measuring(needed.where(F.col("lanes") > 1), F.count("*"))
+    lanes, keys = F.coalesce("lanes", F.lit(1)), [key, "lane"] if any_hot else [key]
+
+    def salted(rows: DataFrame, lane: Column) -> DataFrame:
+        if not any_hot:
+            return rows
+        # There are at most two hot keys per partition.
+        return rows.join(F.broadcast(hot_keys), key, "left").withColumn("lane", lane).drop("lanes")
+
+    one_lane = F.pmod(F.xxhash64(*table.columns), lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    kept = salted(table, one_lane).repartition(partitions, *keys).sortWithinPartitions(*keys)
+    kept.persist()
+    try:
+        yield lambda values: kept.join(salted(values, every_lane), keys).drop("lane")
+    finally:
+        kept.unpersist()

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import join_back
+from lendlake.operators.joins import join_back, repeated_join
 from lendlake.session import union_all
-from lendlake.sources.scratch import materialize, materialize_measuring
+from lendlake.sources.scratch import materialize_measuring
 
 
 def pagerank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -23,22 +23,25 @@ def pagerank(nodes: DataFrame, links: DataFrame, steps: int, damping: float) ->
     """
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    shares = materialize(join_back(links, totals, "source").select("source", "target", share))
+    shares, link_count = materialize_measuring(
+        join_back(links, totals, "source").select("source", "target", share), F.count("*")
+    )
     count = max(nodes.count(), 1)
 
     amount = F.col("amount")
     waves = [nodes.select("node", F.lit(1.0).alias("amount"))]
     wave_totals, spreads = [], [1 / count]
-    for _ in range(steps):
-        wave, total = materialize_measuring(
-            shares.join(waves[-1].toDF("source", "amount"), "source")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(amount * F.col("share")).alias("amount")),
-            F.sum(amount),
-        )
-        waves.append(wave)
-        wave_totals.append(total or 0)
-        spreads.insert(0, (1 - math.sumprod(spreads, wave_totals)) / count)
+    with repeated_join(shares, link_count, "source") as along_links:
+        for _ in range(steps):
+            wave, total = materialize_measuring(
+                along_links(waves[-1].toDF("source", "amount"))
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(amount * F.col("share")).alias("amount")),
+                F.sum(amount),
+            )
+            waves.append(wave)
+            wave_totals.append(total or 0)
+            spreads.insert(0, (1 - math.sumprod(spreads, wave_totals)) / count)
 
     parts = union_all(
         wave.withColumn("amount", amount * spread)

@@ -54,10 +54,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None, source: str | None = None):
         self.spark = spark
         self.location = files.absolute(spark, location or new_folder(spark, "warehouse"))
-        version = _published_releases(spark, self.location)
-        is_own_source = source and version and files.absolute(spark, source) == self.location
-        self._source_tables = self._tables_of(source) if source and not is_own_source else {}
-        self._release = self._load(version)
+        self._release = self._load(_published_releases(spark, self.location))
+        if source and not (self.version and files.absolute(spark, source) == self.location):
+            self._release["source"] = self._tables_of(source)
 
     @property
     def version(self) -> int:
@@ -128,13 +127,15 @@ class Warehouse:
         return f"{self.location}/{_RELEASES}/{version:010d}.json"
 
     def _at(self, version: int) -> dict:
-        return self._release if version == self.version else self._load(version)
+        if version == self.version:
+            return self._release
+        earlier = self._load(version)
+        return {**earlier, "source": earlier["source"] or self._release["source"]}
 
     def _load(self, version: int) -> dict:
-        release = {"version": 0, "source": {}, "stored": {}, "marks": {}}
-        if version:
-            release = json.loads(files.read_text(self.spark, self._path_of(version)))
-        return {**release, "source": self._source_tables or release["source"]}
+        if version == 0:
+            return {"version": 0, "source": {}, "stored": {}, "marks": {}}
+        return json.loads(files.read_text(self.spark, self._path_of(version)))
 
     def _entry(self, release: dict, name: str) -> dict:
         entry = release["stored"].get(name) or release["source"].get(name)

@@ -5,7 +5,7 @@ import pytest
 from lendlake.session import build_session
 from lendlake.sources import files
 from tests.odd_rows import odd_tables
-from tests.support import dataset, settings
+from tests.support import dataset
 
 
 @pytest.fixture(scope="session")
@@ -22,15 +22,13 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def scattered(spark):
     """A session that treats a few rows as it would many: no broadcasts, no merged partitions."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, values):
-        yield spark
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture(scope="session")

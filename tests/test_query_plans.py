@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import join_back
+from lendlake.operators.joins import join_back, repeated_join
 from lendlake.plans.loading import publish_tables
 from lendlake.policy import AS_OF
 from lendlake.reports import branches, catalogue, members, overdue, staff
 from lendlake.sources import Tables, load
-from tests.support import assert_as_stated, sample_data, settings
+from tests.support import assert_as_stated, rows_of, sample_data, settings
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -78,3 +78,15 @@ def test_a_hot_key_is_split_when_joined_back_under_default_skew_rules(scattered)
         joined = join_back(rows, rows.groupBy("key").count(), "key").groupBy("key").max()
         assert len(joined.collect()) == 501
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_repeated_join_spreads_a_hot_key_and_matches_each_row_once(scattered):
+    size = 300_000
+    table = scattered.range(size).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    values = scattered.range(size).selectExpr("id AS key", "id + 1 AS value")
+    with repeated_join(table, size, "key") as join:
+        joined = join(values).where("value = key + 1")
+        tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")))
+    _, counts, sums = zip(*tasks, strict=True)
+    assert (sum(counts), sum(sums)) == (size, sum(range(size)))
+    assert max(counts) < size / 3
