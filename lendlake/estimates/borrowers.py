@@ -72,7 +72,7 @@ def approx_branch_overlap(spark: SparkSession, source: Source, *, precision: int
         ["branch_id"],
         F.theta_sketch_agg("borrower", precision),
         F.theta_union_agg("sketch", precision),
-    )
+    ).drop("row_count")
     sketches, size = materialize_measuring(sketches, F.sum(F.length("sketch")))
     # Numbers the branch ids only, of which the result holds the square.
     place = F.row_number().over(Window.orderBy("branch_id"))

@@ -9,7 +9,6 @@ from lendlake.operators.joins import join_back
 from lendlake.operators.loans import days_kept, with_book, with_branch_id, with_returns
 from lendlake.operators.scans import OrderedGroups, sum_before
 from lendlake.operators.sketches import sketch_in_two_levels
-from lendlake.session import literal_rows
 from lendlake.sources import Source, load
 from lendlake.sources.scratch import materialize
 
@@ -57,9 +56,6 @@ def approx_popular_titles(
     if not 0 < error < min_share:
         raise ValueError("the error must lie between 0 and the least share")
     titled = load(spark, source).loans.select("issued_book_name").dropna()
-    total = titled.count()
-    if not total:
-        return literal_rows(spark, [], "title string, loans long, total_loans long")
     most = math.ceil(1 / (min_share - error))
     tracked = F.lit(max(most, math.ceil(_SKETCH_ERROR_FACTOR / error)))
     sketch = sketch_in_two_levels(
@@ -68,11 +64,11 @@ def approx_popular_titles(
         F.call_function("approx_top_k_accumulate", F.col("issued_book_name"), tracked),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked),
     )
+    estimates = F.call_function("approx_top_k_estimate", "sketch", F.lit(most))
     return (
-        sketch.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(most))))
-        .toDF("title", "loans")
-        .where(F.col("loans") / total >= min_share)
-        .withColumn("total_loans", F.lit(total).cast("long"))
+        sketch.select(F.inline(estimates), "row_count")
+        .toDF("title", "loans", "total_loans")
+        .where(F.col("loans") / F.col("total_loans") >= min_share)
     )
 
 

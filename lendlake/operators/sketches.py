@@ -5,17 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PARTITIONS_PER_MERGE = 512
+PARTITIONS_PER_MERGE = 512
 
 
 def sketch_in_two_levels(
     rows: DataFrame, keys: Sequence[str], build: Column, merge: Column
 ) -> DataFrame:
-    """One `sketch` per key. `build` aggregates rows, and `merge` the column `sketch`.
+    """A `sketch` and `row_count` per key. `build` aggregates rows, and `merge` their sketches.
 
     In a plain aggregate one task would merge a key's sketch from every input partition, which for
     a million partitions is far more than the sketch was meant to save.
     """
-    lot = F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE)
-    partial = rows.withColumn("lot", lot).groupBy(*keys, "lot").agg(build.alias("sketch"))
-    return partial.groupBy(*keys).agg(merge.alias("sketch"))
+    lot = F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE)
+    return (
+        rows.withColumn("lot", lot)
+        .groupBy(*keys, "lot")
+        .agg(build.alias("sketch"), F.count("*").alias("row_count"))
+        # The constant key keeps empty partitions from merging no sketches, which some kinds cannot.
+        .groupBy(*keys, F.lit("all"))
+        .agg(merge.alias("sketch"), F.sum("row_count").alias("row_count"))
+        .select(*keys, "sketch", "row_count")
+    )

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lendlake.sources import files
 from lendlake.sources.scratch import new_folder
@@ -23,8 +24,7 @@ def create_namespace(
     if not re.fullmatch(r"\w+(\.\w+)*", name):
         raise ValueError(f"not a namespace name: {name!r}")
     folder = files.absolute(spark, location or new_folder(spark, "namespace"))
-    escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION '{escaped}'")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {name} LOCATION {_quoted(folder)}")
     return name
 
 
@@ -60,19 +60,28 @@ def expose(warehouse: Warehouse, names: Iterable[str], namespace: str | None = N
     spark = warehouse.spark
     namespace = create_namespace(spark, namespace, warehouse.location)
     for name in names:
-        table, location = f"{namespace}.{name}", _one_location(warehouse, name)
-        if spark.catalog.tableExists(table):
-            if set(spark.table(table).inputFiles()) != set(warehouse.read(name).inputFiles()):
-                raise ValueError(f"{table} exists and holds other data")
-        else:
-            spark.catalog.createTable(table, location, "parquet", warehouse.read(name).schema)
+        table, rows = f"{namespace}.{name}", warehouse.read(name)
+        if not spark.catalog.tableExists(table):
+            _register(spark, table, warehouse.folders(name), rows.schema)
+        elif set(spark.table(table).inputFiles()) != set(rows.inputFiles()):
+            raise ValueError(f"{table} exists and holds other data")
     return namespace
 
 
-def _one_location(warehouse: Warehouse, name: str) -> str:
-    folders, inside = warehouse.folders(name), f"{warehouse.location}/"
+def _register(spark: SparkSession, table: str, folders: list[str], schema: StructType) -> None:
+    """Several folders become the partitions of `TABLE_parts`, which a view shows as one table."""
     if len(folders) == 1:
-        return folders[0]
-    if not folders or not all(folder.startswith(inside) for folder in folders):
-        raise ValueError(f"{name} is not stored whole in {warehouse.location}")
-    return inside + "{" + ",".join(folder.removeprefix(inside) for folder in folders) + "}"
+        spark.catalog.createTable(table, folders[0], "parquet", schema)
+        return
+    parts = f"{table}_parts"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {parts} ({schema.toDDL()}) USING parquet"
+        f" PARTITIONED BY (part int) LOCATION {_quoted(folders[-1].rpartition('/')[0])}"
+    )
+    places = (f"PARTITION (part = {n}) LOCATION {_quoted(path)}" for n, path in enumerate(folders))
+    spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {' '.join(places)}")
+    spark.sql(f"CREATE VIEW {table} AS SELECT * EXCEPT (part) FROM {parts}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.estimates import borrowers, loans
+from lendlake.operators import sketches
 from lendlake.sources import Tables, Warehouse, load
 from lendlake.statements import statement
 from tests.support import query, rows_of, sample_data
@@ -71,13 +72,14 @@ def assert_popular_titles_hold(spark, tables: Tables) -> None:
         assert abs(count - exact[title]) <= 0.0002 * total
 
 
-def test_popular_titles(spark, source):
-    assert_popular_titles_hold(spark, load(spark, source))
+def test_popular_titles(scattered, source):
+    assert_popular_titles_hold(scattered, load(scattered, source))
 
 
-def test_popular_titles_among_more_titles_than_the_sketch_holds(spark):
+def test_popular_titles_among_more_titles_than_the_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_MERGE", 2)
     title = "string(CASE id % 4 WHEN 0 THEN id % 1000 WHEN 1 THEN id % 1300 ELSE id END)"
-    many = spark.range(400_000).selectExpr(f"{title} AS issued_book_name")
+    many = spark.range(400_000, numPartitions=6).selectExpr(f"{title} AS issued_book_name")
     assert_popular_titles_hold(spark, Tables.of(issued_status=many))
 
 

@@ -25,7 +25,7 @@ def test_a_full_run_stopped_at_every_step_ends_the_same(
         totals = full_run.full_lending_run(spark, odd_source, output, namespace="nightly")
         assert_as_stated(totals, odd_source, full_run.full_lending_run)
     assert Warehouse(spark, output).version == len(steps)
-    stored = {table.name for table in spark.catalog.listTables("nightly")}
+    stored = {table.name.removesuffix("_parts") for table in spark.catalog.listTables("nightly")}
     assert stored == {*BASE_TABLES, *full_run.REPORTS, "call_outcomes", "member_fines"}
     with pytest.raises(ValueError, match="holds a run with"):
         full_run.full_lending_run(spark, odd_source, output, as_of=date(2025, 3, 1))
