@@ -34,13 +34,13 @@ def approx_active_members(
     `monthly_borrowers`, and the estimates come from those alone. The default precision gives a
     standard error of 0.8%.
     """
-    sketch = F.hll_sketch_agg("borrower", precision)
-    monthly = (
-        _branch_borrowers(load(spark, source))
-        .dropna(subset="issued_date")
-        .groupBy("branch_id", month_start("issued_date").alias("month"))
-        .agg(F.count("*").alias("loans"), sketch.alias("sketch"))
-    )
+    loans = _branch_borrowers(load(spark, source)).dropna(subset="issued_date")
+    monthly = sketch_in_two_levels(
+        loans.withColumn("month", month_start("issued_date")),
+        ["branch_id", "month"],
+        F.hll_sketch_agg("borrower", precision),
+        F.hll_union_agg("sketch"),
+    ).withColumnRenamed("row_count", "loans")
     with Warehouse(spark, output).release() as draft:
         sketches = draft.replace("monthly_borrowers", monthly)
     return rolling_borrowers(sketches, months)

@@ -13,7 +13,7 @@ from lendlake.operators.constraints import breaks_limits, foreign_key_violations
 from lendlake.operators.joins import join_back
 from lendlake.schema import BASE_TABLES, PRIMARY_KEYS, TEXT
 from lendlake.session import in_parallel, union_all
-from lendlake.sources import Source, Tables, Warehouse, catalog, delivery, files, load
+from lendlake.sources import Source, Tables, Warehouse, catalog, delivery, load
 from lendlake.sources.scratch import materialize
 from lendlake.sources.warehouse import Draft
 
@@ -80,7 +80,7 @@ def ingest_loans_csv(
     warehouse = Warehouse(spark, output)
     with warehouse.release() as draft:
         draft.discard("delivered_loans", "delivered_loans_quarantine")
-        records = _records(spark, landing, "issued_status")
+        records = delivery.landed_records(spark, landing, "issued_status")
         store_records(draft, records, "delivered_loans", BASE_TABLES["issued_status"].names)
     return warehouse.read("delivered_loans")
 
@@ -161,7 +161,7 @@ def import_csv_delivery(
 
 def _import_table(draft: Draft, landing: str, name: str) -> tuple[DataFrame, DataFrame]:
     """Store one table and its quarantine; return the table, and its row of the summary."""
-    judged = judge_records(_records(draft.spark, landing, name), name)
+    judged = judge_records(delivery.landed_records(draft.spark, landing, name), name)
     table, refused = draft.replace_all(
         **{name: _accepted(judged, name), f"{name}_quarantine": _refused(judged)}
     )
@@ -184,7 +184,7 @@ def merge_member_delivery(
     `members_quarantine` with their verdict.
     """
     landing = landing or _restore(spark, source, "members")
-    judged = judge_records(_records(spark, landing, "members"), "members")
+    judged = judge_records(delivery.landed_records(spark, landing, "members"), "members")
     key, *details = BASE_TABLES["members"].names
     old, new = F.col("old"), F.col("new")
     action = (
@@ -210,12 +210,3 @@ def merge_member_delivery(
 
 def _restore(spark: SparkSession, source: Source, *tables: str) -> str:
     return delivery.restore_files(load(spark, source)["import_lines"], tables)
-
-
-def _records(spark: SparkSession, landing: str, table: str) -> DataFrame:
-    """The delivered records of a table; none if the delivery has no folder for it."""
-    if not files.exists(spark, landing):
-        raise FileNotFoundError(landing)
-    folder = delivery.table_folder(landing, table)
-    paths = [folder] if files.exists(spark, folder) else []
-    return delivery.read_records(spark.read, paths, BASE_TABLES[table])

@@ -1,22 +1,27 @@
-"""Checks of keys and length limits. With `strict`, any violation raises `ConstraintViolation`."""
+"""Checks of keys and length limits. With `strict`, any violation raises `ConstraintViolation`.
+
+A delivery is the CSV files under `landing` or, without one, the source's `import_lines`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators import constraints
-from lendlake.sources import Source, load
-from lendlake.sources.delivery import delivered_tables
+from lendlake.sources import Source, Tables, delivery, load
 
 
-def check_column_limits(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
+def check_column_limits(
+    spark: SparkSession, source: Source, *, landing: str | None = None, strict: bool = False
+) -> DataFrame:
     """Find the missing and overlong keys, and the overlong return details, in a delivery."""
-    found = constraints.limit_violations(delivered_tables(load(spark, source)["import_lines"]))
+    found = constraints.limit_violations(_delivered(spark, source, landing))
     return constraints.enforce(found, "column limits") if strict else found
 
 
-def check_primary_keys(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
-    """Find the null and repeated key values in the six delivered tables."""
-    delivered = delivered_tables(load(spark, source)["import_lines"])
-    found = constraints.primary_key_violations(delivered)
+def check_primary_keys(
+    spark: SparkSession, source: Source, *, landing: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Find the null and repeated key values in the six tables of a delivery."""
+    found = constraints.primary_key_violations(_delivered(spark, source, landing))
     return constraints.enforce(found, "primary keys") if strict else found
 
 
@@ -24,3 +29,9 @@ def check_foreign_keys(spark: SparkSession, source: Source, *, strict: bool = Fa
     """Find the rows of the base tables that refer to something that does not exist."""
     found = constraints.foreign_key_violations(load(spark, source))
     return constraints.enforce(found, "foreign keys") if strict else found
+
+
+def _delivered(spark: SparkSession, source: Source, landing: str | None) -> Tables:
+    if landing:
+        return delivery.tables_in_files(spark, landing)
+    return delivery.tables_in_lines(load(spark, source)["import_lines"])

@@ -1,13 +1,15 @@
 """CSV deliveries from other networks.
 
-A delivery is a landing folder with one folder `table_name=NAME` of CSV files for each table. It
-may also come as the table `import_lines`, with one row for each line of each file.
+A delivery is a landing folder. The files of a table lie in its subfolder `table_name=NAME`, or
+directly in it as `NAME.csv` or `NAME_SUFFIX.csv`. A delivery may also come as the table
+`import_lines`, with one row for each line of each file.
 
 Files have a header and CRLF endings. Fields are comma-separated, optionally double-quoted with
 inner quotes doubled, and never trimmed; an empty field or `NULL` is null. No record spans lines.
 """
 
-from collections.abc import Collection
+import re
+from collections.abc import Callable, Collection
 from functools import reduce
 from operator import or_
 
@@ -84,15 +86,32 @@ def record_lines(import_lines: DataFrame, tables: Collection[str]) -> DataFrame:
     )
 
 
-def delivered_tables(import_lines: DataFrame) -> Tables:
-    """The well-formed records of a delivery as typed base tables, with keys still unchecked."""
+def landed_records(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """The records that a landing folder holds for a base table, which may be none."""
+    if not files.exists(spark, landing):
+        raise FileNotFoundError(landing)
+    belongs = re.compile(rf"table_name={table}|{table}(_.*)?\.csv").fullmatch
+    paths = [f"{landing}/{name}" for name in files.list_names(spark, landing) if belongs(name)]
+    if len(paths) > 1 and table_folder(landing, table) in paths:
+        raise ValueError(f"{landing} holds {table} both in a subfolder and as files")
+    return read_records(spark.read, paths, BASE_TABLES[table])
 
-    def well_formed(table: str) -> DataFrame:
-        schema = BASE_TABLES[table]
-        records = parse_records(record_lines(import_lines, [table]), schema)
-        return records.where(~F.col("malformed")).select(*schema.names)
 
-    return Tables(well_formed)
+def tables_in_files(spark: SparkSession, landing: str) -> Tables:
+    """The well-formed records of a landing folder as typed base tables, with keys unchecked."""
+    return _well_formed(lambda table: landed_records(spark, landing, table))
+
+
+def tables_in_lines(import_lines: DataFrame) -> Tables:
+    """Like `tables_in_files`, for a delivery that came as lines."""
+    return _well_formed(
+        lambda table: parse_records(record_lines(import_lines, [table]), BASE_TABLES[table])
+    )
+
+
+def _well_formed(records_of: Callable[[str], DataFrame]) -> Tables:
+    sound = ~F.col("malformed")
+    return Tables(lambda table: records_of(table).where(sound).select(*BASE_TABLES[table].names))
 
 
 def restore_files(

@@ -55,7 +55,7 @@ def stream_csv_intake(
     landing: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Take up each return file under `landing` once, and sum up every file taken so far.
+    """Take up each file in `landing/table_name=return_status` once, and sum up all files so far.
 
     Records are appended to `delivered_returns` with their file's name, and malformed ones to
     `delivered_returns_quarantine`. Without a `landing` folder, the first run restores the files

@@ -10,6 +10,7 @@ import pytest
 
 from lendlake.functions.csv import header
 from lendlake.plans.loading import import_csv_delivery, ingest_loans_csv, merge_member_delivery
+from lendlake.quality.keys import check_primary_keys
 from lendlake.schema import BASE_TABLES, DAY, MONEY, SCHEMAS, TEXT, columns
 from lendlake.session import literal_rows
 from lendlake.sources import Warehouse, delivery
@@ -121,6 +122,15 @@ def test_an_import_sets_faults_aside_and_shows_nothing_until_done(
     ]
 
 
+def test_files_named_after_their_table_need_no_subfolder(spark, empty_source, tmp_path):
+    for name in ("branch.csv", "branch_2.csv", "branches.csv"):
+        (tmp_path / name).write_text(header(BASE_TABLES["branch"]) + "\nB1,,,\n")
+    repeated = check_primary_keys(spark, empty_source, landing=str(tmp_path))
+    assert rows_of(repeated) == [("branch", "B1", 2)]
+    with pytest.raises(FileNotFoundError):
+        check_primary_keys(spark, empty_source, landing=str(tmp_path / "mistyped"))
+
+
 def test_malformed_loans_are_quarantined_once_as_text(spark, empty_source, tmp_path, output):
     landing = deliver(tmp_path, "issued_status", "a+ é.csv", "L1,,,,,", "L2,,,never,,")
     for _ in range(2):
