@@ -59,13 +59,14 @@ def member_segments(
 def _distances(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     """A squared distance is the centre's squared length, corrected where the member borrows."""
     own, centre = F.col("own"), F.col("share")
+    # One row per segment, so safe to broadcast.
     lengths = centres.groupBy("segment").agg(F.sum(centre * centre).alias("length"))
     distance = F.sqrt(F.greatest(F.col("length") + F.col("correction"), F.lit(0.0)))
     return (
         profiles.join(centres, ["segment", "category"])
         .groupBy("member_id", "loans", "segment")
         .agg(F.sum(own * (own - 2 * centre)).alias("correction"))
-        .join(lengths, "segment")
+        .join(F.broadcast(lengths), "segment")
         .select("member_id", "loans", "segment", distance.alias("distance"))
     )
 

@@ -228,9 +228,9 @@ def _screen_returns(tables: Tables, calls: DataFrame, earlier: DataFrame | None)
     """Return calls with `sound`, and the details of their `loan` if it is stored."""
     stored_loans = tables.loans.select("issued_id", _loan_details("issued_book_isbn").alias("loan"))
     asked_for = calls.where(F.col("kind") == RETURN).select("issued_id").distinct()
-    return _screen(calls, RETURN, tables.returns.select("return_id"), earlier).join(
-        stored_loans.join(asked_for, "issued_id", "left_semi"), "issued_id", "left"
-    )
+    their_loans = stored_loans.join(asked_for, "issued_id", "left_semi")
+    returns = _screen(calls, RETURN, tables.returns.select("return_id"), earlier)
+    return join_back(returns, their_loans, "issued_id", "left")
 
 
 def _loan_details(isbn: str) -> Column:

@@ -33,7 +33,8 @@ def unhandled(draft: Draft, calls: DataFrame) -> DataFrame:
         return calls
     # The lower limit lets the scan skip the files of older outcomes.
     first = calls.agg(F.min("seq")).first()[0]
-    return calls.join(handled.where(F.col("seq") >= first), ["kind", "seq"], "left_anti")
+    key = ["kind", "seq"]
+    return calls.dropDuplicates(key).join(handled.where(F.col("seq") >= first), key, "left_anti")
 
 
 def apply_calls(draft: Draft, calls: DataFrame, kinds: Sequence[str]) -> None:
