@@ -69,11 +69,9 @@ def similar_sets(
         )
         .distinct()
     )
-    return (
-        _count_shared(candidates, classed, slice_bits)
-        .where(F.col("shared") >= bounds.overlap(F.col("sizes")))
-        .select("a", "b", "shared", (F.col("sizes") - F.col("shared")).alias("either"))
-    )
+    needed = bounds.overlap(F.col("sizes"))
+    either = (F.col("sizes") - F.col("shared")).alias("either")
+    return _verify(candidates, classed, needed, slice_bits).select("a", "b", "shared", either)
 
 
 def _size_class(size: Column) -> Column:
@@ -122,8 +120,10 @@ class _Bounds:
         )
 
 
-def _count_shared(candidates: DataFrame, classed: DataFrame, slice_bits: int) -> DataFrame:
-    """Intersect both sets of each candidate, slice by slice so that no list is ever long."""
+def _verify(
+    candidates: DataFrame, classed: DataFrame, needed: Column, slice_bits: int
+) -> DataFrame:
+    """Keep the candidates that share enough, counting slice by slice so that no list is long."""
     slices = _power_of_two(F.greatest(F.col("size_class") - slice_bits, F.lit(0)))
     lists = materialize(
         classed.withColumn("slice", F.pmod(F.xxhash64("item_id"), slices))
@@ -133,6 +133,9 @@ def _count_shared(candidates: DataFrame, classed: DataFrame, slice_bits: int) ->
     return (
         candidates.join(lists.toDF("a", "size_class", "slice", "items_a"), ["a", "size_class"])
         .join(lists.toDF("b", "size_class", "slice", "items_b"), ["b", "size_class", "slice"])
+        .withColumn("shared", F.size(F.array_intersect("items_a", "items_b")))
+        .where((slices > 1) | (F.col("shared") >= needed))
         .groupBy("a", "b", "sizes")
-        .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
+        .agg(F.sum("shared").alias("shared"))
+        .where(F.col("shared") >= needed)
     )

@@ -60,13 +60,12 @@ def loan_ledger(
         in_month = (F.col("issued_date") >= first) & (F.col("issued_date") < after)
         tables = tables.replacing(issued_status=tables.loans.where(in_month))
     ledger = ledger_rows(tables, as_of, loan_days)
-    label = F.coalesce(F.date_format("issued_date", "yyyy-MM"), F.lit("undated"))
+    labels = {"issue_month": F.coalesce(F.date_format("issued_date", "yyyy-MM"), F.lit("undated"))}
     warehouse = Warehouse(spark, output)
     with warehouse.release() as draft:
-        draft.replace_parts(
-            "loan_ledger",
-            ledger,
-            {"issue_month": label},
-            lambda stored: month is None or stored == f"{month:%Y-%m}",
-        )
+        if month:
+            draft.replace_parts("loan_ledger", ledger, labels, lambda old: old == f"{month:%Y-%m}")
+        else:
+            draft.discard("loan_ledger")
+            draft.append_parts("loan_ledger", ledger, labels)
     return warehouse.read("loan_ledger")

@@ -15,7 +15,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 class Tables:
-    """An immutable mapping from table names to DataFrames."""
+    """An immutable mapping from table names to DataFrames.
+
+    The base tables are also attributes; `loans` is `issued_status`, `returns` is `return_status`.
+    """
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self._open = cache(open_table)

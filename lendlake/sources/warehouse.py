@@ -10,7 +10,7 @@ A warehouse takes one writer at a time, and never removes a folder.
 """
 
 import json
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
@@ -40,7 +40,9 @@ def _published_releases(spark: SparkSession, folder: str) -> int:
     return len(files.list_names(spark, f"{folder}/{_RELEASES}"))
 
 
-def _chosen(folders: Iterable[str], parts: PartFilter) -> list[str]:
+def _chosen(folders: Sequence[str], parts: PartFilter) -> list[str]:
+    if whole := [folder for folder in folders if "=" not in folder.rpartition("/")[2]]:
+        raise ValueError(f"{whole[0]} was not written in parts")
     return [folder for folder in folders if parts(folder.rpartition("=")[2])]
 
 
@@ -213,7 +215,8 @@ class Draft:
         written = self._write_parts("+".join(tables), rows, {"table": to}, gather=False)
         for name, columns in tables.items():
             schema = StructType([rows.schema[column] for column in columns])
-            self._extend(name, schema.jsonValue(), _chosen(written["folders"], name.__eq__))
+            own = [folder for folder in written["folders"] if folder.endswith(f"/table={name}")]
+            self._extend(name, schema.jsonValue(), own)
 
     def new_folder(self, name: str) -> str:
         """An unused path for something that belongs to this release, such as a fitted model."""

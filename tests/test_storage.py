@@ -130,6 +130,14 @@ def test_rewriting_one_month_of_the_ledger_leaves_the_others(spark, tmp_path, ou
     assert rows_of(ledger, "issued_id", "state") == states
 
 
+def test_parts_cannot_be_chosen_from_a_table_that_was_written_whole(spark, output):
+    warehouse = Warehouse(spark, output)
+    with warehouse.release() as draft:
+        draft.replace("a", spark.range(1))
+    with pytest.raises(ValueError, match="not written in parts"):
+        warehouse.read_parts("a", bool)
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     written = scratch.materialize(spark.range(3))
     folder = scratch.shared_folder(spark).removeprefix("file:")
