@@ -18,7 +18,7 @@ from lendlake.reports.members import recent_borrowers
 from lendlake.reports.overdue import fines_per_member, overdue_details
 from lendlake.schema import BASE_TABLES
 from lendlake.session import union_all
-from lendlake.sources import Tables, catalog
+from lendlake.sources import Tables, catalog, files
 from lendlake.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -48,17 +48,16 @@ def full_lending_run(
     again on the same `output` goes on after the last finished step and applies nothing twice.
     """
     warehouse = Warehouse(spark, output, source)
-    arguments = {"source": str(source), "as_of": as_of.isoformat(), "delete": loan_to_delete}
-    if warehouse.marks.get("run_arguments", arguments) != arguments:
-        raise ValueError(f"{output} holds a run with {warehouse.marks['run_arguments']}")
-
+    warehouse.pin(
+        source=files.absolute(spark, source), as_of=as_of.isoformat(), loan_to_delete=loan_to_delete
+    )
     for name, step in steps(as_of, loan_to_delete).items():
         finished = warehouse.marks.get("finished_steps", [])
         if name not in finished:
             log.info("step: %s", name)
             with warehouse.release() as draft:
                 step(draft)
-                draft.marks.update(run_arguments=arguments, finished_steps=[*finished, name])
+                draft.marks["finished_steps"] = [*finished, name]
 
     names = [*BASE_TABLES, *REPORTS]
     namespace = catalog.expose(warehouse, [*names, desk.OUTCOMES, "member_fines"], namespace)

@@ -13,7 +13,7 @@ from lendlake.operators.constraints import breaks_limits, foreign_key_violations
 from lendlake.operators.joins import join_back
 from lendlake.schema import BASE_TABLES, PRIMARY_KEYS, TEXT
 from lendlake.session import in_parallel, union_all
-from lendlake.sources import Source, Tables, Warehouse, catalog, delivery, load
+from lendlake.sources import Source, Tables, Warehouse, catalog, delivery, files, load
 from lendlake.sources.scratch import materialize
 from lendlake.sources.warehouse import Draft
 
@@ -132,7 +132,7 @@ def _refused(judged: DataFrame) -> DataFrame:
 
 def import_csv_delivery(
     spark: SparkSession,
-    source: Source,
+    source: str,
     output: str | None = None,
     *,
     landing: str | None = None,
@@ -142,9 +142,10 @@ def import_csv_delivery(
 
     Refused records go to `NAME_quarantine` with their verdict. Orphans are loaded, and listed in
     `foreign_key_violations`. No table shows before all are complete, and a rerun on the same
-    `output` loads nothing again.
+    `output` loads nothing again. Another delivery needs another `output`.
     """
     warehouse = Warehouse(spark, output)
+    warehouse.pin(delivery=files.absolute(spark, landing or source))
     if not warehouse.has("import_summary"):
         landing = landing or _restore(spark, source, *BASE_TABLES)
         with warehouse.release() as draft:

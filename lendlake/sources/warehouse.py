@@ -101,6 +101,13 @@ class Warehouse:
         entry = self._entry(self._release, name)
         return self._scan(entry["schema"], _chosen(entry["folders"], parts))
 
+    def pin(self, **arguments: str | int) -> None:
+        """Note arguments with the next release, or fail if the stored state came from others."""
+        for name, value in arguments.items():
+            pinned = self._release["marks"].setdefault(f"argument {name}", value)
+            if pinned != value:
+                raise ValueError(f"{self.location} holds a run with {name} {pinned}, not {value}")
+
     @contextmanager
     def release(self) -> Iterator["Draft"]:
         """Collect writes and publish them together, unless the block fails."""

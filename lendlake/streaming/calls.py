@@ -112,6 +112,7 @@ def stream_member_visits(
     a visit or join two. Earlier weeks are not rewritten.
     """
     warehouse = Warehouse(spark, output)
+    warehouse.pin(gap_minutes=gap_minutes)
     journal, report = "visit_calls", "member_visits"
     gap = timedelta(minutes=gap_minutes)
 

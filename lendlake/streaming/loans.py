@@ -86,6 +86,7 @@ def stream_overdue_alerts(
     the alerts that stand.
     """
     warehouse = Warehouse(spark, output)
+    warehouse.pin(loan_days=loan_days)
     loans = table_stream(spark, source, "issued_status", files_per_batch).select(
         "issued_id", "issued_member_id", F.date_add("issued_date", loan_days).alias("due_date")
     )

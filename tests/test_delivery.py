@@ -108,6 +108,8 @@ def test_an_import_sets_faults_aside_and_shows_nothing_until_done(
     assert not spark.catalog.databaseExists("imported")
     run()
     assert ("branch", 6, 1, 1, 2, 1, 1) in rows_of(run())
+    with pytest.raises(ValueError, match="holds a run with delivery"):
+        import_csv_delivery(spark, empty_source, output)
     warehouse = Warehouse(spark, output)
     assert warehouse.version == 1
     assert rows_of(spark.table("imported.branch")) == [("B1", None, None, "+44")]

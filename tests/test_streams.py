@@ -97,6 +97,8 @@ def test_a_late_call_joins_two_visits_across_weeks(spark, tmp_path, output):
         visits = calls.stream_member_visits(spark, source, output)
         assert rows_of(visits)[1:] == [("M1", SUNDAY_NIGHT, SUNDAY_NIGHT + timedelta(hours=1), 3)]
     assert oldest_week in Warehouse(spark, output).folders("member_visits")
+    with pytest.raises(ValueError, match="gap_minutes 30, not 5"):
+        calls.stream_member_visits(spark, source, output, gap_minutes=5)
 
 
 def test_an_alert_is_raised_once_and_withdrawn_only_by_a_timely_return(spark, tmp_path, output):
