@@ -11,9 +11,10 @@ from lendlake.models import quality
 from lendlake.operators.loans import with_book, with_member
 from lendlake.session import in_parallel
 from lendlake.sources import Source, Warehouse, load
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, materialize_measuring
 
 _STARTS = 3
+_MEMBERS_PER_PARTITION = 100_000
 
 
 def member_segments(
@@ -78,11 +79,16 @@ def _cluster(tastes: DataFrame, segments: int, dimensions: int, seed: int) -> Da
     count, category = F.col("count"), F.col("category")
     slots = [*(category == name for name in common), ~category.isin(common)]
     shares = [F.sum(F.when(slot, count).otherwise(0)) / F.sum(count) for slot in slots]
-    members = materialize(
-        tastes.groupBy("member_id")
-        .agg(F.sum(count).alias("loans"), F.array(*shares).alias("profile"))
+    members, member_count = materialize_measuring(
+        tastes.groupBy("member_id").agg(F.sum(count).alias("loans"), F.array(*shares).alias("mix")),
+        F.count("*"),
+    )
+    # k-means picks its first centres by position, so the layout must follow from the data alone.
+    members = (
+        members.repartition(member_count // _MEMBERS_PER_PARTITION + 1, "member_id")
         .sortWithinPartitions("member_id")
-    ).withColumn("features", array_to_vector(F.col("profile")))
+        .withColumn("features", array_to_vector(F.col("mix")))
+    )
     if common and segments > 1:
         members = _tightest_fit(members, segments, seed).transform(members)
     else:

@@ -109,7 +109,8 @@ def remove_loans(draft: Draft, condition: Column) -> DataFrame:
     """Delete the loans that meet a condition, except those that a return refers to.
 
     The numbers deleted and refused are stored as `loan_deletions`. Only the matching loans are
-    joined with the returns; all others pass through without a shuffle.
+    joined with the returns; all others pass through without a shuffle. A version that is already
+    stored is not written again if nothing is deleted.
     """
     loans = draft.tables.loans
     referenced = F.col("return_count") > 0
@@ -119,8 +120,11 @@ def remove_loans(draft: Draft, condition: Column) -> DataFrame:
         F.count_if(referenced),
     )
     log.info("%d loans deleted, %d kept because a return refers to them", deleted, refused)
-    spared = matching.where(referenced).select(*loans.columns)
     counts = literal_rows(draft.spark, [(deleted, refused)], "deleted long, refused long")
+    if not deleted and draft.existing("issued_status") is not None:
+        draft.replace("loan_deletions", counts)
+        return loans
+    spared = matching.where(referenced).select(*loans.columns)
     remaining, _ = draft.replace_all(
         issued_status=changes.delete_where(loans, condition).union(spared), loan_deletions=counts
     )

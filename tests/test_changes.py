@@ -176,6 +176,12 @@ def test_a_delete_reports_what_it_did(spark, source, output, issued_id, deleted,
     assert rows_of(Warehouse(spark, output).read("loan_deletions")) == [(deleted, refused)]
 
 
+def test_a_repeated_delete_does_not_write_the_loans_again(spark, source, output):
+    first, again = (edits.delete_loan(spark, source, output, issued_id="L2") for _ in range(2))
+    assert set(again.inputFiles()) == set(first.inputFiles())
+    assert rows_of(Warehouse(spark, output).read("loan_deletions")) == [(0, 0)]
+
+
 def test_grading_keeps_existing_grades_unless_the_loan_is_reported(spark, source, output):
     adhoc.add_column(spark, source, output)
     adhoc.backfill_nulls(

@@ -15,7 +15,7 @@ from lendlake.models.segments import member_segments
 from lendlake.models.suggestions import recommend_titles
 from lendlake.sources import Tables, Warehouse, load
 from lendlake.statements import statement
-from tests.support import assert_rows, query, rows_of, sample_data
+from tests.support import assert_rows, dataset, query, rows_of, sample_data
 
 LOANS = f"({statement('reports/loan_returns')}) l"
 
@@ -117,6 +117,37 @@ def test_suggestions_are_unread_complete_and_beat_popularity(spark, source, outp
     assert len(read) < 10_000 or hits >= 1.5 * baseline_hits
 
 
+def test_a_member_gets_only_as_many_suggestions_as_there_are_unread_titles(spark, tmp_path):
+    reads = [("all", title) for title in "ABC"] + [("some", "A"), ("stranger", "D")]
+    loans = [(f"L{n}", *read, date(2024, 1, 1)) for n, read in enumerate(reads)]
+    source = dataset(tmp_path, members=[("all",), ("some",), ("none",)], issued_status=loans)
+    suggested = rows_of(recommend_titles(spark, source), "member_id", "place", "title")
+    assert suggested == [("some", 1, "B"), ("some", 2, "C")]
+
+
+def test_segments_do_not_depend_on_the_partitioning(spark, scattered):
+    source = sample_data("sf0.01")
+    assert_rows(member_segments(scattered, source), rows_of(member_segments(spark, source)))
+
+
+def test_fewer_different_profiles_than_segments(spark, tmp_path):
+    loans = [(f"L{member}", member, None, None, "K1") for member in "abc"]
+    source = dataset(
+        tmp_path, members=zip("abc"), books=[("K1", None, "Poetry")], issued_status=loans
+    )
+    placed = member_segments(spark, source).drop("member_id").distinct()
+    assert rows_of(placed, "loans", "distance") == [(1, 0.0)]
+
+
+def test_books_without_text_or_without_any_teacher(spark, tmp_path):
+    untaught = [("K10", "Odes", "Poetry"), ("K2", None, None)]
+    guesses = ("predicted_category", "confidence")
+    alone = dataset(tmp_path / "alone", books=untaught)
+    assert rows_of(predict_book_category(spark, alone), *guesses) == [(None, None)] * 2
+    taught = dataset(tmp_path / "taught", books=[*untaught, ("K3", None, "Travel")])
+    assert rows_of(predict_book_category(spark, taught), *guesses) == [("Travel", 1.0)] * 3
+
+
 @pytest.mark.parametrize("dimensions", [64, 12])
 def test_segments_are_tight_and_their_distances_exact(spark, source, output, dimensions):
     counts = query(
