@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import join_back
-from lendlake.sources.scratch import materialize, materialize_measuring
+from lendlake.sources.scratch import free, materialize, materialize_measuring
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,16 +23,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not merges:
         merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
-        edges, remaining = materialize_measuring(_contract(edges, merge), F.count("*"))
+        contracted, remaining = materialize_measuring(_contract(edges, merge), F.count("*"))
+        free(edges)
+        edges = contracted
 
     labels = merges.pop()
     while merges:
-        later = labels.toDF("target", "final")
-        labels = materialize(
-            merges.pop()
-            .join(later, "target", "left")
-            .select("node", F.coalesce("final", "target").alias("target"))
-        )
+        merge, later = merges.pop(), labels
+        followed = merge.join(later.toDF("target", "final"), "target", "left")
+        labels = materialize(followed.select("node", F.coalesce("final", "target").alias("target")))
+        free(merge, later)
     components = labels.groupBy("target").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )

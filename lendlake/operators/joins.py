@@ -13,6 +13,9 @@ from lendlake.sources.scratch import materialize_measuring
 # Fewer rows than this are not worth a task of their own.
 _TASK_ROWS = 20_000
 
+# So many rows of ids and numbers take a few tens of megabytes as a hash table.
+_BROADCAST_ROWS = 200_000
+
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with the loans, so that it is sorted and can spill.
@@ -22,6 +25,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Write narrow rows and count them; a join broadcasts them if they are few, else sorts them."""
+    written, count = materialize_measuring(rows, F.count("*"))
+    return F.broadcast(written) if count <= _BROADCAST_ROWS else never_broadcast(written)
+
+
 def join_back(
     rows: DataFrame, figures: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -68,3 +68,11 @@ def temporary_folder(spark: SparkSession, parent: str) -> str:
     system.mkdirs(handle)
     system.deleteOnExit(handle)
     return handle.toString()
+
+
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder that lies directly in a `temporary_folder` of this process."""
+    system, handle = _locate(spark, path)
+    if handle.getParent().getName() != _PROCESS:
+        raise ValueError(f"{path} was not made by this process")
+    system.delete(handle, True)

@@ -5,9 +5,12 @@ cuts their lineage, survives the loss of any executor and tells the planner thei
 """
 
 import re
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import partial
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,17 +19,22 @@ from lendlake.sources import files
 
 _SINGLE_MACHINE = re.compile(r"local(\[.*\])?")
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a local session may leave it unset, and then works below its `spark.sql.warehouse.dir`.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not _SINGLE_MACHINE.fullmatch(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendlake-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -34,14 +42,23 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lendlake/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, keep them until the application ends, and return the written table."""
-    spark = rows.sparkSession
+def intermediate_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder, removed at the latest when the application ends."""
     parent = files.temporary_folder(spark, f"{shared_folder(spark)}/lendlake/intermediate")
     folder = f"{parent}/{uuid4().hex}"
+    _made_in_scope.get([]).append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, write them to an `intermediate_folder` and return the written table."""
+    spark = rows.sparkSession
+    folder = intermediate_folder(spark)
     # Dictionaries would make the files, and so the planner's estimate, misleadingly small.
     rows.write.option("parquet.enable.dictionary", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[written] = folder
+    return written
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -57,3 +74,23 @@ def materialize_measuring(rows: DataFrame, *figures: Column) -> tuple:
     written = materialize(rows.observe(observation, *named))
     values = observation.get
     return written, *(values[name] for name in names)
+
+
+def free(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and nothing will read again. Others are left."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            files.remove_temporary(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, all intermediate tables that the block wrote."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            files.remove_temporary(spark, folder)
