@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,25 @@ from pyspark.sql.streaming import DataStreamReader
 from lendlake.functions.dates import day_of
 from lendlake.operators.circulation import LOGS, as_calls
 from lendlake.schema import SCHEMAS
-from lendlake.session import literal_rows, union_all
-from lendlake.sources.scratch import materialize_measuring
+from lendlake.session import literal_rows, overriding, union_all
+from lendlake.sources.scratch import intermediate_folder, materialize_measuring, scratch_scope
 from lendlake.sources.warehouse import Draft, PartFilter, Warehouse
 
 FILES_PER_BATCH = 10_000
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_DISK_BACKED_STATE = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
+}
+
+# A stream copies the session's settings when it starts, so streams start one at a time.
+_STARTING = Lock()
+
 
 def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """A reader that takes up every file once, however old its modification time."""
@@ -38,34 +52,53 @@ def call_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
 
 
 def drain(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Draft, DataFrame], object]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Draft, DataFrame], object],
+    keyed_state: bool = False,
 ) -> None:
     """Apply all batches that are available now, each in one release.
 
     Spark repeats a batch if the job stopped before saving its progress. The batch's number is
     published with its effects, so such a repeat is recognised and skipped.
+
+    With `keyed_state` the stream aggregates by key. Its state is kept on disk and never expires,
+    and a batch holds the new state of just the keys that it touched.
     """
-    mark = f"last batch of {name}"
+    mark, spark = f"last batch of {name}", warehouse.spark
 
     def publish(batch: DataFrame, number: int) -> None:
         if mark not in warehouse.marks or number > warehouse.marks[mark]:
-            with warehouse.release() as draft:
-                apply(draft, batch)
+            with scratch_scope(spark), warehouse.release() as draft:
+                apply(draft, _in_session(spark, batch) if keyed_state else batch)
                 draft.marks[mark] = number
+        elif keyed_state:
+            # The effects are published, but the state has yet to see this batch.
+            batch.write.format("noop").mode("append").save()
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(publish)
+        .outputMode("update" if keyed_state else "append")
         .option("checkpointLocation", f"{warehouse.location}/_progress/{name}")
         .trigger(availableNow=True)
-        .start()
     )
+    with _STARTING, overriding(spark, _DISK_BACKED_STATE if keyed_state else {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if mark not in warehouse.marks:
         # No file has arrived yet; an empty batch still creates the job's tables.
-        publish(literal_rows(warehouse.spark, [], stream.schema.toDDL()), -1)
+        publish(literal_rows(spark, [], stream.schema.toDDL()), -1)
+
+
+def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """Write a batch once and reopen it; a stateful stream's own session cannot split skewed joins."""
+    folder = intermediate_folder(spark)
+    batch.write.parquet(folder)
+    return spark.read.schema(batch.schema).parquet(folder)
 
 
 def week(time: str) -> dict[str, Column]:
