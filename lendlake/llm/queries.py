@@ -4,11 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm.corpus import read_table, whole_text, with_fields
+from lendlake.llm.exact_dedup import stream_exact_copies
+from lendlake.llm.jaccard_join import near_duplicate_groups
 from lendlake.llm.licence_scan import scan_licences
 from lendlake.llm.mixing import cyclic_weights, mix_sources
 from lendlake.llm.packing import pack_documents
 from lendlake.llm.quality_rules import remove_frequent_lines, text_statistics
 from lendlake.llm.secret_scan import FORMS, scan_secrets
+from lendlake.llm.substring_dedup import remove_repeated_substrings
+from lendlake.llm.toxicity import train_toxicity
+from lendlake.sources.tables import table_path
+
+TOXIC_FROM = 0.5
 
 # The notices whose places `licence_report` counts.
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
@@ -31,6 +38,25 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def near_copy_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, Jaccard similarity from 0.75."""
+    groups = near_duplicate_groups(_documents(spark, sf_dir))
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that saw no label of the held-out fifth."""
+    docs = _documents(spark, sf_dir)
+    scored = train_toxicity(docs, training_labels(spark, sf_dir)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of `labels` that are not held out for judging models."""
+    return read_table(spark, sf_dir, "labels").where(~_held_out())
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 1,024 tokens, with a checksum of their ids."""
     return pack_documents(_documents(spark, sf_dir)).select(
@@ -59,6 +85,13 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that are equal without whitespace, and the one that stays."""
+    judged = stream_exact_copies(spark, table_path(sf_dir, "documents"))
+    digest = F.col("digest").alias("text_sha256")
+    return judged.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document, at weights 1, 2, 3."""
     docs = _documents(spark, sf_dir, "source")
@@ -66,6 +99,17 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def repeated_substring_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: the bytes lost to earlier 100-byte strings, and a digest of the rest."""
+    return remove_repeated_substrings(_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def licence_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: where the base phrases stand, all licence labels, and how much they restrict."""
     base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))
@@ -83,3 +127,7 @@ def licence_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text", *columns)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
