@@ -116,7 +116,8 @@ def peak_entropy(text: Column, window: int) -> Column:
     def slide(codes: Column) -> Column:
         def step(before: Column, place: Column) -> Column:
             entering, leaving, old = codes[place], F.get(codes, place - window), before["counts"]
-            change = rise[old[entering]] - F.zeroifnull(rise[old[leaving] - 1])
+            fall = F.when(place >= window, rise[old[leaving] - 1]).otherwise(0)
+            change = rise[old[entering]] - fall
             total = before["total"] + F.when(entering == leaving, 0).otherwise(change)
 
             def recount(count: Column, code: Column) -> Column:
