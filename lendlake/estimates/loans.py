@@ -10,7 +10,7 @@ from lendlake.operators.loans import days_kept, with_book, with_branch_id, with_
 from lendlake.operators.scans import OrderedGroups, sum_before
 from lendlake.operators.sketches import sketch_in_two_levels
 from lendlake.sources import Source, load
-from lendlake.sources.scratch import materialize
+from lendlake.sources.scratch import materialize, materialize_measuring
 
 _PERCENTILES = (50, 90, 99)
 
@@ -82,7 +82,7 @@ def loan_audit_sample(
     above the share wanted (Meng, "Scalable simple random sampling", ICML 2013).
     """
     tables = load(spark, source)
-    sizes = (
+    sizes = materialize(
         with_branch_id(tables.loans.groupBy("issued_emp_id").count(), tables.employees)
         .groupBy("branch_id")
         .agg(F.sum("count").alias("branch_loans"))
@@ -91,14 +91,18 @@ def loan_audit_sample(
     wanted = F.call_function("div", size + (one_in - 1), F.lit(one_in))
     margin = _SHORTLIST_SAFETY + F.sqrt((wanted * 2 + _SHORTLIST_SAFETY) * _SHORTLIST_SAFETY)
     shortlist = (
-        join_back(with_branch_id(tables.loans, tables.employees), materialize(sizes), "branch_id")
+        join_back(with_branch_id(tables.loans, tables.employees), sizes, "branch_id")
         .withColumn("lot", F.xxhash64(F.lit(seed), "issued_id") / 2.0**64 + 0.5)
         .where(F.col("lot") <= (wanted + margin) / size)
         .select("issued_id", "branch_id", "issued_date", size, "lot")
     )
-    return (
+    sample, drawn = materialize_measuring(
         OrderedGroups.of(shortlist, ["branch_id"], ["lot", "issued_id"])
         .scan(drawn_before=sum_before(F.lit(1)))
         .where(F.col("drawn_before") < wanted)
-        .drop("lot", "drawn_before")
+        .drop("lot", "drawn_before"),
+        F.count("*"),
     )
+    if drawn != (sizes.agg(F.sum(wanted)).first()[0] or 0):
+        raise RuntimeError("a branch's shortlist fell short, against all odds; use another seed")
+    return sample

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import join_back
-from lendlake.session import literal_rows
-from lendlake.sources.scratch import materialize, materialize_all, materialize_measuring
+from lendlake.sources.scratch import free, materialize_all, materialize_measuring
+
+type Model = LogisticRegressionModel | float
 
 # A value's own record counts for half once it has this many known outcomes.
 _PRIOR_ROWS = 15
@@ -37,27 +38,29 @@ def with_track_records(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows
 
 
-def fit(examples: DataFrame, features: Sequence[Column]) -> LogisticRegressionModel:
-    """Fit the chance of `label` on the rows where it is known.
+def fit(examples: DataFrame, features: Sequence[Column]) -> Model:
+    """Fit the chance of `label` on all rows where it is known.
 
-    Features, which should vary by about 1, are rounded to quarters and equal rows are merged into
-    one with a weight. The optimiser's passes then cost the same however many examples there are.
+    Unless both outcomes occur there is nothing to tell apart, and the model is one chance for all,
+    by the rule of succession.
     """
-    cells = (
-        examples.dropna(subset="label")
-        .groupBy("label", F.array(*(F.rint(value * 4) / 4 for value in features)).alias("cell"))
-        .agg(F.count("*").alias("weight"))
-    )
-    # One neutral example of each outcome lets a fit succeed on one-sided or empty data.
-    neutral = [(outcome, [0.0] * len(features), 1) for outcome in (False, True)]
-    cells = cells.union(literal_rows(examples.sparkSession, neutral, cells.schema.toDDL()))
-    training = materialize(cells.hint("rebalance").sortWithinPartitions(*cells.columns)).select(
-        F.col("label").cast("double"), array_to_vector(F.col("cell")).alias("features"), "weight"
+    vector = array_to_vector(F.array(*features)).alias("features")
+    training, hits, known = materialize_measuring(
+        examples.dropna(subset="label").select(F.col("label").cast("double"), vector),
+        F.count_if(F.col("label") == 1),
+        F.count("*"),
     )
-    return LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=30, tol=1e-5).fit(training)
+    try:
+        if hits in (0, known):
+            return (hits + 1) / (known + 2)
+        return LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-5).fit(training)
+    finally:
+        free(training)
 
 
-def score(model: LogisticRegressionModel, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
+def score(model: Model, rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     """Add the column `risk`: the chance that the model gives each row."""
+    if isinstance(model, float):
+        return rows.withColumn("risk", F.lit(model))
     predicted = model.transform(rows.withColumn("features", array_to_vector(F.array(*features))))
     return predicted.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("risk"))

@@ -2,9 +2,10 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.scans import OrderedGroups, sum_before
 from lendlake.sources.warehouse import Draft
 
 log = logging.getLogger(__name__)
@@ -18,18 +19,17 @@ def report(draft: Draft, job: str, figures: DataFrame) -> None:
 
 
 def risk_quality(scored: DataFrame, outcome: str) -> DataFrame:
-    """One row: the area under the ROC curve of `risk`, and its mean beside the true share.
-
-    Risks are rounded to four decimals first, so the ranking runs over at most 10,001 rows.
-    """
+    """One row: the exact area under the ROC curve of `risk`, and its mean beside the true share."""
     hits, misses = F.col("hits"), F.col("misses")
-    misses_below = F.sum(misses).over(Window.orderBy("risk")) - misses / 2
     rows = F.sum(hits + misses)
     pairs = F.sum(hits).cast("double") * F.sum(misses)
+    by_risk = scored.groupBy("risk").agg(
+        F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses")
+    )
     return (
-        scored.groupBy(F.round("risk", 4).alias("risk"))
-        .agg(F.count_if(outcome).alias("hits"), F.count_if(~F.col(outcome)).alias("misses"))
-        .withColumn("ordered_pairs", hits * misses_below)
+        OrderedGroups.of(by_risk, [], ["risk"])
+        .scan(misses_below=sum_before(misses))
+        .withColumn("ordered_pairs", hits * (F.col("misses_below") + misses / 2))
         .agg(
             F.zeroifnull(rows).alias("rows"),
             F.try_divide(F.sum("ordered_pairs"), pairs).alias("auc"),

@@ -142,7 +142,7 @@ def _score_loans(
 def _publish(
     output: str | None,
     job: str,
-    model: LogisticRegressionModel,
+    model: logistic.Model,
     rows: DataFrame,
     features: Sequence[Column],
     key: str,
@@ -150,9 +150,13 @@ def _publish(
 ) -> DataFrame:
     """Store a model, score rows with the stored copy, and store the scores and their quality."""
     with Warehouse(rows.sparkSession, output).release() as draft:
-        folder = draft.marks[f"{job}_model"] = draft.new_folder(f"{job}_model")
-        model.save(folder)
-        scored = logistic.score(LogisticRegressionModel.load(folder), rows, features)
+        if isinstance(model, float):
+            draft.marks[f"{job}_model"] = model
+        else:
+            folder = draft.marks[f"{job}_model"] = draft.new_folder(f"{job}_model")
+            model.save(folder)
+            model = LogisticRegressionModel.load(folder)
+        scored = logistic.score(model, rows, features)
         scored = draft.replace(job, scored.select(key, "risk", outcome))
         quality.report(draft, job, quality.risk_quality(scored, outcome))
     return scored

@@ -3,15 +3,17 @@
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.models import quality
 from lendlake.operators.loans import with_book, with_member
+from lendlake.operators.scans import OrderedGroups, sum_before
+from lendlake.schema import NUMBER, TEXT, columns
 from lendlake.session import in_parallel
 from lendlake.sources import Source, Warehouse, load
-from lendlake.sources.scratch import materialize, materialize_measuring
+from lendlake.sources.scratch import intermediate_folder, materialize, materialize_measuring
 
 _STARTS = 3
 _MEMBERS_PER_PARTITION = 100_000
@@ -23,14 +25,12 @@ def member_segments(
     output: str | None = None,
     *,
     segments: int = 8,
-    dimensions: int = 64,
     seed: int = 1,
 ) -> DataFrame:
     """Divide the borrowers into at most `segments` groups by their share of loans in each category.
 
-    k-means runs on vectors of at most `dimensions` numbers; if there are more categories, the
-    rarest share the last one. The centres, stored as `segment_centres`, and each member's distance
-    from theirs are then worked out exactly over all categories.
+    k-means runs on sparse vectors over all categories. The centres are stored as `segment_centres`,
+    and `distance` is a member's from theirs.
     """
     tables = load(spark, source)
     tastes = materialize(
@@ -40,7 +40,7 @@ def member_segments(
         .transform(with_member, tables.members, how="left_semi")
         .withColumnRenamed("issued_member_id", "member_id")
     )
-    placed = materialize(_cluster(tastes, segments, dimensions, seed))
+    placed = materialize(_cluster(tastes, segments, seed))
     profiles = tastes.join(placed, "member_id").withColumn("own", F.col("count") / F.col("loans"))
     sizes = placed.groupBy("segment").agg(F.count("*").alias("members"))
     centres = (
@@ -72,24 +72,40 @@ def _distances(profiles: DataFrame, centres: DataFrame) -> DataFrame:
     )
 
 
-def _cluster(tastes: DataFrame, segments: int, dimensions: int, seed: int) -> DataFrame:
-    """`(member_id, loans, segment)` from loan counts by member and category."""
-    by_use = tastes.groupBy("category").count().orderBy(F.desc("count"), "category")
-    common = [row.category for row in by_use.take(dimensions - 1)]
-    count, category = F.col("count"), F.col("category")
-    slots = [*(category == name for name in common), ~category.isin(common)]
-    shares = [F.sum(F.when(slot, count).otherwise(0)) / F.sum(count) for slot in slots]
-    members, member_count = materialize_measuring(
-        tastes.groupBy("member_id").agg(F.sum(count).alias("loans"), F.array(*shares).alias("mix")),
-        F.count("*"),
+def _profiles(tastes: DataFrame) -> tuple[DataFrame, int]:
+    """`(member_id, loans, features)` from loan counts by member and category, and their number."""
+    in_order = OrderedGroups.of(tastes.select("category").distinct(), [], ["category"])
+    numbered, categories = materialize_measuring(
+        in_order.scan(index=sum_before(F.lit(1))), F.count("*")
     )
-    # k-means picks its first centres by position, so the layout must follow from the data alone.
-    members = (
-        members.repartition(member_count // _MEMBERS_PER_PARTITION + 1, "member_id")
-        .sortWithinPartitions("member_id")
-        .withColumn("features", array_to_vector(F.col("mix")))
+    entries = F.sort_array(F.collect_list(F.struct("index", "count")))
+    # The fields in which Spark stores a sparse vector.
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"),
+        F.lit(categories).cast("int").alias("size"),
+        F.col("entries.index").cast("array<int>").alias("indices"),
+        F.transform("entries.count", lambda count: count / F.col("loans")).alias("values"),
     )
-    if common and segments > 1:
+    folder = intermediate_folder(tastes.sparkSession)
+    (
+        tastes.join(numbered, "category")
+        .groupBy("member_id")
+        .agg(F.sum("count").alias("loans"), entries.alias("entries"))
+        .select("member_id", "loans", vector.alias("features"))
+        .write.parquet(folder)
+    )
+    schema = columns(member_id=TEXT, loans=NUMBER, features=VectorUDT())
+    members = tastes.sparkSession.read.schema(schema).parquet(folder)
+    return members, members.count()
+
+
+def _cluster(tastes: DataFrame, segments: int, seed: int) -> DataFrame:
+    """`(member_id, loans, segment)` from loan counts by member and category."""
+    members, member_count = _profiles(tastes)
+    # k-means picks its first centres by position, so the layout must follow from the data alone.
+    partitions = member_count // _MEMBERS_PER_PARTITION + 1
+    members = members.repartition(partitions, "member_id").sortWithinPartitions("member_id")
+    if member_count and segments > 1:
         members = _tightest_fit(members, segments, seed).transform(members)
     else:
         members = members.withColumn("prediction", F.lit(0))

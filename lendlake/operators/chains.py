@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.sources.scratch import materialize_measuring
+from lendlake.sources.scratch import free, materialize_measuring
 
 
 def follow_to_end(pointers: DataFrame) -> DataFrame:
@@ -20,12 +20,13 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
         (~is_end).cast("long").alias("depth"),
         "ending",
     )
-    ended_before = 0
+    ended_before, previous = 0, reach
     while True:
         reach, ended, total = materialize_measuring(reach, F.count("ending"), F.count("*"))
+        free(previous)
         if ended in (ended_before, total):
             return reach.where(is_end)
-        ended_before = ended
+        ended_before, previous = ended, reach
         reach = (
             reach.select("node", F.col("last").alias("via"), F.col("depth").alias("so_far"))
             .join(reach.withColumnRenamed("node", "via"), "via")

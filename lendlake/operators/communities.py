@@ -7,18 +7,23 @@ sets are ever paired. Modularity charges a community for its size, which keeps a
 pulling everyone together.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import join_back, repeated_join
 from lendlake.operators.sets import SetFamily
-from lendlake.sources.scratch import materialize, materialize_measuring
+from lendlake.sources.scratch import free, materialize, materialize_measuring
+
+log = logging.getLogger(__name__)
 
 
 def communities(family: SetFamily, max_passes: int, min_gain: float) -> tuple[DataFrame, float]:
     """`(set_id, set_size, community)` for every set, and the modularity reached.
 
-    Stops early once a pass over both sides raises the modularity by less than `min_gain`.
+    Stops early once a pass over both sides raises the modularity by less than `min_gain`, and
+    logs whether that happened or the passes ran out.
     """
     # Ids look random, so two sets start together with a chance equal to their similarity.
     of_sets = materialize(
@@ -29,19 +34,24 @@ def communities(family: SetFamily, max_passes: int, min_gain: float) -> tuple[Da
         repeated_join(entries, links, "set_id") as from_sets,
         repeated_join(entries, links, "item_id") as from_items,
     ):
-        for _ in range(max_passes):
+        for passes in range(1, max_passes + 1):
             of_items, _ = _choose("item", from_sets(_offers("set", of_sets)), links)
+            free(of_sets)
             of_sets, reached = _choose("set", from_items(_offers("item", of_items)), links)
+            free(of_items)
             gain, modularity = reached - modularity, reached
             if gain < min_gain:
+                log.info("communities settled after %d passes", passes)
                 break
-    return of_sets, modularity
+            if passes == max_passes:
+                log.info("communities had not settled: pass %d still gained %.4f", passes, gain)
+    return of_sets.drop("excess"), modularity
 
 
 def _offers(side: str, placed: DataFrame) -> DataFrame:
     """Each node's community, with the `volume` of links that the community has on this side."""
     volumes = placed.groupBy("community").agg(F.sum(f"{side}_size").alias("volume"))
-    return join_back(placed.drop(f"{side}_size"), volumes, "community")
+    return join_back(placed.drop(f"{side}_size", "excess"), volumes, "community")
 
 
 def _choose(side: str, offered: DataFrame, links: int) -> tuple[DataFrame, float]:
@@ -56,4 +66,4 @@ def _choose(side: str, offered: DataFrame, links: int) -> tuple[DataFrame, float
         .select(*node, "best.*"),
         F.sum(F.col("excess").cast("decimal(24,6)")),
     )
-    return chosen.drop("excess"), float(total or 0) / links
+    return chosen, float(total or 0) / links

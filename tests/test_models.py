@@ -57,7 +57,7 @@ def test_risks_rank_the_held_out_period(spark, output, job, least_auc):
     _, risks, outcomes = zip(*rows_of(scored), strict=True)
     auc = area_under_curve(risks, outcomes)
     assert auc >= least_auc
-    assert reported(spark, output, job)["auc"] == pytest.approx(auc, abs=0.001)
+    assert reported(spark, output, job)["auc"] == pytest.approx(auc, abs=1e-9)
     if job is damage_risk:
         assert np.mean(risks) == pytest.approx(np.mean(outcomes), abs=0.02)
 
@@ -148,8 +148,26 @@ def test_books_without_text_or_without_any_teacher(spark, tmp_path):
     assert rows_of(predict_book_category(spark, taught), *guesses) == [("Travel", 1.0)] * 3
 
 
-@pytest.mark.parametrize("dimensions", [64, 12])
-def test_segments_are_tight_and_their_distances_exact(spark, source, output, dimensions):
+def test_members_who_differ_only_in_rare_categories_are_told_apart(spark, tmp_path):
+    reads = [(f"broad {member}", book) for member in range(6) for book in range(300)]
+    reads += [(f"niche {book} {member}", book) for book in (300, 301, 302) for member in range(3)]
+    source = dataset(
+        tmp_path,
+        members=zip({member for member, _ in reads}),
+        books=[(f"K{book}", None, f"Category {book}") for book in range(303)],
+        issued_status=[(f"L{n}", who, None, None, f"K{book}") for n, (who, book) in enumerate(reads)],
+    )
+    placed = rows_of(member_segments(spark, source), "segment", "distance")
+    assert len(dict(placed)) == 4 and max(distance for _, distance in placed) < 1e-6
+
+
+def test_one_sided_outcomes_give_one_risk_for_all(spark, tmp_path):
+    days = [date(2023, 1, 1)] * 3 + [date(2024, 8, 1)]
+    source = dataset(tmp_path, issued_status=[(f"L{n}", None, None, d) for n, d in enumerate(days)])
+    assert rows_of(late_return_risk(spark, source)) == [("L3", 0.8, True)]
+
+
+def test_segments_are_tight_and_their_distances_exact(spark, source, output):
     counts = query(
         source,
         """SELECT member_id, category FROM members
@@ -158,7 +176,7 @@ def test_segments_are_tight_and_their_distances_exact(spark, source, output, dim
     ).df()
     counts = pd.crosstab(counts.member_id, counts.category)
     profiles = counts.div(counts.sum(axis=1), axis=0)
-    placed = member_segments(spark, source, output, dimensions=dimensions).toPandas()
+    placed = member_segments(spark, source, output).toPandas()
     placed = placed.set_index("member_id").sort_index()
     assert placed.loans.to_dict() == counts.sum(axis=1).to_dict()
     assert set(placed.segment) <= set(range(8))
