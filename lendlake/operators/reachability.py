@@ -1,6 +1,10 @@
 """Reachability in a graph whose edges all point forward in time."""
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,19 +39,44 @@ def reachable(edges: DataFrame) -> DataFrame:
 def _walk(edges: DataFrame) -> DataFrame:
     """Add `reached`: whether the edge can be taken using only edges of its own range."""
 
-    def follow(batches):
-        reached = {None}
+    def settle(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
+        """Which nodes are reached. Node `nodes` is the start, and `nodes + 1` a dead end."""
+        reached = np.arange(nodes + 2) == nodes
+        while len(source):
+            reached[target[reached[source]]] = True
+            pending = ~reached[target]
+            source, target = source[pending], target[pending]
+            low, high = np.full(nodes + 2, nodes + 2), np.full(nodes + 2, -1)
+            np.minimum.at(low, target, source)
+            np.maximum.at(high, target, source)
+            usable = reached[source] | (high[source] >= 0)
+            # Skipping a node with one way in halves a chain.
+            source = np.where(low[source] == high[source], low[source], source)
+            source, target = source[usable], target[usable]
+        return reached
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, earlier = None, np.empty(0, np.int64)
         for batch in batches:
-            taken = []
-            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist()):
-                taken.append(source in reached)
-                if taken[-1]:
-                    reached.add(target)
-            yield batch.append_column("reached", pa.array(taken, pa.bool_()))
+            targets, sources = batch["target"].to_numpy(), batch["source"].fill_null(0).to_numpy()
+            nodes, target = np.unique(targets, return_inverse=True)
+            known = earlier.searchsorted(sources) < earlier.searchsorted(sources, side="right")
+            source = np.select(
+                [known | batch["source"].is_null().to_numpy(False), np.isin(sources, nodes)],
+                [len(nodes), nodes.searchsorted(sources)],
+                len(nodes) + 1,
+            )
+            taken = settle(source, target, len(nodes))[source]
+            yield batch.append_column("reached", pa.array(taken))
+            # Only the last group goes on in the next batch.
+            last = batch["group"][-1]
+            ongoing = taken & pc.equal(batch["group"], last).to_numpy(False)
+            earlier = np.append(earlier, targets[ongoing]) if last == group else targets[ongoing]
+            group = last
 
     return (
         edges.repartitionByRange("group", "target", "source")
-        .sortWithinPartitions("target")
+        .sortWithinPartitions("group", "target")
         .mapInArrow(follow, f"{edges.schema.toDDL()}, reached boolean")
         .withColumn("range", F.spark_partition_id())
     )

@@ -111,8 +111,17 @@ class OrderedGroups:
         place = F.struct(*self.order)
         across = {name: f.over(F.col(name), self.keys, ["chunk"]) for name, f in figures.items()}
         return (
-            self.rows.groupBy(*self.keys, "chunk")
+            self._at_the_edges()
+            .groupBy(*self.keys, "chunk")
             .agg(*(f.sum_up(f.value, place).alias(name) for name, f in figures.items()))
             .withColumns(across)
             .dropna("all", subset=list(figures))
         )
+
+    def _at_the_edges(self) -> DataFrame:
+        """The rows of each chunk's first and last key; no other key goes on in another chunk."""
+        if not self.keys:
+            return self.rows
+        key = F.struct(*self.keys)
+        edges = self.rows.groupBy("chunk").agg(F.array(F.min(key), F.max(key)).alias("edge_keys"))
+        return self.rows.join(F.broadcast(edges), "chunk").where(F.array_contains("edge_keys", key))
