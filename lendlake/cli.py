@@ -40,10 +40,12 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("source", help="a folder of Parquet tables, or a warehouse")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
+            required = parameter.default is parameter.empty
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 default=argparse.SUPPRESS,
-                help=f"default: {parameter.default}".replace("%", "%%"),
+                required=required,
+                help=None if required else f"default: {parameter.default}".replace("%", "%%"),
                 **_reading(parameter.annotation),
             )
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")

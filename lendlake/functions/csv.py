@@ -5,6 +5,8 @@ amounts and trims dates. A load must refuse such records instead, so the shape o
 each typed field is checked here before the parsed value is trusted.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, StringType, StructType
@@ -13,7 +15,8 @@ NULL_TOKEN = "NULL"
 
 # A field is quoted, with inner quotes doubled, or holds neither quote nor comma. The possessive
 # quantifiers keep matching linear however long the line is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'(?:{QUOTED_FIELD}|[^",]*+)'
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
@@ -22,6 +25,20 @@ def header(schema: StructType) -> str:
     return ",".join(f'"{name}"' for name in schema.names)
 
 
+def is_header(line: Column, schema: StructType) -> Column:
+    """Whether a line names the schema's columns in order: quoted or not, and in any case."""
+    names = (f'(?:{name}|"{name}")' for name in map(re.escape, schema.names))
+    return line.rlike(rf"(?i)\A{','.join(names)}\z")
+
+
+def record(schema: StructType) -> Column:
+    """A row with this schema as one record: null is a bare `NULL`, and all else is quoted."""
+    quote = F.lit('"')
+    doubled = (F.replace(F.col(name).cast("string"), quote, F.lit('""')) for name in schema.names)
+    fields = (F.coalesce(F.concat(quote, text, quote), F.lit(NULL_TOKEN)) for text in doubled)
+    return F.concat_ws(",", *fields)
+
+
 def has_fields(line: Column, count: int) -> Column:
     """Whether a line consists of exactly `count` properly quoted fields."""
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")

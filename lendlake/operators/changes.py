@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 
 def add_column(table: DataFrame, name: str, kind: DataType | str) -> DataFrame:
@@ -24,11 +24,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add whole rows, matching their columns to the table's by position."""
+def by_position(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Give whole rows the names of a table's columns."""
     if len(rows.columns) != len(table.columns):
         raise ValueError(f"expected {len(table.columns)} values a row, got {len(rows.columns)}")
-    return insert_named_columns(table, rows.toDF(*table.columns))
+    return rows.toDF(*table.columns)
+
+
+def insert_rows(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add whole rows, matching their columns to the table's by position."""
+    return insert_named_columns(table, by_position(rows, table))
 
 
 def insert_named_columns(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -61,6 +66,21 @@ def update_where(table: DataFrame, condition: Column, values: Mapping[str, Any])
     )
 
 
+def upserted(table: DataFrame, given: Sequence[str], takes_new: Column) -> list[Column]:
+    """A table's columns after the key, from the structs `old` and `new` of a merge.
+
+    `new` has only the `given` columns; all others keep their old value.
+    """
+
+    def value(field: StructField) -> Column:
+        old = F.col("old")[field.name]
+        if field.name not in given:
+            return old
+        return F.when(takes_new, F.col("new")[field.name].cast(field.dataType)).otherwise(old)
+
+    return [value(field).alias(field.name) for field in table.schema.fields[1:]]
+
+
 def backfill_nulls(table: DataFrame, column: str, value: Any) -> DataFrame:
     """Replace the nulls of one column."""
     return update_where(table, F.col(column).isNull(), {column: value})

@@ -102,11 +102,16 @@ def judge_issues(tables: Tables, calls: DataFrame, earlier: DataFrame | None = N
 
 def judge_returns(tables: Tables, calls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Judge the return calls alone. A `returned` call gains its loan's ISBN and title."""
-    return _return_outcomes(_screen_returns(tables, calls, earlier))
+    return _return_outcomes(_screen_returns(tables, calls, earlier)).drop("sound")
 
 
 def judge_calls(tables: Tables, calls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Judge issues and returns together, so that a book that comes back can be lent again.
+    """Judge issues and returns together, so that a book that comes back can be lent again."""
+    return review_calls(tables, calls, earlier).drop("sound")
+
+
+def review_calls(tables: Tables, calls: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """`judge_calls` with one more column, `sound`: whether the call is free of faults.
 
     No book's calls are gathered in one place. After any sound issue call its book is off the
     shelf, so such a call succeeds exactly if an accepted return came since the one before. A
@@ -241,7 +246,7 @@ def _return_outcomes(returns: DataFrame) -> DataFrame:
     sound, loan = F.col("sound"), F.col("loan")
     outcome = F.when(~sound, INVALID).when(loan.isNull(), UNKNOWN_LOAN).otherwise(RETURNED)
     details = {name: F.when(sound, loan[name]) for name in ("isbn", "issued_book_name")}
-    return returns.withColumns(details).select(*CALLS.names, outcome.alias("outcome"))
+    return returns.withColumns(details).select(*CALLS.names, outcome.alias("outcome"), sound)
 
 
 def _with_requested_loans(returns: DataFrame, issues: DataFrame) -> DataFrame:

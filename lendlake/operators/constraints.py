@@ -1,13 +1,12 @@
 """Keys and length limits. Parquet enforces none of them, so they are checked by queries."""
 
-from collections.abc import Callable, Collection, Iterable
-from functools import partial
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.text import too_long
-from lendlake.operators.joins import never_broadcast
+from lendlake.operators.joins import broadcast_if_few, never_broadcast
 from lendlake.schema import (
     BASE_TABLES,
     FOREIGN_KEYS,
@@ -21,17 +20,6 @@ from lendlake.session import union_all
 from lendlake.sources.tables import Tables
 
 
-class ConstraintViolation(ValueError):
-    """A strict check found rows that break a rule."""
-
-
-def enforce(violations: DataFrame, rule: str) -> DataFrame:
-    """Fail with a few examples if there is any violation; otherwise return the empty table."""
-    if examples := violations.take(3):
-        raise ConstraintViolation(f"{rule} violated, e.g. {[row.asDict() for row in examples]}")
-    return violations.limit(0)
-
-
 def alter_column_required(
     table: DataFrame, column: str, max_length: int = MAX_ID_LENGTH
 ) -> tuple[DataFrame, DataFrame]:
@@ -69,51 +57,43 @@ def primary_key_violations(tables: Tables, names: Iterable[str] = BASE_TABLES) -
     return counts.where((F.col("row_count") > 1) | F.col("key_value").isNull())
 
 
-def orphans(tables: Tables, reference: ForeignKey) -> DataFrame:
-    """The rows that refer to a parent that does not exist. A null refers to nothing."""
-    children = tables[reference.child].select(
-        F.col(PRIMARY_KEYS[reference.child]).alias("child_key"),
-        F.col(reference.column).alias("missing_value"),
-    )
-    parents = tables[reference.parent].select(
-        F.col(PRIMARY_KEYS[reference.parent]).alias("missing_value")
-    )
-    if reference.parent == "issued_status":
-        parents = never_broadcast(parents)
-    return (
-        children.where(F.col("missing_value").isNotNull())
-        .join(parents, "missing_value", "left_anti")
-        .select(F.lit(reference.name).alias("constraint_name"), "child_key", "missing_value")
-    )
-
-
-def foreign_key_violations(tables: Tables) -> DataFrame:
-    """The orphans of all five references."""
-    return union_all(orphans(tables, reference) for reference in FOREIGN_KEYS)
+def foreign_key_violations(
+    tables: Tables, references: Sequence[ForeignKey] = FOREIGN_KEYS
+) -> DataFrame:
+    """`(constraint_name, child_key, missing_value)` for each reference to no parent row.
 
+    References are reduced to their distinct values before they meet the parents, so a hot value is
+    looked up once. A second pass over each table then finds the rows with a missing value.
+    """
+    name, value = "constraint_name", "missing_value"
 
-def enforce_change(
-    before: Tables, table: str, changed: DataFrame, written: Collection[str], removes_keys: bool
-) -> None:
-    """Fail if a new version of a table breaks a rule anew. Faults that were there may stay.
+    def references_in(child: str) -> DataFrame:
+        own = (each for each in references if each.child == child)
+        cells = (F.struct(F.lit(r.name).alias(name), F.col(r.column).alias(value)) for r in own)
+        key = F.col(PRIMARY_KEYS[child]).alias("child_key")
+        return tables[child].select(key, F.inline(F.array(*cells))).dropna(subset=value)
 
-    Only rules within reach of the change are checked: those on the `written` columns and, if it
-    `removes_keys`, the references to the table.
-    """
-    rules: dict[str, Callable[[Tables], DataFrame]] = {}
-    key = PRIMARY_KEYS.get(table)
-    if key in written:
-        rules["primary key"] = partial(primary_key_violations, names=[table])
-    if key and {key, *RETURN_DETAILS}.intersection(written):
-        rules["column limits"] = partial(limit_violations, names=[table])
-    for reference in FOREIGN_KEYS:
-        from_here = reference.child == table and reference.column in written
-        if from_here or (reference.parent == table and removes_keys):
-            rules[reference.name] = partial(orphans, reference=reference)
-
-    after = before.replacing(**{table: changed})
-    for rule, violations in rules.items():
-        enforce(violations(after).subtract(violations(before)), rule)
+    used = union_all(map(references_in, dict.fromkeys(each.child for each in references)))
+    keys = union_all(
+        tables[each.parent].select(F.lit(each.name), PRIMARY_KEYS[each.parent]).toDF(name, value)
+        for each in references
+    )
+    values = used.select(name, value).distinct()
+    missing = broadcast_if_few(values.join(never_broadcast(keys), [name, value], "left_anti"))
+    return used.join(missing, [name, value], "left_semi").select(name, "child_key", value)
+
+
+def with_broken_references(rows: DataFrame, table: str, tables: Tables, column: str) -> DataFrame:
+    """Add to rows of a base table the names of the references that they break, or null."""
+    own = [reference for reference in FOREIGN_KEYS if reference.child == table]
+    if not own:
+        return rows.withColumn(column, F.lit(None).cast("string"))
+    broken = (
+        foreign_key_violations(tables.replacing(**{table: rows}), own)
+        .groupBy(F.col("child_key").alias(PRIMARY_KEYS[table]))
+        .agg(F.array_join(F.sort_array(F.collect_set("constraint_name")), ",").alias(column))
+    )
+    return rows.join(broken, PRIMARY_KEYS[table], "left")
 
 
 def _alter_column(

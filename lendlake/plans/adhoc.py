@@ -5,20 +5,30 @@ limit or leave a new orphan: they raise `ConstraintViolation` and publish nothin
 assigned values are Spark SQL expressions.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators import changes, constraints
-from lendlake.schema import MAX_ID_LENGTH, MAX_TITLE_LENGTH, PRIMARY_KEYS, SCHEMAS
+from lendlake.schema import (
+    BASE_RULES,
+    FOREIGN_KEYS,
+    MAX_ID_LENGTH,
+    MAX_TITLE_LENGTH,
+    PRIMARY_KEYS,
+    SCHEMAS,
+    Limit,
+)
 from lendlake.sources import Source, Warehouse, catalog, load
+from lendlake.sources.rules import enforce
+from lendlake.sources.warehouse import Transform
 
 
 def scan_table(spark: SparkSession, source: Source, *, table: str = "books") -> DataFrame:
-    """Read every row and column of a base table or a stored report."""
-    return load(spark, source)[table]
+    """Read every row and column of a base table, or of a report at the `output` it was given."""
+    return load(spark, source, whole=True)[table]
 
 
 def create_table_as(
@@ -34,7 +44,7 @@ def create_table_as(
     ),
 ) -> DataFrame:
     """Store the result of a Spark SQL query as a new table; `{NAME}` stands for a source table."""
-    tables = load(spark, source)
+    tables = load(spark, source, whole=True)
     used = {table: tables[table] for table in SCHEMAS if f"{{{table}}}" in query}
     return catalog.snapshot(spark.sql(query, **used), name, namespace, output)
 
@@ -64,10 +74,13 @@ def alter_column_required(
     column: str = "issued_member_id",
     max_length: int = MAX_ID_LENGTH,
 ) -> DataFrame:
-    """Make a column bounded text without nulls, or else list the values that stand in the way."""
+    """Make a column bounded text without nulls, or else list the values that stand in the way.
+
+    If there are none, the limit is stored with the table and binds every later writer.
+    """
     warehouse = Warehouse(spark, output, source)
     altered = constraints.alter_column_required(warehouse.read(table), column, max_length)
-    return _retype(warehouse, table, *altered)
+    return _retype(warehouse, Limit(table, column, max_length, required=True), *altered)
 
 
 def alter_column_nullable(
@@ -79,10 +92,13 @@ def alter_column_nullable(
     column: str = "issued_book_name",
     max_length: int = MAX_TITLE_LENGTH,
 ) -> DataFrame:
-    """Make a column bounded text that may be null, or else list the values that are too long."""
+    """Make a column bounded text that may be null, or else list the values that are too long.
+
+    If there are none, the limit is stored with the table and binds every later writer.
+    """
     warehouse = Warehouse(spark, output, source)
     altered = constraints.alter_column_nullable(warehouse.read(table), column, max_length)
-    return _retype(warehouse, table, *altered)
+    return _retype(warehouse, Limit(table, column, max_length), *altered)
 
 
 def backfill_nulls(
@@ -98,6 +114,7 @@ def backfill_nulls(
     return change_table(
         Warehouse(spark, output, source),
         table,
+        lambda rows: rows.where(F.isnull(column)),
         lambda rows: changes.backfill_nulls(rows, column, value),
         written=[column],
     )
@@ -117,6 +134,7 @@ def update_where(
     return change_table(
         Warehouse(spark, output, source),
         table,
+        lambda rows: rows.where(where),
         lambda rows: changes.update_where(rows, F.expr(where), values),
         written=values,
         removes_keys=PRIMARY_KEYS.get(table) in values,
@@ -135,53 +153,66 @@ def delete_where(
     return change_table(
         Warehouse(spark, output, source),
         table,
+        lambda rows: rows.where(where),
         lambda rows: changes.delete_where(rows, F.expr(where)),
         removes_keys=True,
     )
 
 
 def insert_rows(warehouse: Warehouse, table: str, new: DataFrame) -> DataFrame:
-    """Add whole rows to a table, matching their columns by position."""
-    written = warehouse.read(table).columns
-    return change_table(warehouse, table, lambda rows: changes.insert_rows(rows, new), written)
+    """Append whole rows to a table, matching their columns by position."""
+    return insert_named_columns(warehouse, table, changes.by_position(new, warehouse.read(table)))
 
 
 def insert_named_columns(warehouse: Warehouse, table: str, new: DataFrame) -> DataFrame:
-    """Add rows that give only some of a table's columns; the others are null."""
-    written = warehouse.read(table).columns
-    return change_table(
-        warehouse, table, lambda rows: changes.insert_named_columns(rows, new), written
-    )
+    """Append rows that give only some of a table's columns; the others are null."""
+    with warehouse.release() as draft:
+        draft.append(table, changes.conform(new, draft.tables[table].schema))
+        draft.check(BASE_RULES)
+    return warehouse.read(table)
 
 
 def update_by_key(warehouse: Warehouse, table: str, updates: DataFrame) -> DataFrame:
     """Set the columns that `updates` has on the rows of a base table with its keys."""
     key = PRIMARY_KEYS[table]
     repeated = updates.dropna(subset=key).groupBy(key).count().where(F.col("count") > 1)
-    constraints.enforce(repeated, "one update per key")
-    written = updates.drop(key).columns
+    enforce(repeated, "one update per key")
     return change_table(
-        warehouse, table, lambda rows: changes.update_by_key(rows, key, updates), written
+        warehouse,
+        table,
+        lambda rows: rows.join(updates, key, "left_semi"),
+        lambda rows: changes.update_by_key(rows, key, updates),
+        written=updates.drop(key).columns,
     )
 
 
 def change_table(
     warehouse: Warehouse,
     table: str,
-    change: Callable[[DataFrame], DataFrame],
+    touched: Transform,
+    change: Transform,
     written: Collection[str] = (),
     removes_keys: bool = False,
 ) -> DataFrame:
-    """Write a changed version of a table, check it with `enforce_change`, and publish it."""
+    """Rewrite the files of a table that hold `touched` rows, check them, and publish the table.
+
+    Only rules within reach of the change are checked: those on the `written` columns and, if it
+    `removes_keys`, the references to the table.
+    """
+    rules = [rule for rule in BASE_RULES if rule.table == table and rule.column in written]
+    rules += [reference for reference in FOREIGN_KEYS if removes_keys and reference.parent == table]
     with warehouse.release() as draft:
-        changed = draft.replace(table, change(draft.tables[table]))
-        constraints.enforce_change(draft.tables, table, changed, written, removes_keys)
-    return changed
+        draft.edit(table, touched, change)
+        draft.check(rules)
+    return warehouse.read(table)
 
 
 def _retype(
-    warehouse: Warehouse, table: str, retyped: DataFrame, violations: DataFrame
+    warehouse: Warehouse, limit: Limit, retyped: DataFrame, violations: DataFrame
 ) -> DataFrame:
-    if retyped.dtypes != warehouse.read(table).dtypes and violations.isEmpty():
-        change_table(warehouse, table, lambda _: retyped)
+    if violations.isEmpty():
+        with warehouse.release() as draft:
+            if retyped.dtypes != draft.tables[limit.table].dtypes:
+                draft.replace(limit.table, retyped)
+            draft.require(limit)
     return violations

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lendlake.operators import circulation
 from lendlake.operators.changes import conform
 from lendlake.operators.circulation import ISSUE, ISSUED, RETURN, RETURNED
+from lendlake.operators.joins import distinct_keys
 from lendlake.plans.edits import with_quality
 from lendlake.session import in_parallel
 from lendlake.sources.warehouse import Draft, Warehouse
@@ -39,11 +40,21 @@ def unhandled(draft: Draft, calls: DataFrame) -> DataFrame:
 
 def apply_calls(draft: Draft, calls: DataFrame, kinds: Sequence[str]) -> None:
     """Judge new calls of the given kinds, and write their outcomes and effects into a draft."""
-    tables = draft.tables
-    judge = _JUDGES[frozenset(kinds)]
-    outcomes = draft.append(OUTCOMES, judge(tables, calls, draft.existing(OUTCOMES)))
+    judged = _JUDGES[frozenset(kinds)](draft.tables, calls, draft.existing(OUTCOMES))
+    apply_outcomes(draft, draft.append(OUTCOMES, judged), kinds)
+
 
-    writes = [lambda: draft.replace("books", circulation.with_new_status(tables.books, outcomes))]
+def apply_outcomes(draft: Draft, outcomes: DataFrame, kinds: Sequence[str]) -> None:
+    """Append the loans and returns that judged calls add, and flag their books."""
+    tables = draft.tables
+    accepted = outcomes.where(F.col("outcome").isin(ISSUED, RETURNED))
+    writes = [
+        lambda: draft.edit(
+            "books",
+            lambda books: books.join(distinct_keys(accepted, "isbn"), "isbn", "left_semi"),
+            lambda books: circulation.with_new_status(books, outcomes),
+        )
+    ]
     if ISSUE in kinds:
         loans = conform(circulation.new_loans(outcomes), tables.loans.schema)
         writes.append(lambda: draft.append("issued_status", loans))

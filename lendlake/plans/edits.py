@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.text import too_long
 from lendlake.operators import changes
-from lendlake.operators.constraints import alter_column_nullable, enforce
+from lendlake.operators.constraints import alter_column_nullable
 from lendlake.operators.joins import flag_listed, join_back
 from lendlake.operators.loans import with_returns
 from lendlake.policy import DAMAGED, GOOD
-from lendlake.schema import MAX_ID_LENGTH, MAX_QUALITY_LENGTH, TEXT
-from lendlake.session import literal_rows
+from lendlake.schema import BASE_TABLES, MAX_ID_LENGTH, MAX_QUALITY_LENGTH, QUALITY_LIMIT, TEXT
+from lendlake.session import in_parallel, literal_rows
+from lendlake.sources.rules import enforce
 from lendlake.sources.scratch import materialize_measuring
 from lendlake.sources.warehouse import Draft, Warehouse
 
@@ -29,10 +30,8 @@ def isbn_fault() -> Column:
     return F.when(missing, "missing_isbn").when(overlong, "isbn_too_long")
 
 
-def add_new_books(draft: Draft) -> DataFrame:
-    """Apply the inserts in `book_changes`; store the refused ones as `refused_inserts`."""
-    books = draft.tables.books
-    inserts = draft.tables["book_changes"].where(F.col("op") == "insert")
+def judge_inserts(inserts: DataFrame, books: DataFrame) -> DataFrame:
+    """Each of the numbered inserts once, with the `reason` why it is refused, or null."""
     claims = (
         inserts.groupBy("isbn")
         .agg(F.min("seq").alias("first_seq"))
@@ -44,15 +43,29 @@ def add_new_books(draft: Draft) -> DataFrame:
         .when(F.col("seq") > F.col("first_seq"), "isbn_inserted_earlier")
     )
     claimed = join_back(inserts.distinct(), claims, "isbn")
+    return claimed.select(*inserts.columns, reason.alias("reason"))
+
+
+def append_books(draft: Draft, judged: DataFrame) -> None:
+    """Append the inserts that were not refused. Columns added to the catalogue are null in them."""
+    accepted = judged.where(F.col("reason").isNull()).select(*BASE_TABLES["books"].names)
+    draft.append("books", changes.conform(accepted, draft.tables.books.schema))
+
+
+def add_new_books(draft: Draft) -> None:
+    """Apply the inserts in `book_changes`; store the refused ones as `refused_inserts`."""
+    inserts = draft.tables["book_changes"].where(F.col("op") == "insert")
     judged, refusals = materialize_measuring(
-        claimed.select(*inserts.columns, reason.alias("reason")), F.count("reason")
+        judge_inserts(inserts, draft.tables.books), F.count("reason")
     )
     log.info("%d inserts refused", refusals)
-    accepted = judged.where(F.col("reason").isNull()).select(*books.columns)
-    new_books, _ = draft.replace_all(
-        books=changes.insert_rows(books, accepted), refused_inserts=judged.dropna(subset="reason")
+    in_parallel(
+        draft.spark,
+        [
+            lambda: append_books(draft, judged),
+            lambda: draft.replace("refused_inserts", judged.dropna(subset="reason")),
+        ],
     )
-    return new_books
 
 
 def insert_books(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -60,13 +73,16 @@ def insert_books(spark: SparkSession, source: str, output: str | None = None) ->
 
     An insert is refused if its ISBN is missing, too long, catalogued or inserted earlier.
     """
-    with Warehouse(spark, output, source).release() as draft:
-        return add_new_books(draft)
+    warehouse = Warehouse(spark, output, source)
+    with warehouse.release() as draft:
+        add_new_books(draft)
+    return warehouse.read("books")
 
 
-def change_addresses(draft: Draft) -> DataFrame:
-    """Give each member the address of their latest entry in `address_changes`."""
-    latest = changes.latest_by_key(draft.tables["address_changes"], ["member_id"])
+def change_addresses(draft: Draft, moves: DataFrame | None = None) -> DataFrame:
+    """Give each member the address of their latest entry in `moves`, by default the whole log."""
+    moves = draft.tables["address_changes"] if moves is None else moves
+    latest = changes.latest_by_key(moves, ["member_id"])
     addresses = latest.select("member_id", "member_address")
     moved = changes.update_by_key(draft.tables.members, "member_id", addresses)
     return draft.replace("members", moved)
@@ -93,6 +109,7 @@ def set_grades(draft: Draft) -> DataFrame:
         with_quality(draft.tables.returns), "book_quality", MAX_QUALITY_LENGTH
     )
     enforce(overlong, "the length limit of book_quality")
+    draft.require(QUALITY_LIMIT)
     filled = changes.backfill_nulls(returns, "book_quality", GOOD)
     flagged = flag_listed(filled, draft.tables["damage_reports"], "issued_id", "reported")
     graded = changes.update_where(flagged, F.col("reported"), {"book_quality": DAMAGED})
@@ -105,12 +122,11 @@ def grade_returns(spark: SparkSession, source: str, output: str | None = None) -
         return set_grades(draft)
 
 
-def remove_loans(draft: Draft, condition: Column) -> DataFrame:
+def remove_loans(draft: Draft, condition: Column) -> None:
     """Delete the loans that meet a condition, except those that a return refers to.
 
     The numbers deleted and refused are stored as `loan_deletions`. Only the matching loans are
-    joined with the returns; all others pass through without a shuffle. A version that is already
-    stored is not written again if nothing is deleted.
+    joined with the returns, and only the files that lose a loan are written again.
     """
     loans = draft.tables.loans
     referenced = F.col("return_count") > 0
@@ -121,22 +137,29 @@ def remove_loans(draft: Draft, condition: Column) -> DataFrame:
     )
     log.info("%d loans deleted, %d kept because a return refers to them", deleted, refused)
     counts = literal_rows(draft.spark, [(deleted, refused)], "deleted long, refused long")
-    if not deleted and draft.existing("issued_status") is not None:
-        draft.replace("loan_deletions", counts)
-        return loans
-    spared = matching.where(referenced).select(*loans.columns)
-    remaining, _ = draft.replace_all(
-        issued_status=changes.delete_where(loans, condition).union(spared), loan_deletions=counts
-    )
-    return remaining
+    draft.replace("loan_deletions", counts)
+    if deleted:
+        doomed = matching.where(~referenced).select("issued_id")
+        draft.edit(
+            "issued_status",
+            lambda rows: rows.where(condition).join(doomed, "issued_id", "left_semi"),
+            lambda rows: changes.delete_where(rows, condition).union(
+                rows.where(condition).join(doomed, "issued_id", "left_anti")
+            ),
+        )
+
+
+def _without_loans(warehouse: Warehouse, condition: Column) -> DataFrame:
+    with warehouse.release() as draft:
+        remove_loans(draft, condition)
+    return warehouse.read("issued_status")
 
 
 def delete_loan(
     spark: SparkSession, source: str, output: str | None = None, *, issued_id: str = "IS101"
 ) -> DataFrame:
     """Delete one loan unless a return refers to it. An id that matches nothing is no error."""
-    with Warehouse(spark, output, source).release() as draft:
-        return remove_loans(draft, F.col("issued_id") == issued_id)
+    return _without_loans(Warehouse(spark, output, source), F.col("issued_id") == issued_id)
 
 
 def write_off_old_loans(
@@ -147,5 +170,4 @@ def write_off_old_loans(
     before: date = date(2022, 11, 15),
 ) -> DataFrame:
     """Delete the loans issued before a day that never came back."""
-    with Warehouse(spark, output, source).release() as draft:
-        return remove_loans(draft, F.col("issued_date") < before)
+    return _without_loans(Warehouse(spark, output, source), F.col("issued_date") < before)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.operators.changes import upserted
 from lendlake.operators.constraints import breaks_limits, foreign_key_violations
 from lendlake.operators.joins import join_back
 from lendlake.schema import BASE_TABLES, PRIMARY_KEYS, TEXT
@@ -35,7 +36,7 @@ def publish_tables(
     With `loan_buckets`, loans and returns are bucketed by loan id, and reports on the namespace
     join the two without a shuffle. Leave it out if very many returns name one loan, or none.
     """
-    tables = load(spark, source)
+    tables = load(spark, source, whole=True)
     namespace = catalog.create_namespace(spark, namespace, output)
 
     def publish(name: str) -> DataFrame:
@@ -115,11 +116,11 @@ def judge_records(records: DataFrame, table: str) -> DataFrame:
     )
 
 
-def _accepted(judged: DataFrame, table: str) -> DataFrame:
+def accepted(judged: DataFrame, table: str) -> DataFrame:
     return judged.where(F.col("verdict") == LOADED).select(*BASE_TABLES[table].names)
 
 
-def _refused(judged: DataFrame) -> DataFrame:
+def not_loaded(judged: DataFrame) -> DataFrame:
     """What is not loaded, which includes all copies of a loaded record but one."""
     loaded = F.col("verdict") == LOADED
     return judged.withColumns(
@@ -164,7 +165,7 @@ def _import_table(draft: Draft, landing: str, name: str) -> tuple[DataFrame, Dat
     """Store one table and its quarantine; return the table, and its row of the summary."""
     judged = judge_records(delivery.landed_records(draft.spark, landing, name), name)
     table, refused = draft.replace_all(
-        **{name: _accepted(judged, name), f"{name}_quarantine": _refused(judged)}
+        **{name: accepted(judged, name), f"{name}_quarantine": not_loaded(judged)}
     )
     verdict, copies = F.col("verdict"), F.col("copies")
     records = refused.select(verdict, copies).union(table.select(F.lit(LOADED), F.lit(1)))
@@ -182,28 +183,32 @@ def merge_member_delivery(
 
     An accepted record adds a member (`inserted`) or replaces all stored values (`updated`, or
     `confirmed` if they are equal); other members are `untouched`. Refused records go to
-    `members_quarantine` with their verdict.
+    `members_quarantine` with their verdict. Columns that the files lack keep their values.
     """
     landing = landing or _restore(spark, source, "members")
     judged = judge_records(delivery.landed_records(spark, landing, "members"), "members")
     key, *details = BASE_TABLES["members"].names
     old, new = F.col("old"), F.col("new")
-    action = (
-        F.when(new.isNull(), "untouched")
-        .when(old.isNull(), "inserted")
-        .when(old == new, "confirmed")
-        .otherwise("updated")
-    )
     with Warehouse(spark, output, source).release() as draft:
-        stored = draft.tables.members.select(key, F.struct(*details).alias("old"))
-        delivered = _accepted(judged, "members").select(key, F.struct(*details).alias("new"))
-        values = [F.coalesce(new, old)[name].alias(name) for name in details]
-        merged = stored.join(delivered, key, "full").select(key, *values, action.alias("action"))
+        stored = draft.tables.members
+        values = upserted(stored, details, new.isNotNull())
+        action = (
+            F.when(new.isNull(), "untouched")
+            .when(old.isNull(), "inserted")
+            .when(old == F.struct(key, *values), "confirmed")
+            .otherwise("updated")
+        )
+        delivered = accepted(judged, "members").select(key, F.struct(*details).alias("new"))
+        merged = (
+            stored.select(key, F.struct("*").alias("old"))
+            .join(delivered, key, "full")
+            .select(key, *values, action.alias("action"))
+        )
         members, _ = in_parallel(
             spark,
             [
                 lambda: draft.replace("members", merged, remarks=["action"]),
-                lambda: draft.replace("members_quarantine", _refused(judged)),
+                lambda: draft.replace("members_quarantine", not_loaded(judged)),
             ],
         )
     return members

@@ -1,16 +1,16 @@
 """Folding logs and batches into stored tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.changes import latest_by_key
+from lendlake.operators.changes import latest_by_key, upserted
 from lendlake.operators.loans import with_book
 from lendlake.operators.scans import OrderedGroups, first_after, last_before, sum_before
 from lendlake.plans.edits import isbn_fault
 from lendlake.reports.catalogue import loans_per_isbn
-from lendlake.schema import CATALOGUE_OPS
+from lendlake.schema import BASE_TABLES, CATALOGUE_OPS
 from lendlake.session import in_parallel, union_all
-from lendlake.sources.warehouse import Warehouse
+from lendlake.sources.warehouse import Draft, Warehouse
 
 
 def merge_book_changes(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -21,39 +21,48 @@ def merge_book_changes(spark: SparkSession, source: str, output: str | None = No
     an unknown operation or an unusable ISBN go to `book_changes_quarantine` with the reason.
     """
     with Warehouse(spark, output, source).release() as draft:
-        tables = draft.tables
-        details = tables.books.drop("isbn").columns
-        reason = isbn_fault().when(~F.col("op").isin(*CATALOGUE_OPS), "unknown_op")
-        edits = tables["book_changes"].withColumn("reason", reason)
-        latest = latest_by_key(edits.where(F.col("reason").isNull()), ["isbn"]).select(
-            "isbn", (F.col("op") == "delete").alias("deletes"), F.struct(*details).alias("new")
-        )
-        lent = loans_per_isbn(tables.loans).withColumnRenamed("issued_book_isbn", "isbn")
-
-        old, new, deletes = F.col("old"), F.col("new"), F.col("deletes")
-        action = (
-            F.when(new.isNull(), "untouched")
-            .when(~deletes, F.when(old.isNull(), "inserted").otherwise("updated"))
-            .when(old.isNotNull() & (F.col("issued_count") > 0), "delete_refused")
-        )
-        values = F.when(~deletes, new).otherwise(old)
-        merged = (
-            tables.books.select("isbn", F.struct(*details).alias("old"))
-            .join(latest.join(lent, "isbn", "left"), "isbn", "full")
-            .select("isbn", *(values[name].alias(name) for name in details), action.alias("action"))
-            .dropna(subset="action")
-        )
-        unusable = edits.dropna(subset="reason").distinct()
+        edits = draft.tables["book_changes"]
         books, _ = in_parallel(
             spark,
             [
-                lambda: draft.replace("books", merged, remarks=["action"]),
-                lambda: draft.replace("book_changes_quarantine", unusable),
+                lambda: merge_edits(draft, edits),
+                lambda: draft.replace("book_changes_quarantine", unusable_edits(edits)),
             ],
         )
     return books
 
 
+def unusable_edits(edits: DataFrame) -> DataFrame:
+    """The catalogue edits that cannot be applied, once each and with the `reason`."""
+    return edits.withColumn("reason", _edit_fault()).dropna(subset="reason").distinct()
+
+
+def _edit_fault() -> Column:
+    return isbn_fault().when(~F.col("op").isin(*CATALOGUE_OPS), "unknown_op")
+
+
+def merge_edits(draft: Draft, edits: DataFrame) -> DataFrame:
+    """Store the books as the usable edits leave them. Columns that edits lack keep their values."""
+    books, details = draft.tables.books, BASE_TABLES["books"].names[1:]
+    latest = latest_by_key(edits.where(_edit_fault().isNull()), ["isbn"]).select(
+        "isbn", (F.col("op") == "delete").alias("deletes"), F.struct(*details).alias("new")
+    )
+    lent = loans_per_isbn(draft.tables.loans).withColumnRenamed("issued_book_isbn", "isbn")
+
+    old, new, deletes = F.col("old"), F.col("new"), F.col("deletes")
+    action = (
+        F.when(new.isNull(), "untouched")
+        .when(~deletes, F.when(old.isNull(), "inserted").otherwise("updated"))
+        .when(old.isNotNull() & (F.col("issued_count") > 0), "delete_refused")
+    )
+    merged = (
+        books.select("isbn", F.struct("*").alias("old"))
+        .join(latest.join(lent, "isbn", "left"), "isbn", "full")
+        .select("isbn", *upserted(books, details, ~deletes), action.alias("action"))
+    )
+    return draft.replace("books", merged.dropna(subset="action"), remarks=["action"])
+
+
 def member_address_history(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:

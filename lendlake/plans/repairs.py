@@ -22,11 +22,16 @@ def repair_loan_references(
     An unknown value is replaced if exactly one existing key equals it apart from case, spaces and
     hyphens. The result lists each replacement; all other orphans stay as they are.
     """
-    references = [key for key in FOREIGN_KEYS if key.child == "issued_status"]
     with Warehouse(spark, output, source).release() as draft:
-        corrections = materialize_all(*(_corrections(draft.tables, key) for key in references))
-        columns = [key.column for key in references]
-        return _respell(draft, "issued_status", dict(zip(columns, corrections, strict=True)))
+        return repair_references(draft)
+
+
+def repair_references(draft: Draft) -> DataFrame:
+    """Store the loans with their references mended, and list the replacements."""
+    references = [key for key in FOREIGN_KEYS if key.child == "issued_status"]
+    corrections = materialize_all(*(_corrections(draft.tables, key) for key in references))
+    columns = [key.column for key in references]
+    return _respell(draft, "issued_status", dict(zip(columns, corrections, strict=True)))
 
 
 def _corrections(tables: Tables, reference: ForeignKey) -> DataFrame:
@@ -100,16 +105,25 @@ def merge_duplicate_loans(spark: SparkSession, source: str, output: str | None =
     """Remove the loans that `duplicate_loans` lists, and pass their returns to the loan kept.
 
     A book scanned twice is otherwise billed twice, and its second loan stays open and runs up
-    fines. No return is lost or orphaned. The removed loans are appended whole to `merged_loans`,
-    with the `kept_id` that replaces them, and are the result.
+    fines. No return or damage report is lost or orphaned. The removed loans are appended whole to
+    `merged_loans`, with the `kept_id` that replaces them, and are the result.
     """
     with Warehouse(spark, output, source).release() as draft:
-        loans, returns = draft.tables.loans, draft.tables.returns
-        kept = materialize(duplicate_loans(spark, draft.tables).select("issued_id", "kept_id"))
-        draft.replace_all(
-            issued_status=loans.join(kept, "issued_id", "left_anti"),
-            return_status=returns.join(kept, "issued_id", "left")
-            .withColumn("issued_id", F.coalesce("kept_id", "issued_id"))
-            .select(*returns.columns),
-        )
-        return draft.append("merged_loans", loans.join(kept, "issued_id"))
+        return merge_duplicates(draft)
+
+
+def merge_duplicates(draft: Draft) -> DataFrame:
+    """Store the loans without their duplicates, and re-point all that referred to those."""
+    loans = draft.tables.loans
+    kept = materialize(duplicate_loans(draft.spark, draft.tables).select("issued_id", "kept_id"))
+
+    def repointed(rows: DataFrame) -> DataFrame:
+        joined = rows.join(kept, "issued_id", "left")
+        return joined.withColumn("issued_id", F.coalesce("kept_id", "issued_id"))[rows.columns]
+
+    draft.replace_all(
+        issued_status=loans.join(kept, "issued_id", "left_anti"),
+        return_status=repointed(draft.tables.returns),
+        damage_reports=repointed(draft.tables["damage_reports"]),
+    )
+    return draft.append("merged_loans", loans.join(kept, "issued_id"))

@@ -14,7 +14,7 @@ from lendlake.policy import AVAILABLE, ON_LOAN
 from lendlake.schema import MAX_DETAIL_LENGTH, RETURN_DETAILS
 from lendlake.session import in_parallel, union_all
 from lendlake.sources.scratch import materialize
-from lendlake.sources.warehouse import Warehouse
+from lendlake.sources.warehouse import Draft, Warehouse
 
 # The tables that have an archive, and the date column of each.
 _ARCHIVED = {"issued_status": "issued_date", "return_status": "return_date"}
@@ -26,18 +26,23 @@ def sync_book_status(spark: SparkSession, source: str, output: str | None = None
     A book that was never lent keeps whatever status it has.
     """
     with Warehouse(spark, output, source).release() as draft:
-        tables = draft.tables
-        lent = (
-            with_returns(tables.loans, tables.returns)
-            .groupBy(F.col("issued_book_isbn").alias("isbn"))
-            .agg(F.count_if(F.col("return_count") == 0).alias("open_loans"))
-        )
-        out, status = F.col("open_loans"), F.col("status")
-        derived = F.when(out > 0, ON_LOAN).when(out == 0, AVAILABLE).otherwise(status)
-        synced = tables.books.join(lent, "isbn", "left").withColumns(
-            {"old_status": status, "status": derived, "open_loans": F.zeroifnull(out)}
-        )
-        books = draft.replace("books", synced, remarks=["old_status", "open_loans"])
+        return sync_status(draft)
+
+
+def sync_status(draft: Draft) -> DataFrame:
+    """Store the books with the status that their loans imply, and list old and new."""
+    tables = draft.tables
+    lent = (
+        with_returns(tables.loans, tables.returns)
+        .groupBy(F.col("issued_book_isbn").alias("isbn"))
+        .agg(F.count_if(F.col("return_count") == 0).alias("open_loans"))
+    )
+    out, status = F.col("open_loans"), F.col("status")
+    derived = F.when(out > 0, ON_LOAN).when(out == 0, AVAILABLE).otherwise(status)
+    synced = tables.books.join(lent, "isbn", "left").withColumns(
+        {"old_status": status, "status": derived, "open_loans": F.zeroifnull(out)}
+    )
+    books = draft.replace("books", synced, remarks=["old_status", "open_loans"])
     changed = ~status.eqNullSafe(F.col("old_status"))
     return books.select(
         "isbn", "old_status", status.alias("new_status"), "open_loans", changed.alias("changed")
@@ -56,7 +61,8 @@ def fill_return_details(spark: SparkSession, source: str, output: str | None = N
         any_overflow |= overflow
 
     with Warehouse(spark, output, source).release() as draft:
-        returns, loans = draft.tables.returns, draft.tables.loans
+        returns = draft.tables.returns
+        loans = draft.tables.loans.select("issued_id", *RETURN_DETAILS.values())
         completed = (
             returns.join(never_broadcast(loans), "issued_id", "left")
             .withColumns({**filled, "too_long": any_overflow})

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators import constraints
 from lendlake.sources import Source, Tables, delivery, load
+from lendlake.sources.rules import enforce
 
 
 def check_column_limits(
@@ -14,7 +15,7 @@ def check_column_limits(
 ) -> DataFrame:
     """Find the missing and overlong keys, and the overlong return details, in a delivery."""
     found = constraints.limit_violations(_delivered(spark, source, landing))
-    return constraints.enforce(found, "column limits") if strict else found
+    return enforce(found, "column limits") if strict else found
 
 
 def check_primary_keys(
@@ -22,13 +23,13 @@ def check_primary_keys(
 ) -> DataFrame:
     """Find the null and repeated key values in the six tables of a delivery."""
     found = constraints.primary_key_violations(_delivered(spark, source, landing))
-    return constraints.enforce(found, "primary keys") if strict else found
+    return enforce(found, "primary keys") if strict else found
 
 
 def check_foreign_keys(spark: SparkSession, source: Source, *, strict: bool = False) -> DataFrame:
     """Find the rows of the base tables that refer to something that does not exist."""
     found = constraints.foreign_key_violations(load(spark, source))
-    return constraints.enforce(found, "foreign keys") if strict else found
+    return enforce(found, "foreign keys") if strict else found
 
 
 def _delivered(spark: SparkSession, source: Source, landing: str | None) -> Tables:

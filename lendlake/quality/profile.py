@@ -1,18 +1,17 @@
 """Column profiles, for choosing types, length limits and keys."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import AtomicType, DataType, StructField
 
-from lendlake.schema import BASE_TABLES, DAY, MONEY, TEXT
+from lendlake.schema import BASE_TABLES, TEXT
 from lendlake.session import literal_rows, union_all
 from lendlake.sources import Source, load
 
-# A cell keeps its value in the slot of its own type, so that dates and amounts compare as such.
-_SLOTS = {"text": TEXT, "day": DAY, "amount": MONEY}
-
 
 def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Give the nulls, exact distinct values, longest text and range of every base table column.
@@ -22,18 +21,22 @@ def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     tables = load(spark, source)
     columns = [(name, column) for name in BASE_TABLES for column in tables[name].columns]
     numbers = {column: number for number, column in enumerate(columns)}
+    # A cell keeps its value in the slot of its own type, so that dates and amounts compare as such.
+    kinds = (field.dataType for name in BASE_TABLES for field in tables[name].schema)
+    others = dict.fromkeys(kind for kind in kinds if kind != TEXT and isinstance(kind, AtomicType))
+    slots = {"text": TEXT} | {f"slot_{number}": kind for number, kind in enumerate(others)}
 
     def cells(name: str) -> DataFrame:
-        row = [_cell(numbers[name, field.name], field) for field in tables[name].schema]
+        row = [_cell(numbers[name, field.name], field, slots) for field in tables[name].schema]
         return tables[name].select(F.inline(F.array(*row)))
 
     def shown(extreme: Callable[[str], Column]) -> Column:
-        return F.coalesce(*(extreme(slot).cast("string") for slot in _SLOTS))
+        return F.coalesce(*(extreme(slot).cast("string") for slot in slots))
 
-    is_null = F.isnull("text") & F.isnull("day") & F.isnull("amount")
+    is_null = reduce(and_, map(F.isnull, slots))
     figures = (
         union_all(map(cells, BASE_TABLES))
-        .groupBy("number", *_SLOTS)
+        .groupBy("number", *slots)
         .count()
         .groupBy("number")
         .agg(
@@ -54,11 +57,11 @@ def profile_tables(spark: SparkSession, source: Source) -> DataFrame:
     return names.join(figures, "number", "left").drop("number").fillna(0, counts)
 
 
-def _cell(number: int, field: StructField) -> Column:
-    if field.dataType not in _SLOTS.values():
-        raise TypeError(f"cannot profile {field.simpleString()}")
-    slots = (
-        (F.col(field.name) if field.dataType == kind else F.lit(None).cast(kind)).alias(slot)
-        for slot, kind in _SLOTS.items()
+def _cell(number: int, field: StructField, slots: Mapping[str, DataType]) -> Column:
+    """A nested value, which has no slot of its own, is profiled as its text."""
+    own = field.dataType if field.dataType in slots.values() else TEXT
+    values = (
+        (F.col(field.name) if kind == own else F.lit(None)).cast(kind).alias(slot)
+        for slot, kind in slots.items()
     )
-    return F.struct(F.lit(number).alias("number"), *slots)
+    return F.struct(F.lit(number).alias("number"), *values)

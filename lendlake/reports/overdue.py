@@ -97,8 +97,14 @@ def member_fines(
     as_of: date = AS_OF,
     loan_days: int = LOAN_DAYS,
     rate: Decimal = DAILY_FINE,
+    stored_details: bool = False,
 ) -> DataFrame:
-    """Store the overdue loans, then total each member's overdue books and fines from that table."""
+    """Store the overdue loans, then total each member's overdue books and fines from that table.
+
+    With `stored_details`, nothing is stored: the source's own `overdue_loan_details` are used.
+    """
+    if stored_details:
+        return fines_per_member(load(spark, source)["overdue_loan_details"], as_of, rate)
     details = overdue_loan_details(
         spark, source, output, namespace=namespace, as_of=as_of, loan_days=loan_days
     )

@@ -18,18 +18,20 @@ def unmet_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Show the titles for which callers were turned away because the copy was not on the shelf.
 
     The calls are judged as `replay_circulation` would judge them, but nothing is changed.
-    `lost_revenue` is what the refused calls would have earned at catalogue prices.
+    `lost_revenue` is what the refused calls would have earned at catalogue prices; a faulty call
+    would have been refused anyway, and so lost nothing.
     """
     tables = load(spark, source)
     calls = circulation.logged_calls(tables, circulation.LOGS)
     outcome, refused = F.col("outcome"), F.col("refused_calls")
     per_copy = (
-        circulation.judge_calls(tables, calls)
+        circulation.review_calls(tables, calls)
         .where(F.col("kind") == circulation.ISSUE)
         .groupBy("isbn")
         .agg(
             F.count_if(outcome == circulation.ISSUED).alias("issued_calls"),
             F.count_if(outcome == circulation.UNAVAILABLE).alias("refused_calls"),
+            F.count_if((outcome == circulation.UNAVAILABLE) & F.col("sound")).alias("lost_loans"),
         )
     )
     return (
@@ -40,7 +42,7 @@ def unmet_demand(spark: SparkSession, source: Source) -> DataFrame:
             F.count("*").alias("copies"),
             F.sum("issued_calls").alias("issued_calls"),
             F.sum(refused).alias("refused_calls"),
-            total_or_zero(refused * F.col("rental_price")).alias("lost_revenue"),
+            total_or_zero(F.col("lost_loans") * F.col("rental_price")).alias("lost_revenue"),
         )
         .where(refused > 0)
     )

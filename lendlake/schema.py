@@ -90,6 +90,11 @@ class ForeignKey(NamedTuple):
     column: str
     parent: str
 
+    @property
+    def table(self) -> str:
+        """The table that has the column."""
+        return self.child
+
 
 # The five references between the base tables, under the names that reports show.
 FOREIGN_KEYS = (
@@ -110,5 +115,33 @@ MAX_DETAIL_LENGTH = 50
 # The optional book details of a return, and the loan column that each repeats.
 RETURN_DETAILS = {"return_book_name": "issued_book_name", "return_book_isbn": "issued_book_isbn"}
 
+
+class Limit(NamedTuple):
+    """A text column of bounded length, which may also be `required` not to be null."""
+
+    table: str
+    column: str
+    max_length: int
+    required: bool = False
+
+
+class UniqueKey(NamedTuple):
+    """A column in which no value stands twice."""
+
+    table: str
+    column: str
+
+
+type Rule = Limit | UniqueKey | ForeignKey
+
+# What holds for sound base tables, and for the returns once they have a quality column.
+BASE_RULES: tuple[Rule, ...] = (
+    *(UniqueKey(table, key) for table, key in PRIMARY_KEYS.items()),
+    *(Limit(table, key, MAX_ID_LENGTH, required=True) for table, key in PRIMARY_KEYS.items()),
+    *(Limit("return_status", detail, MAX_DETAIL_LENGTH) for detail in RETURN_DETAILS),
+    *FOREIGN_KEYS,
+)
+QUALITY_LIMIT = Limit("return_status", "book_quality", MAX_QUALITY_LENGTH)
+
 # Values of `book_changes.op`.
 CATALOGUE_OPS = ("insert", "update", "delete")

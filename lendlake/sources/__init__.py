@@ -8,10 +8,13 @@ from lendlake.sources.warehouse import Warehouse, is_warehouse
 type Source = str | Tables
 
 
-def load(spark: SparkSession, source: Source) -> Tables:
-    """Open a folder of Parquet tables or a warehouse; tables that are already open pass through."""
+def load(spark: SparkSession, source: Source, whole: bool = False) -> Tables:
+    """Open a folder of Parquet tables or a warehouse; tables that are already open pass through.
+
+    Ask for `whole` tables to also get the columns that a folder has beyond the declared ones.
+    """
     if isinstance(source, Tables):
         return source
     if is_warehouse(spark, source):
         return Warehouse(spark, source).tables
-    return Tables.in_folder(spark, source)
+    return Tables.in_folder(spark, source, whole)

@@ -73,6 +73,9 @@ def _register(spark: SparkSession, table: str, folders: list[str], schema: Struc
     if len(folders) == 1:
         spark.catalog.createTable(table, folders[0], "parquet", schema)
         return
+    if any(files.is_file(spark, path) for path in folders):
+        spark.catalog.createTable(table, _pattern(folders), "parquet", schema)
+        return
     parts = f"{table}_parts"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {parts} ({schema.toDDL()}) USING parquet"
@@ -83,5 +86,14 @@ def _register(spark: SparkSession, table: str, folders: list[str], schema: Struc
     spark.sql(f"CREATE VIEW {table} AS SELECT * EXCEPT (part) FROM {parts}")
 
 
+def _pattern(paths: list[str]) -> str:
+    """One path that matches all of these, for single files cannot be partitions."""
+    roots = {re.match(r"\w+:(//[^/]*)?/", path)[0] for path in paths}
+    if len(roots) > 1:
+        raise ValueError(f"a catalog table cannot have single files in all of {sorted(roots)}")
+    root = roots.pop()
+    return f"{root}{{{','.join(path.removeprefix(root) for path in paths)}}}"
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,6 +6,7 @@ directly in it as `NAME.csv` or `NAME_SUFFIX.csv`. A delivery may also come as t
 
 Files have a header and CRLF endings. Fields are comma-separated, optionally double-quoted with
 inner quotes doubled, and never trimmed; an empty field or `NULL` is null. No record spans lines.
+A file whose header does not name the table's columns in their order is malformed as a whole.
 """
 
 import re
@@ -21,12 +22,11 @@ from pyspark.sql.types import StructType
 from lendlake.functions import csv
 from lendlake.schema import BASE_TABLES, TEXT
 from lendlake.sources import files
-from lendlake.sources.scratch import new_folder
+from lendlake.sources.scratch import materialize_measuring, new_folder
 from lendlake.sources.tables import Tables
 
-# Reader options that yield each record whole: quoting is off, and the separator is a run of
-# Unicode non-characters. The raw text is needed to judge the quoting and for the quarantine.
-_WHOLE_LINES = {"header": True, "sep": "\ufdd0\ufdd1\ufdd2", "quote": "", "encoding": "UTF-8"}
+# Where a restored delivery lists the name of the file that each of its pieces comes from.
+_PIECE_NAMES = "piece_names"
 
 
 def table_folder(landing: str, table: str) -> str:
@@ -34,19 +34,49 @@ def table_folder(landing: str, table: str) -> str:
     return f"{landing}/table_name={table}"
 
 
-def read_records(
-    reader: DataFrameReader | DataStreamReader, path: str | list[str], schema: StructType
-) -> DataFrame:
-    """Read CSV files, as a batch or a stream, into the rows that `parse_records` describes."""
-    # Named after the expected header, the one column makes Spark warn of a file with another.
-    one_column = StructType().add(csv.header(schema), TEXT)
-    raw = reader.schema(one_column).options(**_WHOLE_LINES).csv(path)
-    if "piece" in raw.columns:
-        encoded_name = F.substring_index("piece", "~", 1)
-    else:
-        encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    lines = raw.select(F.url_decode(encoded_name).alias("file_name"), raw[0].alias("line"))
-    return parse_records(lines, schema)
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    """Every line of some files, as a batch or a stream. Only LF or CRLF ends a line."""
+    text = reader.option("lineSep", "\n").text(path)
+    encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    line = F.col("value")
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("piece") if "piece" in text.columns else F.url_decode(encoded_name).alias("file_name"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
+        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+    )
+
+
+def records_in(lines: DataFrame, schema: StructType, landing: str | None = None) -> DataFrame:
+    """Turn the `read_lines` of whole files into the rows that `parse_records` describes.
+
+    A first pass looks at each file's header. Files that `restore_files` wrote need their `landing`.
+    """
+    line = F.col("line")
+    like_header = csv.is_header(line, schema)
+    # One task reads a file's first block, and in order.
+    first_line = F.first(F.when(F.col("in_first_block"), line), ignorenulls=True)
+    headers, any_foreign, any_repeated = materialize_measuring(
+        lines.groupBy("file").agg(first_line.alias("line"), F.count_if(like_header).alias("found")),
+        F.bool_or(~like_header),
+        F.bool_or(F.col("found") > like_header.cast("int")),
+    )
+    body = lines.drop("in_first_block")
+    records = body.where(~like_header & (line != ""))
+    if any_repeated:
+        # Further down a file, a line that looks like the header is a record.
+        alike = body.where(like_header)
+        true_headers = alike.distinct().join(headers, ["file", "line"], "left_semi")
+        records = records.union(alike.exceptAll(true_headers.select(*body.columns)))
+    if "piece" in records.columns:
+        names = lines.sparkSession.read.schema("piece string, file_name string")
+        records = records.join(names.parquet(f"{landing}/{_PIECE_NAMES}"), "piece")
+    if not any_foreign:
+        return parse_records(records, schema)
+    foreign = headers.where(~like_header)
+    refused = parse_records(records.join(foreign, "file", "left_semi"), schema)
+    parsed = parse_records(records.join(foreign, "file", "left_anti"), schema)
+    return parsed.union(refused.withColumn("malformed", F.lit(True)))
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -73,10 +103,10 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files as a typed table. A malformed record fails the job and is quoted in full."""
+    """Read CSV files as a typed table. A wrong header or a malformed record fails the job."""
     complaint = F.concat(F.lit("malformed record in "), "file_name", F.lit(": "), "line")
     sound = F.when(F.col("malformed"), F.raise_error(complaint)).otherwise(True)
-    return read_records(spark.read, path, schema).where(sound).select(*schema.names)
+    return records_in(read_lines(spark.read, path), schema).where(sound).select(*schema.names)
 
 
 def record_lines(import_lines: DataFrame, tables: Collection[str]) -> DataFrame:
@@ -94,7 +124,7 @@ def landed_records(spark: SparkSession, landing: str, table: str) -> DataFrame:
     paths = [f"{landing}/{name}" for name in files.list_names(spark, landing) if belongs(name)]
     if len(paths) > 1 and table_folder(landing, table) in paths:
         raise ValueError(f"{landing} holds {table} both in a subfolder and as files")
-    return read_records(spark.read, paths, BASE_TABLES[table])
+    return records_in(read_lines(spark.read, paths), BASE_TABLES[table], landing)
 
 
 def tables_in_files(spark: SparkSession, landing: str) -> Tables:
@@ -119,26 +149,22 @@ def restore_files(
 ) -> str:
     """Write a delivery that came as lines to a new landing folder, and return that folder.
 
-    A long file is written in pieces, each with a header, so that no task handles all of it. The
-    pieces are filed under the file's name, which `read_records` reports for all of them.
+    A long file is written in pieces, each with a header, so that no task handles all of it. Pieces
+    are filed under a hash, as a file's name may not fit a folder's; `records_in` restores the name.
     """
     spark = import_lines.sparkSession
-    number = F.floor(F.col("line_no") / piece_lines)
-    line = F.col("line")
-    # Readers skip a line of nothing but blanks; quoted, it is still the same one-field record.
-    visible = F.when(line.rlike(r"\A[\x00-\x20]+\z"), F.concat(F.lit('"'), line, F.lit('"')))
-    records = record_lines(import_lines, tables).select(
-        "table_name",
-        F.concat_ws("~", F.url_encode("file_name"), number).alias("piece"),
-        "line_no",
-        visible.otherwise(line).alias("line"),
-    )
+    piece = F.concat_ws("-", F.sha2("file_name", 224), F.floor(F.col("line_no") / piece_lines))
+    named = record_lines(import_lines, tables).withColumn("piece", piece)
+    records = named.select("table_name", "piece", "line_no", "line")
     header_of = F.create_map(
         *(F.lit(text) for table in tables for text in (table, csv.header(BASE_TABLES[table])))
     )
     pieces = ["table_name", "piece"]
-    headers = records.select(*pieces).distinct().withColumn("line", header_of[F.col("table_name")])
     landing = new_folder(spark, "landing")
+    names = named.select(*pieces, "file_name").distinct()
+    names.write.parquet(f"{landing}/{_PIECE_NAMES}")
+    names = spark.read.schema(names.schema).parquet(f"{landing}/{_PIECE_NAMES}")
+    headers = names.select(*pieces, header_of[F.col("table_name")].alias("line"))
     (
         records.unionByName(headers, allowMissingColumns=True)
         .repartition(*pieces)
@@ -146,6 +172,7 @@ def restore_files(
         .drop("line_no")
         .write.partitionBy(*pieces)
         .option("maxRecordsPerFile", 0)
+        .mode("append")
         .text(landing, lineSep="\r\n")
     )
     for table in tables:

@@ -1,5 +1,6 @@
 """Folder listings and small control files, on any file system that Spark can reach."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,17 @@ def absolute(spark: SparkSession, path: str) -> str:
     return system.makeQualified(handle).toString()
 
 
+def from_uri(uri: str) -> str:
+    """A file as Spark reports it, spelled as `absolute` would."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file rather than a folder."""
+    system, handle = _locate(spark, path)
+    return system.getFileStatus(handle).isFile()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, handle = _locate(spark, path)
@@ -58,7 +70,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(handle) or not system.rename(hidden, handle):
+    reveal(spark, hidden.toString(), path)
+
+
+def reveal(spark: SparkSession, hidden: str, path: str) -> None:
+    """Give a finished file or folder its final path, which must be free."""
+    system, handle = _locate(spark, path)
+    if system.exists(handle) or not system.rename(_locate(spark, hidden)[1], handle):
         raise FileExistsError(path)
 
 

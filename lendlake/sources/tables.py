@@ -5,8 +5,10 @@ from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lendlake.schema import SCHEMAS
+from lendlake.sources import files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,6 +16,25 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def table_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The tables of a folder by name: each `NAME.parquet`, or `NAME` as a namespace stores it."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
+    folder = files.absolute(spark, folder)
+    names = files.list_names(spark, folder)
+    return {name.removesuffix(".parquet"): f"{folder}/{name}" for name in names}
+
+
+def whole_schema(spark: SparkSession, name: str, path: str) -> StructType:
+    """A table's declared columns, followed by all others that any of its files has."""
+    declared = SCHEMAS.get(name, StructType())
+    if declared and not spark.read.schema(declared).parquet(path).inputFiles():
+        return declared
+    known = {column.lower() for column in declared.names}
+    found = spark.read.parquet(path, mergeSchema=True).schema
+    return StructType([*declared, *(field for field in found if field.name.lower() not in known)])
+
+
 class Tables:
     """An immutable mapping from table names to DataFrames.
 
@@ -24,9 +45,18 @@ class Tables:
         self._open = cache(open_table)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """The tables `folder/NAME.parquet`, read with their declared schemas."""
-        return cls(lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
+    def in_folder(cls, spark: SparkSession, folder: str, whole: bool = False) -> Self:
+        """The tables of a folder. Declared ones have just their declared columns, unless `whole`."""
+        paths = table_paths(spark, folder)
+
+        def open_table(name: str) -> DataFrame:
+            if name not in paths:
+                raise KeyError(f"no table {name} in {folder}")
+            declared = None if whole else SCHEMAS.get(name)
+            schema = declared or whole_schema(spark, name, paths[name])
+            return spark.read.schema(schema).parquet(paths[name])
+
+        return cls(open_table)
 
     @classmethod
     def in_namespace(cls, spark: SparkSession, namespace: str) -> Self:

@@ -4,7 +4,8 @@ Parquet tables cannot be changed in place, and overwriting a folder that the sam
 destroys it. So a job writes its results to new folders and then publishes a *release*: one small
 JSON file that lists the folders of every table, and marks such as the steps finished so far.
 Readers see the last release, so several tables change together or not at all, an append writes
-only the new rows, and a job that stops half-way leaves nothing visible.
+only the new rows, and a job that stops half-way leaves nothing visible. A release also lists the
+rules that the tables are held to, and none that breaks one anew is published.
 
 A warehouse takes one writer at a time, and never removes a folder.
 """
@@ -12,23 +13,26 @@ A warehouse takes one writer at a time, and never removes a folder.
 import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
-from typing import Any
+from functools import cache, partial
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lendlake.schema import SCHEMAS
+from lendlake.schema import ForeignKey, Limit, Rule, UniqueKey
 from lendlake.session import in_parallel
 from lendlake.sources import files
+from lendlake.sources.rules import Change, enforce, new_violations
 from lendlake.sources.scratch import new_folder
-from lendlake.sources.tables import Tables, table_path
+from lendlake.sources.tables import Tables, table_paths, whole_schema
 
 _RELEASES = "_releases"
+_RULE_KINDS = {kind.__name__: kind for kind in (Limit, UniqueKey, ForeignKey)}
 
 # Chooses among the parts of a table, such as its months, by their labels.
 type PartFilter = Callable[[str], bool]
+type Transform = Callable[[DataFrame], DataFrame]
 
 
 def is_warehouse(spark: SparkSession, folder: str) -> bool:
@@ -46,6 +50,14 @@ def _chosen(folders: Sequence[str], parts: PartFilter) -> list[str]:
     return [folder for folder in folders if parts(folder.rpartition("=")[2])]
 
 
+def _files_of(table: DataFrame) -> set[str]:
+    return set(map(files.from_uri, table.inputFiles()))
+
+
+def _rules_from(stored: Mapping[str, Sequence]) -> list[Rule]:
+    return [_RULE_KINDS[name.split()[0]](*fields) for name, fields in stored.items()]
+
+
 class Warehouse:
     """The tables published at `location`, or in a new scratch folder if none is given.
 
@@ -57,8 +69,16 @@ class Warehouse:
         self.spark = spark
         self.location = files.absolute(spark, location or new_folder(spark, "warehouse"))
         self._release = self._load(_published_releases(spark, self.location))
+        self._whole_schema = cache(partial(whole_schema, spark))
         if source and not (self.version and files.absolute(spark, source) == self.location):
-            self._release["source"] = self._tables_of(source)
+            self._start_from(source)
+
+    @classmethod
+    def reopen(cls, spark: SparkSession, location: str) -> Self:
+        """The warehouse that some job has published at a location. It is an error if none has."""
+        if not is_warehouse(spark, location):
+            raise FileNotFoundError(f"nothing has been published at {location}")
+        return cls(spark, location)
 
     @property
     def version(self) -> int:
@@ -70,6 +90,11 @@ class Warehouse:
         """What jobs have recorded about their progress."""
         return self._release["marks"]
 
+    @property
+    def rules(self) -> list[Rule]:
+        """The keys, references and limits that every writer is held to."""
+        return _rules_from(self._release["rules"])
+
     @property
     def tables(self) -> Tables:
         """The tables as they stand now; later releases do not change this view."""
@@ -77,8 +102,7 @@ class Warehouse:
 
     def tables_at(self, version: int) -> Tables:
         """The tables as they stood after a number of releases."""
-        release = self._at(version)
-        return Tables(lambda name: self._scan(**self._entry(release, name)))
+        return self._tables_in(self._at(version))
 
     def marks_at(self, version: int) -> Mapping[str, Any]:
         """The marks as they stood after a number of releases."""
@@ -113,24 +137,29 @@ class Warehouse:
         """Collect writes and publish them together, unless the block fails."""
         draft = Draft(self)
         yield draft
+        draft.check(_rules_from(draft.rules))
         release = {
             **self._release,
             "version": self.version + 1,
             "stored": draft.stored,
             "marks": draft.marks,
+            "rules": draft.rules,
         }
         files.create_text(self.spark, self._path_of(release["version"]), json.dumps(release))
         self._release = release
 
-    def _tables_of(self, source: str) -> dict:
+    def _start_from(self, source: str) -> None:
         if is_warehouse(self.spark, source):
             release = Warehouse(self.spark, source)._release
-            return release["source"] | release["stored"]
-        folder = files.absolute(self.spark, source)
-        return {
-            name: {"schema": schema.jsonValue(), "folders": [table_path(folder, name)]}
-            for name, schema in SCHEMAS.items()
-        }
+            self._release["source"] = release["source"] | release["stored"]
+            self._release["rules"] = release["rules"] | self._release["rules"]
+        else:
+            # A source table's columns are looked up when it is first used.
+            paths = table_paths(self.spark, source).items()
+            self._release["source"] = {name: {"folders": [path]} for name, path in paths}
+
+    def _tables_in(self, release: dict) -> Tables:
+        return Tables(lambda name: self._scan(**self._entry(release, name)))
 
     def _path_of(self, version: int) -> str:
         return f"{self.location}/{_RELEASES}/{version:010d}.json"
@@ -142,15 +171,18 @@ class Warehouse:
         return {**earlier, "source": earlier["source"] or self._release["source"]}
 
     def _load(self, version: int) -> dict:
+        empty = {"version": 0, "source": {}, "stored": {}, "marks": {}, "rules": {}}
         if version == 0:
-            return {"version": 0, "source": {}, "stored": {}, "marks": {}}
-        return json.loads(files.read_text(self.spark, self._path_of(version)))
+            return empty
+        return empty | json.loads(files.read_text(self.spark, self._path_of(version)))
 
     def _entry(self, release: dict, name: str) -> dict:
         entry = release["stored"].get(name) or release["source"].get(name)
         if entry is None:
             raise KeyError(f"no table {name} in {self.location}")
-        return entry
+        if "schema" in entry:
+            return entry
+        return entry | {"schema": self._whole_schema(name, *entry["folders"]).jsonValue()}
 
     def _scan(self, schema: dict, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*folders)
@@ -163,13 +195,32 @@ class Draft:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.marks = dict(warehouse.marks)
-        self.start_from(warehouse.version)
-
-    def start_from(self, version: int) -> None:
-        """Build on the tables of a release, which undoes any later ones."""
-        self.tables = self.warehouse.tables_at(version)
-        self._inherited = self.warehouse._at(version)["stored"]
-        self.stored = dict(self._inherited)
+        self.rules = dict(warehouse._release["rules"])
+        self.start_from(warehouse._release["stored"])
+
+    def start_from(self, stored: Mapping[str, dict]) -> None:
+        """Build on a state that `settle` returned, which undoes all that was written since."""
+        self._inherited, self.stored = dict(stored), dict(stored)
+        self.tables = self.warehouse._tables_in(self._as_release())
+
+    def settle(self) -> dict[str, dict]:
+        """Let the next steps build on what has been written so far, and return that state."""
+        self.start_from(self.stored)
+        return self._inherited
+
+    def require(self, *rules: Rule) -> None:
+        """Hold this release and all later ones to rules, in place of their like on a column."""
+        self.rules |= {f"{type(rule).__name__} {rule.table}.{rule.column}": rule for rule in rules}
+
+    def check(self, rules: Sequence[Rule]) -> None:
+        """Raise `ConstraintViolation` if what has been written so far breaks a rule anew."""
+        names = {rule.table for rule in rules}
+        names |= {rule.parent for rule in rules if isinstance(rule, ForeignKey)}
+        published = self.warehouse._release["stored"]
+        changed = [name for name in names if self.stored.get(name) != published.get(name)]
+        after = self.warehouse._tables_in(self._as_release())
+        found = new_violations(rules, {name: self._change(name) for name in changed}, after)
+        in_parallel(self.spark, [partial(enforce, *violations) for violations in found])
 
     def existing(self, name: str) -> DataFrame | None:
         """A table as earlier releases stored it, or None if they did not."""
@@ -196,6 +247,20 @@ class Draft:
         self._extend(name, **written)
         return self.warehouse._scan(**written)
 
+    def edit(self, name: str, touched: Transform, change: Transform) -> None:
+        """Apply a change to just those files of a table that hold a row which `touched` keeps."""
+        schema, folders = self._current(name)
+        table = self.warehouse._scan(schema, folders)
+        located = table.withColumn("_file", table.metadataColumn("_metadata")["file_path"])
+        hit = {files.from_uri(uri) for (uri,) in touched(located).select("_file").distinct().collect()}
+        if not hit:
+            return
+        opened = {*hit, *(file.rpartition("/")[0] for file in hit)}.intersection(folders)
+        kept = [folder for folder in folders if folder not in opened]
+        kept += sorted(_files_of(self.warehouse._scan(schema, sorted(opened))) - hit)
+        written = self._write(name, change(self.warehouse._scan(schema, sorted(hit))))
+        self.stored[name] = {"schema": schema, "folders": kept + written["folders"]}
+
     def append_parts(self, name: str, rows: DataFrame, labels: Mapping[str, Column]) -> None:
         """Like `append`, with one level of folders for each label. The last names the part."""
         self._extend(name, **self._write_parts(name, rows, labels, gather=True))
@@ -253,11 +318,28 @@ class Draft:
         return {"schema": rows.schema.jsonValue(), "folders": folders}
 
     def _extend(self, name: str, schema: dict, folders: list[str]) -> None:
-        before = self.stored.get(name) or self.warehouse._release["source"].get(name)
-        if before:
+        if name in self.stored or name in self.warehouse._release["source"]:
+            old_schema, old_folders = self._current(name)
             types = {field["name"]: field["type"] for field in schema["fields"]}
-            for field in before["schema"]["fields"]:
+            for field in old_schema["fields"]:
                 if types.get(field["name"]) != field["type"]:
                     raise ValueError(f"rows for {name} lack {field['name']} {field['type']}")
-            folders = before["folders"] + folders
+            folders = old_folders + folders
         self.stored[name] = {"schema": schema, "folders": folders}
+
+    def _as_release(self) -> dict:
+        return {**self.warehouse._release, "stored": dict(self.stored)}
+
+    def _current(self, name: str) -> tuple[dict, list[str]]:
+        entry = self.warehouse._entry(self._as_release(), name)
+        return entry["schema"], entry["folders"]
+
+    def _change(self, name: str) -> Change:
+        warehouse, (schema, folders) = self.warehouse, self._current(name)
+        table = warehouse._scan(schema, folders)
+        if not (warehouse.has(name) or name in warehouse._release["source"]):
+            return Change(table, None)
+        published = warehouse.read(name)
+        new, old = _files_of(table), _files_of(published)
+        removed = warehouse._scan(published.schema.jsonValue(), sorted(old - new))
+        return Change(warehouse._scan(schema, sorted(new - old)), removed if old - new else None)

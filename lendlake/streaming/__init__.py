@@ -2,9 +2,10 @@
 
 A job reads the files of its logs that it has not seen yet, `files_per_batch` at a time, stops when
 there are no more, and returns its result. Run it again on the same `output`, which it must have
-to itself, to take up what has arrived since.
+to itself, to take up what has arrived since. The source must be a folder whose files are only ever
+added to; a warehouse, which may rewrite them, is refused.
 
-No row may be dropped for being late, which rules out watermarks, and without them Spark's state
-store could never let go of anything. The state therefore lives in tables, published together with
-the results, and a batch recomputes only the figures that its own rows can affect.
+No row may be dropped for being late, which rules out watermarks. State by key is kept on disk in
+Spark's state store and never expires; state by time lives in tables, published together with the
+results. Either way a batch recomputes only the figures that its own rows can affect.
 """

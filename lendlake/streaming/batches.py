@@ -13,7 +13,8 @@ from lendlake.operators.circulation import LOGS, as_calls
 from lendlake.schema import SCHEMAS
 from lendlake.session import literal_rows, overriding, union_all
 from lendlake.sources.scratch import intermediate_folder, materialize_measuring, scratch_scope
-from lendlake.sources.warehouse import Draft, PartFilter, Warehouse
+from lendlake.sources.tables import table_paths
+from lendlake.sources.warehouse import Draft, PartFilter, Warehouse, is_warehouse
 
 FILES_PER_BATCH = 10_000
 
@@ -38,9 +39,19 @@ def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The rows of a source table, as its files appear."""
-    # A stream needs a folder or a pattern; the pattern also matches a table that is one file.
-    pattern = f"{folder}/{{{name}.parquet}}"
-    return stream_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(pattern)
+    if is_warehouse(spark, folder):
+        raise ValueError(f"{folder} is a warehouse, whose rewritten rows would arrive twice")
+    paths = table_paths(spark, folder)
+    if name not in paths:
+        raise FileNotFoundError(f"no table {name} in {folder}")
+    reader = stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
+    return reader.parquet(as_pattern(paths[name]))
+
+
+def as_pattern(path: str) -> str:
+    """A stream needs a folder or a pattern; this pattern also matches a table that is one file."""
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/{{{name}}}"
 
 
 def call_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

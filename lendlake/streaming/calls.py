@@ -5,7 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.circulation import ISSUE, ISSUED, RETURN, RETURNED, as_requested
+from lendlake.operators.circulation import (
+    ISSUE,
+    ISSUED,
+    RETURN,
+    RETURNED,
+    as_requested,
+    judge_calls,
+)
 from lendlake.operators.loans import with_branch_id
 from lendlake.plans import desk
 from lendlake.session import in_parallel
@@ -193,26 +200,47 @@ def stream_circulation(
 def _apply_in_order(draft: Draft, batch: DataFrame) -> None:
     """Apply a batch of calls as if all calls had come in `seq` order.
 
-    Usually its calls follow all earlier ones and are judged against the current tables. A call
-    that belongs further back can change later outcomes, so the batch then builds on the last
-    release that precedes it and judges the calls since that release again.
+    A call that belongs before the last one handled can change later outcomes, so a batch builds on
+    the last state that precedes all its calls, and judges the calls since then again. Two logs that
+    share a counter overlap a little all the time. Each batch therefore also saves its state before
+    a short tail of calls, and usually only that tail is judged again. No call is ever too late.
     """
-    warehouse = draft.warehouse
-    calls, first, last = materialize_measuring(
-        desk.unhandled(draft, batch), F.min("seq"), F.max("seq")
-    )
-    if first is None and warehouse.has(desk.OUTCOMES):
+    warehouse, seq, kinds = draft.warehouse, F.col("seq"), [ISSUE, RETURN]
+    calls, first, last = materialize_measuring(desk.unhandled(draft, batch), F.min(seq), F.max(seq))
+    if first is None:
+        if not warehouse.has(desk.OUTCOMES):
+            desk.apply_calls(draft, calls, kinds)
         return
 
-    base, marks = warehouse.version, warehouse.marks
-    while marks.get("last_seq") is not None and marks["last_seq"] >= first:
-        base, last = marks["built_on"], max(last, marks["last_seq"])
-        marks = warehouse.marks_at(base)
-    if base != warehouse.version:
+    handled_to = warehouse.marks.get("last_seq", first - 1)
+    version, base = _last_state_before(warehouse, first)
+    if first <= handled_to:
         undone = warehouse.read(desk.OUTCOMES)
-        if marks.get("last_seq") is not None:
-            undone = undone.where(F.col("seq") > marks["last_seq"])
-        calls = calls.unionByName(as_requested(undone))
-        draft.start_from(base)
-    desk.apply_calls(draft, calls, [ISSUE, RETURN])
-    draft.marks.update(built_on=base, last_seq=last)
+        calls = calls.unionByName(as_requested(undone.where(seq > base["seq"]) if base else undone))
+        draft.start_from(base["stored"] if base else {})
+    outcomes, judged_from = materialize_measuring(
+        judge_calls(draft.tables, calls, draft.existing(desk.OUTCOMES)), F.min(seq)
+    )
+
+    # The tail is twice the overlap just seen, but leaves at least half of the work settled.
+    last = max(last, handled_to)
+    span = last - judged_from
+    settled_to = last - min(max(2 * (handled_to - first + 1), span // 20), span // 2)
+    states = []
+    for low, high in ((judged_from, settled_to), (settled_to + 1, last)):
+        if low <= high:
+            written = draft.append(desk.OUTCOMES, outcomes.where(seq.between(low, high)))
+            desk.apply_outcomes(draft, written, kinds)
+            states.append({"seq": high, "stored": draft.settle()})
+    draft.marks.update(built_on=version, first_seq=first, last_seq=last, states=states)
+
+
+def _last_state_before(warehouse: Warehouse, seq: int) -> tuple[int, dict | None]:
+    """The latest saved state that ends before `seq` and lacks no call, and its release."""
+    for version in range(warehouse.version, 0, -1):
+        marks = warehouse.marks_at(version)
+        if usable := [state for state in marks.get("states", []) if state["seq"] < seq]:
+            return version, usable[-1]
+        # Older states lack the calls of this release, and so are good only up to its first.
+        seq = min(seq, marks.get("first_seq", seq))
+    return 0, None

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators.changes import add_column, latest_by_key, update_where
+from lendlake.operators.changes import latest_by_key, update_by_key
 from lendlake.plans.loading import store_records
-from lendlake.schema import BASE_TABLES, MOMENT, NUMBER
+from lendlake.schema import BASE_TABLES
 from lendlake.session import union_all
 from lendlake.sources import Source, delivery, load
 from lendlake.sources.warehouse import Draft, Warehouse
@@ -21,30 +21,27 @@ def stream_address_upserts(
 ) -> DataFrame:
     """Keep the stored `members` current from address changes that may come late or twice.
 
-    Each member carries the time and number of the change applied last, and only a newer change
-    replaces the address.
+    The stream's state is each member's newest change, so an older one never undoes it. A batch
+    rewrites only the files in which an address changes, and notes its members' newest changes in
+    `applied_address_changes`. The result is the members with the time and number of theirs.
     """
     warehouse = Warehouse(spark, output, source)
-    fields = ["changed_at", "seq", "member_address"]
+    applied, key, address = "applied_address_changes", "member_id", "member_address"
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        members = draft.tables.members
-        if "seq" not in members.columns:
-            members = add_column(add_column(members, "changed_at", MOMENT), "seq", NUMBER)
-        change = F.col("change")
-        latest = latest_by_key(batch, ["member_id"]).select(
-            "member_id", F.struct(*fields).alias("change")
+        draft.append(applied, batch.select(key, "newest.changed_at", "newest.seq"))
+        moved = ~F.col(address).eqNullSafe(F.col("newest")[address])
+        draft.edit(
+            "members",
+            lambda members: members.join(batch, key).where(moved),
+            lambda members: update_by_key(members, key, batch.select(key, f"newest.{address}")),
         )
-        updated = update_where(
-            members.join(latest, "member_id", "left"),
-            change > F.struct(*fields),
-            {name: change[name] for name in fields},
-        )
-        draft.replace("members", updated.drop("change"))
 
-    changes = table_stream(spark, source, "address_changes", files_per_batch)
-    drain(changes, warehouse, "address_upserts", upsert)
-    return warehouse.read("members")
+    changes = table_stream(spark, source, "address_changes", files_per_batch).dropna(subset=key)
+    newest = changes.groupBy(key).agg(F.max(F.struct("changed_at", "seq", address)).alias("newest"))
+    drain(newest, warehouse, "address_upserts", upsert, keyed_state=True)
+    members = warehouse.read("members").select(*BASE_TABLES["members"].names)
+    return members.join(latest_by_key(warehouse.read(applied), [key]), key, "left")
 
 
 def stream_csv_intake(
@@ -67,13 +64,15 @@ def stream_csv_intake(
         with warehouse.release() as draft:
             lines = load(spark, source)["import_lines"]
             draft.marks["landing"] = delivery.restore_files(lines, ["return_status"])
-    folder = delivery.table_folder(landing or warehouse.marks["landing"], "return_status")
+    landing = landing or warehouse.marks["landing"]
 
     def take(draft: Draft, batch: DataFrame) -> None:
-        store_records(draft, batch, table, [*schema.names, "file_name"])
+        records = delivery.records_in(batch, schema, landing)
+        store_records(draft, records, table, [*schema.names, "file_name"])
 
-    records = delivery.read_records(stream_reader(spark, files_per_batch), folder, schema)
-    drain(records, warehouse, table, take)
+    folder = delivery.table_folder(landing, "return_status")
+    lines = delivery.read_lines(stream_reader(spark, files_per_batch), folder)
+    drain(lines, warehouse, table, take)
     return (
         union_all([warehouse.read(table), warehouse.read(f"{table}_quarantine")])
         .groupBy("file_name")

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.dates import day_of
-from lendlake.operators.changes import delete_where
 from lendlake.policy import AS_OF, LOAN_DAYS
 from lendlake.reports.branches import branch_totals, sum_by_branch
-from lendlake.session import union_all
-from lendlake.sources.scratch import materialize
+from lendlake.session import in_parallel, union_all
+from lendlake.sources.scratch import materialize_measuring, scratch_scope
 from lendlake.sources.warehouse import Draft, Warehouse
 from lendlake.streaming.batches import FILES_PER_BATCH, drain, table_stream
 
-_WATCHED, _ALERTS, _WITHDRAWN = "watched_loans", "overdue_alerts", "withdrawn_alerts"
+_PENDING, _ALERTS, _WITHDRAWN = "pending_loans", "overdue_alerts", "withdrawn_alerts"
+_ALERT = ("issued_id", "issued_member_id", "due_date")
 
 
 def stream_branch_performance(
@@ -26,38 +26,39 @@ def stream_branch_performance(
 ) -> DataFrame:
     """Keep the stored `branch_performance` report current as loans and returns stream in.
 
-    Each batch notes in `loan_activity` what it brings for each loan id. The report then changes
-    by the entries that those loans have now, less the entries they had before.
+    The stream's state holds each loan and its number of returns. The report changes by the entries
+    that the loans of a batch have now, less those they had without what the batch brought.
     """
-    warehouse = Warehouse(spark, output, source)
-    report, history = "branch_performance", "loan_activity"
+    warehouse, report = Warehouse(spark, output, source), "branch_performance"
 
     def update(draft: Draft, batch: DataFrame) -> None:
-        new = draft.append(history, _activity(batch))
-        earlier = draft.existing(history)
-        if earlier is None:
-            draft.replace(report, branch_totals(_entries(new, 1), draft.tables))
+        now, stored = batch.where("is_state"), draft.existing(report)
+        if stored is None:
+            draft.replace(report, branch_totals(_entries(now, 1), draft.tables))
             return
-        before = materialize(_activity(earlier.join(new, "issued_id", "left_semi")))
-        change = _entries(_activity(before.unionByName(new)), 1).union(_entries(before, -1))
-        figures = draft.tables[report].union(branch_totals(change, draft.tables))
-        draft.replace(report, sum_by_branch(figures))
+        brought = _activity(batch.where(F.isnull("is_state"))).toDF("issued_id", "new", "added")
+        before = now.join(brought.where(F.isnull("new")), "issued_id").withColumn(
+            "returns", F.col("returns") - F.col("added")
+        )
+        change = branch_totals(_entries(now, 1).union(_entries(before, -1)), draft.tables)
+        draft.replace(report, sum_by_branch(stored.union(change)))
 
     loans = table_stream(spark, source, "issued_status", files_per_batch).select(
         "issued_id", F.struct("issued_book_isbn", "issued_emp_id").alias("loan")
     )
     returns = table_stream(spark, source, "return_status", files_per_batch).select(
-        "issued_id", F.lit(1).alias("returns")
+        "issued_id", F.lit(1).cast("long").alias("returns")
     )
-    drain(union_all([loans, returns.dropna()]), warehouse, report, update)
+    events = union_all([loans, returns.dropna()])
+    state = _activity(events).withColumn("is_state", F.lit(True))
+    drain(union_all([state, events]), warehouse, report, update, keyed_state=True)
     return warehouse.read(report)
 
 
-def _activity(rows: DataFrame) -> DataFrame:
-    """One row per loan id: the `loan`, if it is among the rows, and its number of `returns`."""
-    loans, returns = (rows.select("issued_id", name).dropna() for name in ("loan", "returns"))
-    counts = returns.groupBy("issued_id").agg(F.sum("returns").alias("returns"))
-    return loans.join(counts, "issued_id", "full")
+def _activity(events: DataFrame) -> DataFrame:
+    """One row per loan id: the `loan`, if it is among the events, and its number of `returns`."""
+    figures = F.max("loan").alias("loan"), F.sum("returns").alias("returns")
+    return events.groupBy("issued_id").agg(*figures)
 
 
 def _entries(activity: DataFrame, sign: int) -> DataFrame:
@@ -79,11 +80,11 @@ def stream_overdue_alerts(
 ) -> DataFrame:
     """Raise one alert for each loan that was due before `as_of` and not returned by its due date.
 
-    The stream keeps `watched_loans`: loans without a timely return, and returns whose loan has not
-    been seen. Dates in the data never move the clock. Once all that has arrived is taken up, the
-    clock moves to `as_of`, and the loans that are past due move on to `overdue_alerts`. Should a
-    timely return turn up in a later run, its alert is listed in `withdrawn_alerts`. The result is
-    the alerts that stand.
+    The stream's state holds each loan's due date and earliest return, and a batch appends the loans
+    that it touches to `pending_loans`. Dates in the data never move the clock. Once all that has
+    arrived is taken up, the clock moves to `as_of`, and pending loans that are past due move on to
+    `overdue_alerts`. Should a timely return turn up in a later run, its alert is listed once in
+    `withdrawn_alerts`. The result is the alerts that stand.
     """
     warehouse = Warehouse(spark, output)
     warehouse.pin(loan_days=loan_days)
@@ -92,36 +93,44 @@ def stream_overdue_alerts(
     )
     returns = table_stream(spark, source, "return_status", files_per_batch)
     events = [loans.dropna(subset="due_date"), returns.select("issued_id", "return_date").dropna()]
-    drain(union_all(events), warehouse, _ALERTS, _watch)
-    with warehouse.release() as draft:
+    known = (F.min(name).alias(name) for name in ("issued_member_id", "due_date", "return_date"))
+    state = union_all(events).groupBy("issued_id").agg(*known)
+    drain(state, warehouse, _ALERTS, _note_pending, keyed_state=True)
+    with scratch_scope(spark), warehouse.release() as draft:
         _move_clock(draft, day_of(as_of))
-    alerts = warehouse.read(_ALERTS)
-    if warehouse.has(_WITHDRAWN):
-        return alerts.join(warehouse.read(_WITHDRAWN), "issued_id", "left_anti")
-    return alerts
-
-
-def _watch(draft: Draft, batch: DataFrame) -> None:
-    watched = draft.existing(_WATCHED)
-    rows = batch if watched is None else batch.unionByName(watched)
-    first_returns = (
-        rows.dropna(subset="return_date")
-        .groupBy("issued_id")
-        .agg(F.min("return_date").alias("return_date"))
-    )
-    loans = rows.dropna(subset="due_date").drop("return_date")
-    matched = loans.join(first_returns, "issued_id", "full")
-    draft.replace(_WATCHED, delete_where(matched, F.col("return_date") <= F.col("due_date")))
+    return warehouse.read(_ALERTS).join(warehouse.read(_WITHDRAWN), "issued_id", "left_anti")
+
+
+def _note_pending(draft: Draft, batch: DataFrame) -> None:
+    timely = (F.col("return_date") <= F.col("due_date")).eqNullSafe(True).alias("timely")
+    draft.append(_PENDING, batch.dropna(subset="due_date").select(*_ALERT, timely))
 
 
 def _move_clock(draft: Draft, today: date) -> None:
-    watched = draft.tables[_WATCHED]
-    if (raised := draft.existing(_ALERTS)) is not None:
-        answered = raised.join(watched.select("issued_id", "return_date"), "issued_id")
-        draft.replace(_WITHDRAWN, answered.where(F.col("return_date") <= F.col("due_date")))
-    draft.discard(_WATCHED)
-    draft.distribute(
-        watched,
-        F.when(F.col("due_date") < today, _ALERTS).otherwise(_WATCHED),
-        {_ALERTS: ["issued_id", "issued_member_id", "due_date"], _WATCHED: watched.columns},
+    """Settle the pending loans; only those that are out and not yet due stay pending.
+
+    Alerts are stored by the month of their due date, and only the months in question are read.
+    """
+    month = {"due_month": F.date_format("due_date", "yyyy-MM")}
+    timely, past_due = F.col("timely"), F.col("due_date") < today
+    pending, months = materialize_measuring(
+        draft.tables[_PENDING].groupBy(*_ALERT).agg(F.max(timely).alias("timely")),
+        F.collect_set(month["due_month"]),
+    )
+
+    def stored(name: str) -> DataFrame:
+        if draft.warehouse.has(name):
+            return draft.warehouse.read_parts(name, lambda label: label in months)
+        return pending.limit(0)
+
+    missed = pending.where(~timely).join(stored(_ALERTS), "issued_id", "left_anti")
+    answered = pending.where(timely).join(stored(_ALERTS), "issued_id", "left_semi")
+    withdrawals = answered.join(stored(_WITHDRAWN), "issued_id", "left_anti")
+    in_parallel(
+        draft.spark,
+        [
+            lambda: draft.append_parts(_ALERTS, missed.where(past_due).drop("timely"), month),
+            lambda: draft.append_parts(_WITHDRAWN, withdrawals.drop("timely"), month),
+            lambda: draft.replace(_PENDING, missed.where(~past_due)),
+        ],
     )

@@ -17,9 +17,19 @@ from lendlake.statements import statement_of
 
 type Rows = Iterable[Sequence | Mapping]
 
+# DuckDB's types that go by another name here. All whole numbers in results are 64-bit.
+_SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "bigint",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
+
 
 def sample_data(scale: str) -> str:
     """The folder of sample tables at one scale, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -92,9 +102,10 @@ def _same(got: object, want: object) -> bool:
 
 
 def assert_matches_sql(frame: DataFrame, source: str, sql: str) -> None:
-    """The DataFrame must have the columns and rows of a DuckDB query."""
+    """The DataFrame must have the columns, types and rows of a DuckDB query."""
     expected = query(source, sql)
-    assert frame.columns == [column[0] for column in expected.description]
+    types = [(name, str(kind).lower()) for name, kind, *_ in expected.description]
+    assert frame.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in types]
     assert_rows(frame, expected.fetchall())
 
 

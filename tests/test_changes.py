@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.operators import changes, constraints
-from lendlake.operators.constraints import ConstraintViolation
 from lendlake.plans import adhoc, edits
 from lendlake.plans.merges import merge_book_changes
 from lendlake.quality import keys
 from lendlake.session import literal_rows
 from lendlake.sources import Warehouse
+from lendlake.sources.rules import ConstraintViolation
 from tests.support import dataset, rows_of
 
 NOON = datetime(2024, 11, 15, 12)

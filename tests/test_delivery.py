@@ -83,9 +83,8 @@ def test_a_long_file_is_restored_in_pieces_under_one_name(spark):
     lines = [("big +é.csv", n, "branch", f"B{n},,,") for n in range(1, 11)]
     table = literal_rows(spark, lines, SCHEMAS["import_lines"].toDDL())
     landing = delivery.restore_files(table, ["branch"], piece_lines=4)
-    schema = BASE_TABLES["branch"]
-    records = delivery.read_records(spark.read, delivery.table_folder(landing, "branch"), schema)
-    assert len(records.inputFiles()) == 3
+    records = delivery.landed_records(spark, landing, "branch")
+    assert sum("table_name=branch" in file for file in records.inputFiles()) == 3
     expected = [("big +é.csv", f"B{n}") for n in range(2, 11)]
     assert_rows(records.select("file_name", "branch_id"), expected)
 
@@ -156,3 +155,30 @@ def test_the_intake_takes_each_file_once(spark, empty_source, tmp_path, output):
     summary = stream_csv_intake(spark, empty_source, output, landing=landing)
     day = date(2024, 1, 2)
     assert rows_of(summary) == [("a.csv", 1, 1, day, day), ("b.csv", 1, 0, None, None)]
+
+
+def test_a_header_must_name_the_columns_in_order_but_need_not_be_quoted(spark, tmp_path):
+    swapped = "member_id,member_address,member_name,reg_date"
+    (tmp_path / "members_a.csv").write_text(f"{swapped}\r\nM1,1 Oak St,Ann,\r\n")
+    bare = ",".join(BASE_TABLES["members"].names)
+    (tmp_path / "members_b.csv").write_text(f"{bare}\nM2,Bo,,", encoding="utf-8-sig")
+    records = delivery.landed_records(spark, str(tmp_path), "members")
+    assert rows_of(records.where("malformed"), "line") == [("M1,1 Oak St,Ann,",), (swapped,)]
+    assert rows_of(records.where("NOT malformed"), "member_name") == [("Bo",)]
+    with pytest.raises(Exception, match="malformed record in members_a.csv"):
+        delivery.ingest_csv(spark, str(tmp_path), BASE_TABLES["members"]).collect()
+
+
+@pytest.mark.parametrize("restored", [False, True])
+def test_blank_lines_quoted_returns_and_long_names_come_through(spark, tmp_path, restored):
+    name, lines = "выдача" * 20 + ".csv", ["  ", 'B1,,"a\rb",', "\t"]
+    if restored:
+        numbered = [(name, number, "branch", line) for number, line in enumerate(lines, start=2)]
+        table = literal_rows(spark, numbered, SCHEMAS["import_lines"].toDDL())
+        landing = delivery.restore_files(table, ["branch"])
+    else:
+        landing = deliver(tmp_path, "branch", name, *lines)
+    records = delivery.landed_records(spark, landing, "branch")
+    expected = [(name, line, line.isspace()) for line in lines]
+    assert_rows(records.select("file_name", "line", "malformed"), expected)
+    assert rows_of(records.where("NOT malformed"), "branch_address") == [("a\rb",)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.constraints import foreign_key_violations
 from lendlake.operators.joins import join_back, repeated_join
 from lendlake.plans.loading import publish_tables
 from lendlake.policy import AS_OF
@@ -60,6 +61,11 @@ def test_bucketed_loans_and_returns_join_without_a_shuffle(spark, odd_source):
     assert_as_stated(still_out, odd_source, overdue.unreturned_books)
 
 
+def test_orphans_are_listed_without_shuffling_a_row(tables):
+    plan = plan_of(foreign_key_violations(tables))
+    assert "hashpartitioning" not in plan and plan.count("issued_status.parquet") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, tables):
     assert "TakeOrderedAndProject" in plan_of(staff.top_employees(spark, tables))
     assert "row_number(), 10, Partial" in plan_of(branches.top_titles_per_branch(spark, tables))

@@ -12,7 +12,7 @@ from lendlake.plans.loading import publish_tables
 from lendlake.reports.catalogue import expensive_books
 from lendlake.reports.ledger import loan_ledger
 from lendlake.schema import BASE_TABLES
-from lendlake.sources import Tables, Warehouse, catalog, load, scratch
+from lendlake.sources import Tables, Warehouse, catalog, files, load, scratch
 from tests.support import add_file, dataset, rows_of
 
 
@@ -150,3 +150,17 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(named) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_intermediate_tables_are_ever_removed(spark, odd_source):
+    def is_there(table) -> bool:
+        return files.exists(spark, table.inputFiles()[0])
+
+    given = load(spark, odd_source).books
+    freed, lasting = scratch.materialize_all(spark.range(1), spark.range(1))
+    with scratch.scratch_scope(spark):
+        scoped = scratch.materialize_all(spark.range(1))
+    scratch.free(given, freed)
+    assert list(map(is_there, (given, freed, lasting, *scoped))) == [True, False, True, False]
+    with pytest.raises(ValueError, match="not made by this process"):
+        files.remove_temporary(spark, odd_source)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lendlake.sources import Warehouse, files
-from lendlake.streaming import calls, intake, loans
+from lendlake.streaming import batches, calls, intake, loans
 from tests.desk_model import Desk
 from tests.odd_rows import odd_tables
 from tests.support import add_file, assert_as_stated, dataset, rows_of, settings
@@ -68,14 +68,14 @@ def test_a_batch_of_nothing_but_redeliveries_changes_nothing(spark, tmp_path, jo
 
 def test_a_late_call_undoes_only_the_batches_after_it(spark, tmp_path, output):
     tables = odd_tables(seed=4)
-    batches = [range(-5, 100), [*range(100, 150), *range(170, 300)], range(90, 170), range(9)]
+    arrivals = [range(-5, 100), [*range(100, 150), *range(170, 300)], range(90, 170), range(9)]
 
     def part(name: str, seqs) -> list[tuple]:
         return [call for call in tables[name] if call[0] in seqs]
 
-    first = {name: part(name, batches[0]) for name in CALL_LOGS}
+    first = {name: part(name, arrivals[0]) for name in CALL_LOGS}
     source = dataset(tmp_path / "source", **tables | first)
-    for seqs in batches[1:]:
+    for seqs in arrivals[1:]:
         for name in CALL_LOGS:
             add_file(source, name, part(name, seqs))
     calls.stream_circulation(spark, source, output, files_per_batch=1)
@@ -84,6 +84,48 @@ def test_a_late_call_undoes_only_the_batches_after_it(spark, tmp_path, output):
     Desk(source, ["issue", "return"]).assert_stored_in(warehouse)
 
 
+def rows_written(spark, output: str, table: str, version: int) -> int:
+    return spark.read.parquet(f"{output}/{table}/{version:06d}-*").count()
+
+
+def test_overlapping_batches_redo_only_a_short_tail(spark, tmp_path, output):
+    tables = odd_tables(seed=6)
+    source = dataset(tmp_path / "source", **tables | dict.fromkeys(CALL_LOGS, ()))
+    very_late = 77
+    for batch in range(10):
+        for name, lag in zip(CALL_LOGS, (0, 2), strict=True):
+            due = (call for call in tables[name] if (call[0] + 5 + lag) // 31 == batch)
+            add_file(source, name, [call for call in due if call[0] != very_late])
+    for name in CALL_LOGS:
+        add_file(source, name, [call for call in tables[name] if call[0] == very_late])
+    calls.stream_circulation(spark, source, output, files_per_batch=1)
+    assert max(rows_written(spark, output, "call_outcomes", n) for n in range(2, 12)) < 1.2 * 62
+    Desk(source, ["issue", "return"]).assert_stored_in(Warehouse(spark, output))
+
+
+def test_a_small_batch_after_a_large_history_touches_only_its_own_keys(spark, tmp_path, monkeypatch):
+    source = dataset(tmp_path / "source", **odd_tables(seed=7))
+    add_file(source, "members", [("alone in a file",)])
+    jobs = (intake.stream_address_upserts, loans.stream_branch_performance, loans.stream_overdue_alerts)
+    for job in jobs:
+        job(spark, source, str(tmp_path / job.__name__))
+    add_file(source, "address_changes", [(999, SUNDAY_NIGHT, "alone in a file", "Lane")])
+    add_file(source, "return_status", [("one more", "IS7", None, date(1960, 1, 1))])
+
+    reopen, sizes = batches._in_session, []
+
+    def measured(session, batch):
+        rows = reopen(session, batch)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(batches, "_in_session", measured)
+    for job in jobs:
+        assert_as_stated(job(spark, source, str(tmp_path / job.__name__)), source, job)
+    assert sizes == [1, 2, 1]
+    assert rows_written(spark, str(tmp_path / "stream_address_upserts"), "members", 2) == 1
+
+
 def test_a_late_call_joins_two_visits_across_weeks(spark, tmp_path, output):
     def call(seq: int, minutes: int) -> tuple:
         return seq, SUNDAY_NIGHT + timedelta(minutes=minutes), None, "M1"
@@ -113,7 +155,10 @@ def test_an_alert_is_raised_once_and_withdrawn_only_by_a_timely_return(spark, tm
     back = [("R1", "timely", None, date(2024, 1, 31)), ("R2", "late", None, date(2024, 2, 1))]
     add_file(source, "return_status", back)
     assert standing(date(2024, 3, 1)) == standing(date(2024, 4, 1)) == [("late",)]
+    add_file(source, "return_status", [("R3", "timely", None, date(2024, 1, 5))])
+    assert standing(date(2024, 4, 1)) == [("late",)]
     assert Warehouse(spark, output).read("overdue_alerts").count() == 2
+    assert Warehouse(spark, output).read("withdrawn_alerts").count() == 1
 
 
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, output):
