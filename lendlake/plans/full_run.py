@@ -11,6 +11,7 @@ from lendlake.functions.money import TOTAL, total_or_zero
 from lendlake.operators.circulation import ISSUE, RETURN
 from lendlake.operators.constraints import foreign_key_violations, primary_key_violations
 from lendlake.plans import desk, edits
+from lendlake.plans.database import REPORTS
 from lendlake.policy import AVAILABLE, DAMAGED
 from lendlake.reports.branches import performance_figures
 from lendlake.reports.catalogue import books_priced_above, issue_counts
@@ -23,14 +24,6 @@ from lendlake.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
-REPORTS = (
-    "book_issue_summary",
-    "expensive_books",
-    "branch_performance",
-    "active_members",
-    "overdue_loan_details",
-)
-
 
 def full_lending_run(
     spark: SparkSession,

@@ -9,7 +9,7 @@ WITH checked AS (
                CAST(TRY_CAST(f AS DECIMAL(10, 2)) AS VARCHAR), f) FOR f, i IN fields] AS typed
     FROM {{sources/delivered_records}}
 )
-SELECT table_name, fields,
+SELECT table_name, fields, typed,
        CASE WHEN fault IS NOT NULL THEN fault
             WHEN count(DISTINCT typed) OVER same_key > 1 THEN 'conflicting'
             WHEN row_number() OVER same_key > 1 THEN 'repeated'

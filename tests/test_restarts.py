@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from lendlake.operators.constraints import foreign_key_violations
-from lendlake.plans import edits, full_run, merges, repairs, upkeep
+from lendlake.plans import database, edits, full_run, merges, repairs, upkeep
 from lendlake.reports.catalogue import issue_counts
 from lendlake.schema import BASE_TABLES
 from lendlake.sources import Warehouse, load
@@ -26,7 +26,7 @@ def test_a_full_run_stopped_at_every_step_ends_the_same(
         assert_as_stated(totals, odd_source, full_run.full_lending_run)
     assert Warehouse(spark, output).version == len(steps)
     stored = {table.name.removesuffix("_parts") for table in spark.catalog.listTables("nightly")}
-    assert stored == {*BASE_TABLES, *full_run.REPORTS, "call_outcomes", "member_fines"}
+    assert stored == {*BASE_TABLES, *database.REPORTS, "call_outcomes", "member_fines"}
     with pytest.raises(ValueError, match="holds a run with"):
         full_run.full_lending_run(spark, odd_source, output, as_of=date(2025, 3, 1))
 
