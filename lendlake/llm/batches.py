@@ -83,7 +83,8 @@ class Batches:
             # A last slot beyond all others gives every search a place to end.
             slots = np.append(_unpacked(repeated["slots"], np.uint64), ~np.uint64(0))
             order = np.argsort(slots, kind="stable")
-            slots, totals = slots[order], np.append(_unpacked(repeated["totals"], np.int64), 1)[order]
+            totals = np.append(_unpacked(repeated["totals"], np.int64), 1)[order]
+            slots = slots[order]
 
             def counts(keys: np.ndarray) -> np.ndarray:
                 wanted = _slots(keys, shards)

@@ -174,9 +174,9 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     if long_ones.isEmpty():
         return whole
 
-    # The row id spreads even identical rows over ranges.
-    long_turns = join_back(turns, long_ones, "conv_id").withColumn(
-        "row", F.monotonically_increasing_id()
+    # The row id spreads even identical rows over ranges. Given before a shuffle, it is repeatable.
+    long_turns = join_back(
+        turns.withColumn("row", F.monotonically_increasing_id()), long_ones, "conv_id"
     )
     order = ["unnumbered", "turn", "role", "text", "row"]
     numbered = OrderedGroups.of(long_turns, ["conv_id"], order).scan(number=sum_before(F.lit(1)))

@@ -18,7 +18,7 @@ from lendlake.operators.joins import broadcast_if_few, join_back, never_broadcas
 from lendlake.sources import files
 from lendlake.sources.scratch import intermediate_folder, materialize
 from lendlake.sources.warehouse import Draft, Warehouse
-from lendlake.streaming.batches import FILES_PER_BATCH, drain, stream_reader
+from lendlake.streaming.batches import FILES_PER_BATCH, as_pattern, drain, stream_reader
 
 _LEDGER = "arrivals"
 
@@ -90,10 +90,8 @@ def _fingerprint(
     spark: SparkSession, path: str, output: str, digest: Callable, files_per_batch: int
 ) -> DataFrame:
     """Log a narrow row for each new document, reading its text once, and stream that log."""
-    parent, _, name = path.rpartition("/")
     schema = spark.read.parquet(path).schema
-    # A stream needs a folder or a pattern; the pattern also matches a table that is one file.
-    docs = stream_reader(spark, files_per_batch).schema(schema).parquet(f"{parent}/{{{name}}}")
+    docs = stream_reader(spark, files_per_batch).schema(schema).parquet(as_pattern(path))
     prints = docs.select(
         doc_id(),
         _locator(docs).alias("locator"),

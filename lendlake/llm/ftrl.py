@@ -31,7 +31,7 @@ class Ftrl:
     def fit(
         self, examples: Iterable[tuple[np.ndarray, np.ndarray, float]], dimensions: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from `(distinct coordinates, values, label)` in turn; return the non-zero weights."""
+        """Learn from `(distinct coordinates, values, label)` in turn; return non-zero weights."""
         pull, squares = np.zeros((2, dimensions), np.float32)
         for at, values, label in examples:
             old_pull, old_squares = pull[at], squares[at]

@@ -69,7 +69,7 @@ def near_duplicate_groups(
         .dropDuplicates(["digest"])
         .withColumn("node", F.monotonically_increasing_id())
     )
-    labels = _labels(sets, scheme.percent, tile_shingles).join(sets.select("node", "digest"), "node")
+    labels = _labels(sets, scheme.percent, tile_shingles).join(sets[["node", "digest"]], "node")
 
     alone = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "row_key"))
     group = F.struct("label", F.when(F.isnull("label"), F.col("digest")), alone)

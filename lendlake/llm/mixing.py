@@ -106,8 +106,8 @@ def mix_sources(
 def cyclic_weights(docs: DataFrame, period: int = 3) -> DataFrame:
     """Weights 1, 2, ... `period`, 1, 2, ... for the sources in code point order, null last."""
     sources = docs.select(F.col("source").cast("string").alias("source")).distinct()
-    ordered = OrderedGroups.of(sources.withColumn("last", F.isnull("source")), [], ["last", "source"])
-    ranked = ordered.scan(rank=sum_before(F.lit(1)))
+    flagged = sources.withColumn("last", F.isnull("source"))
+    ranked = OrderedGroups.of(flagged, [], ["last", "source"]).scan(rank=sum_before(F.lit(1)))
     return ranked.select("source", (F.col("rank") % period + 1).alias("weight"))
 
 
@@ -130,8 +130,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     scanned = OrderedGroups.of(wanted, [], ["dry_at", "source"]).scan(
         spent=sum_before(F.col("cap")), served=sum_before(F.col("weight"))
     )
-    left_per_weight = F.try_divide(budget * all_words - F.col("spent"), all_weight - F.col("served"))
-    level = scanned.agg(F.max(left_per_weight)).first()[0] or 0.0
+    words_left, weight_left = budget * all_words - F.col("spent"), all_weight - F.col("served")
+    level = scanned.agg(F.max(F.try_divide(words_left, weight_left))).first()[0] or 0.0
     return sources.withColumn("target", F.least("cap", F.col("weight") * level)).drop("cap")
 
 

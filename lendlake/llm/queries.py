@@ -93,7 +93,7 @@ def exact_copy_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words that a mix of the corpus's own size takes from each document, at weights 1, 2, 3."""
+    """The words that a mix as large as the corpus takes from each document, at weights 1, 2, 3."""
     docs = _documents(spark, sf_dir, "source")
     usage = mix_sources(docs, cyclic_weights(docs)).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
@@ -111,7 +111,7 @@ def repeated_substring_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def licence_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per document: where the base phrases stand, all licence labels, and how much they restrict."""
+    """Per document: where the base phrases stand, all licence labels, and their restriction."""
     base = F.filter("notices", lambda notice: notice["phrase"].isin(*BASE_PHRASES))
     return scan_licences(_documents(spark, sf_dir)).select(
         "doc_id",

@@ -17,7 +17,7 @@ from lendlake.llm.corpus import let, whole_text, with_fields
 
 @dataclass(frozen=True)
 class Form:
-    """A known form of secret. A match counts if its `group` has at least `min_length` characters."""
+    """A known form of secret. A match counts if its `group` is `min_length` or longer."""
 
     kind: str
     pattern: str
@@ -189,16 +189,15 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
     """Running sums or maxima of a non-empty array, by doubling: n log n steps rather than n²."""
 
     def double(partial: Column, power: Column) -> Column:
-        reach = F.pow(2, power).cast("int")
-        return F.transform(
-            partial, lambda value, place: combine(value, F.zeroifnull(F.get(partial, place - reach)))
-        )
+        def with_earlier(value: Column, place: Column) -> Column:
+            return combine(value, F.zeroifnull(F.get(partial, place - F.pow(2, power).cast("int"))))
 
-    return let(values, lambda v: F.aggregate(F.sequence(F.lit(0), _log2(F.size(v))), v, double))
+        return F.transform(partial, with_earlier)
 
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start)).cast("int")), start, double)
 
-def _log2(number: Column) -> Column:
-    return F.log2(number).cast("int")
+    return let(values, scan)
 
 
 def _redacted(text: Column, spans: Column, mask: str) -> Column:

@@ -67,8 +67,8 @@ def folder_of(spark: SparkSession, folder: Path, docs: Iterable[Sequence], label
 
 
 def sample_docs(scale: str) -> list[Doc]:
-    path = f"{sample_data(scale)}/documents.parquet"
-    return list(zip(*pq.read_table(path, columns=["doc_id", "text", "source"]).to_pydict().values()))
+    table = pq.read_table(f"{sample_data(scale)}/documents.parquet")
+    return [(row["doc_id"], row["text"], row["source"]) for row in table.to_pylist()]
 
 
 def id_order(doc_id: int | None) -> tuple:

@@ -14,7 +14,7 @@ from lendlake.llm.chat import format_conversations, locate_turns
 from lendlake.llm.chat_audit import read_back
 from lendlake.session import literal_rows
 from tests.llm.support import CLASHING, id_order
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 PIECES = ["\\", "#", "###", "</turn>", "<", "/turn>", ": ", ":", " ", "\n", "a", "b", "📚"]
 HOSTILE = st.lists(st.sampled_from(PIECES), max_size=8).map("".join)
@@ -76,7 +76,7 @@ def test_parts_of_a_template_with_preamble_and_trailer_join_up(spark):
 
     turns = TURNS * 3 + TURNS[:1]
     rows = turns_frame(spark, [(1, n, *turn) for n, turn in enumerate(turns)])
-    parts = format_conversations(rows, framed, lambda turn: turn, part_turns=4).sort("part").collect()
+    parts = sorted(format_conversations(rows, framed, lambda turn: turn, part_turns=4).collect())
     assert "".join(part.formatted for part in parts) == framed(turns)
     learned = [part.formatted[slice(*span)] for part in parts for span in part.loss_spans]
     assert learned == ["[hm]b>", "[so]ab"] * 3

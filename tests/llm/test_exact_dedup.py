@@ -4,12 +4,14 @@ import random
 from collections import defaultdict
 from hashlib import sha256
 
+import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lendlake.llm.exact_dedup import drop_exact_copies, stream_exact_copies
 from lendlake.llm.queries import exact_copy_groups
+from lendlake.statements import statement_of
 from tests.llm.support import frame, id_order, odd_docs, words
 from tests.support import assert_rows, rows_of
 
@@ -27,7 +29,11 @@ def verdicts(docs) -> list[tuple]:
 
 def test_groups_match_a_plain_grouping(spark, corpus):
     folder, docs = corpus
-    assert_rows(exact_copy_groups(spark, folder), verdicts(docs))
+    groups = exact_copy_groups(spark, folder)
+    assert_rows(groups, verdicts(docs))
+    connection = duckdb.connect()
+    connection.register("documents", frame(spark, docs).select("doc_id", "text").toArrow())
+    assert_rows(groups, connection.execute(statement_of(exact_copy_groups)).fetchall())
 
 
 def test_colliding_digests_merge_nothing_across_batches_and_restarts(

@@ -72,9 +72,9 @@ def test_expressions_agree_with_their_trees():
 
     def tree(depth: int) -> tuple[str, float, str]:
         if not depth:
-            return *rng.choice([("MIT", 0.2), ("MPL-2.0", 0.5), ("GPL-3.0", 0.7), ("0BSD", 0.0)]), ""
+            return *rng.choice([("MIT", 0.2), ("MPL-2.0", 0.5), ("GPL", 0.7), ("0BSD", 0.0)]), ""
         operator, sides = rng.choice(["AND", "OR"]), [tree(rng.randrange(depth)) for _ in "lr"]
-        texts = [f"({text})" if (operator, top) == ("AND", "OR") else text for text, _, top in sides]
+        texts = [f"({text})" if top == "OR" != operator else text for text, _, top in sides]
         value = (max if operator == "AND" else min)(value for _, value, _ in sides)
         return f" {operator} ".join(texts), value, operator
 

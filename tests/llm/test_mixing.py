@@ -37,7 +37,9 @@ def test_each_source_gives_its_target(spark, corpus):
     for _, text, source in docs:
         sizes[source] += len(words(text))
     wanted, mix = targets(sizes), source_mix(spark, folder)
-    expected = [(n, len(words(text)), sizes[source], wanted[source], source) for n, text, source in docs]
+    expected = [
+        (n, len(words(text)), sizes[source], wanted[source], source) for n, text, source in docs
+    ]
     assert_rows(mix.drop("taken"), expected)
     for source, size, given in rows_of(mix, "source", "size", "taken"):
         assert 0 <= given <= 3 * size

@@ -49,7 +49,8 @@ def test_pieces_tile_the_sequences_and_the_documents(spark, corpus, ids_of):
         place += length
         current.append((start, length, crc))
         if start + length == total:
-            unpacked.remove(next(doc for doc in unpacked if doc[0] == doc_id and fits(doc[1], current)))
+            matching = (doc for doc in unpacked if doc[0] == doc_id and fits(doc[1], current))
+            unpacked.remove(next(matching))
             current = []
     assert not unpacked and not current
 
