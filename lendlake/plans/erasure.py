@@ -42,12 +42,11 @@ def erase_lapsed_members(
         erased = draft.replace(_LOG, _lapsed(tables, before))
         borrowers = erased.select(F.col("member_id").alias("issued_member_id"))
         flagged = flag_listed(tables.loans, borrowers, "issued_member_id", "erased")
+        unlinked = update_where(flagged, F.col("erased"), {"issued_member_id": None})
         members, changes, loans = draft.replace_all(
-            members=tables.members.join(erased, "member_id", "left_anti"),
+            members=_without(tables.members, erased),
             address_changes=_without(tables["address_changes"], erased),
-            issued_status=update_where(flagged, F.col("erased"), {"issued_member_id": None}).drop(
-                "erased"
-            ),
+            issued_status=unlinked.drop("erased"),
         )
         holders = members, changes, loans.withColumnRenamed("issued_member_id", "member_id")
         remaining = union_all(rows.select("member_id") for rows in holders).distinct()
@@ -66,7 +65,7 @@ def _lapsed(tables: Tables, before: date) -> DataFrame:
         .groupBy(F.col("issued_member_id").alias("member_id"))
         .agg(F.count("*").alias("loans_unlinked"), F.bool_and(long_closed).alias("idle"))
     )
-    moves = tables["address_changes"].groupBy("member_id").agg(F.count("*").alias("changes_deleted"))
+    moves = tables["address_changes"].groupBy("member_id").count()
     callers = distinct_keys(tables["issue_requests"], "issued_member_id").toDF("member_id")
     return (
         tables.members.where(F.col("reg_date") < before)
@@ -74,7 +73,7 @@ def _lapsed(tables: Tables, before: date) -> DataFrame:
         .join(callers, "member_id", "left_anti")
         .join(loans, "member_id", "left")
         .where(~F.col("idle").eqNullSafe(False))
-        .join(moves, "member_id", "left")
+        .join(moves.toDF("member_id", "changes_deleted"), "member_id", "left")
         .drop("idle")
         .fillna(0)
     )

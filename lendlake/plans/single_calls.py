@@ -72,7 +72,9 @@ def return_book(
     return _call(spark, source, RETURN, as_of, return_id, issued_id, quality)
 
 
-def _call(spark: SparkSession, location: str, kind: str, day: date, *values: str | None) -> DataFrame:
+def _call(
+    spark: SparkSession, location: str, kind: str, day: date, *values: str | None
+) -> DataFrame:
     warehouse = Warehouse.reopen(spark, location)
     entry = (0, datetime.combine(day, time()), *values)
     call = circulation.as_calls(literal_rows(spark, [entry], SCHEMAS[LOGS[kind]].toDDL()), kind)

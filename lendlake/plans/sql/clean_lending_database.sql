@@ -21,7 +21,9 @@ returns AS (
     SELECT return_id, issued_id, coalesce(kept_id, issued_id) AS loan
     FROM return_status LEFT JOIN loans USING (issued_id)
 ),
-damaged AS (SELECT coalesce(kept_id, issued_id) FROM damage_reports LEFT JOIN loans USING (issued_id)),
+damaged AS (
+    SELECT coalesce(kept_id, issued_id) FROM damage_reports LEFT JOIN loans USING (issued_id)
+),
 staff AS (FROM employees WHERE branch_id IS NULL OR branch_id IN (SELECT branch_id FROM branch)),
 sound AS (
     FROM kept
@@ -37,6 +39,7 @@ UNION ALL SELECT 'return_status', return_id, 'damaged' FROM returns WHERE loan I
 UNION ALL SELECT 'books', isbn, 'reflagged' FROM books JOIN kept ON book = isbn
           GROUP BY isbn, status HAVING status IS DISTINCT FROM if(bool_and(has_return), 'yes', 'no')
 UNION ALL SELECT 'employees', emp_id, 'quarantined' FROM employees ANTI JOIN staff USING (emp_id)
-UNION ALL SELECT 'issued_status', issued_id, 'quarantined' FROM kept ANTI JOIN sound USING (issued_id)
+UNION ALL SELECT 'issued_status', issued_id, 'quarantined'
+          FROM kept ANTI JOIN sound USING (issued_id)
 UNION ALL SELECT 'return_status', return_id, 'quarantined' FROM returns
           WHERE loan IS NOT NULL AND loan NOT IN (SELECT issued_id FROM sound)

@@ -38,10 +38,10 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str | list[str]
     """Every line of some files, as a batch or a stream. Only LF or CRLF ends a line."""
     text = reader.option("lineSep", "\n").text(path)
     encoded_name = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    line = F.col("value")
+    line, file_name = F.col("value"), F.url_decode(encoded_name).alias("file_name")
     return text.select(
         F.col("_metadata.file_path").alias("file"),
-        F.col("piece") if "piece" in text.columns else F.url_decode(encoded_name).alias("file_name"),
+        F.col("piece") if "piece" in text.columns else file_name,
         (F.col("_metadata.file_block_start") == 0).alias("in_first_block"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
     )

@@ -46,7 +46,7 @@ class Tables:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, whole: bool = False) -> Self:
-        """The tables of a folder. Declared ones have just their declared columns, unless `whole`."""
+        """The tables of a folder; unless `whole`, declared ones have no other columns."""
         paths = table_paths(spark, folder)
 
         def open_table(name: str) -> DataFrame:

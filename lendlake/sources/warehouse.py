@@ -252,7 +252,9 @@ class Draft:
         schema, folders = self._current(name)
         table = self.warehouse._scan(schema, folders)
         located = table.withColumn("_file", table.metadataColumn("_metadata")["file_path"])
-        hit = {files.from_uri(uri) for (uri,) in touched(located).select("_file").distinct().collect()}
+        # At most one row for each file of the table, all of which Spark has listed here already.
+        found = touched(located).select("_file").distinct().collect()
+        hit = {files.from_uri(uri) for (uri,) in found}
         if not hit:
             return
         opened = {*hit, *(file.rpartition("/")[0] for file in hit)}.intersection(folders)

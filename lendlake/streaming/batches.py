@@ -106,7 +106,7 @@ def drain(
 
 
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Write a batch once and reopen it; a stateful stream's own session cannot split skewed joins."""
+    """Write a batch once and reopen it, as a stateful stream's own session splits no hot keys."""
     folder = intermediate_folder(spark)
     batch.write.parquet(folder)
     return spark.read.schema(batch.schema).parquet(folder)

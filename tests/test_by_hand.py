@@ -18,7 +18,7 @@ def network(tmp_path_factory):
     return dataset(
         tmp_path_factory.mktemp("network"),
         branch=[("B1",), ("B2",)],
-        employees=[{"emp_id": f"E{n}", "branch_id": "B2" if n == 3 else "B1"} for n in (1, 2, 3, 4)],
+        employees=[(f"E{n}", None, None, None, "B2" if n == 3 else "B1") for n in (1, 2, 3, 4)],
         members=[
             ("M1", None, "Old St", date(2024, 1, 15)),
             ("M2", None, None, date(2024, 1, 31)),

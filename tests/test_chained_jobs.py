@@ -102,7 +102,8 @@ def test_small_changes_leave_the_other_files_alone(spark, three_files, output):
     inserted = set(adhoc.insert_named_columns(warehouse, "issued_status", loan).inputFiles())
     assert before < inserted
     remaining = edits.delete_loan(spark, three_files, output, issued_id="L12")
-    assert [Path(file).name for file in inserted - set(remaining.inputFiles())] == ["part-002.parquet"]
+    replaced = inserted - set(remaining.inputFiles())
+    assert [Path(file).name for file in replaced] == ["part-002.parquet"]
     assert remaining.count() == 12
     with pytest.raises(ConstraintViolation, match="primary key"):
         adhoc.insert_named_columns(Warehouse(spark, output), "issued_status", loan)

@@ -30,7 +30,8 @@ LOGS = ("book_changes", "address_changes", "issue_requests", "return_requests")
 
 def test_a_later_session_finds_everything_by_the_location_alone(spark, odd_source, output):
     database.store_database(Warehouse(spark, output, odd_source))
-    assert all(output in folder for n in BASE_TABLES for folder in Warehouse(spark, output).folders(n))
+    stored = load(spark, output)
+    assert all(output in file for name in BASE_TABLES for file in stored[name].inputFiles())
     selects = {name: f"FROM {name}" for name in BASE_TABLES}
     selects |= {name: statement_of(all_jobs()[name]) for name in database.REPORTS}
     selects["member_fines"] = f"""
@@ -61,13 +62,14 @@ def test_single_calls_act_at_once_and_refusals_change_nothing(spark, empty_sourc
         database.store_base_tables(draft)
     main(["insert_book", output, "--isbn", "K1", "--title", "Odes", "--price", "2.50"])
     assert "inserted" in capsys.readouterr().out
+    issue, take_back = single_calls.issue_book, single_calls.return_book
     calls = [
         (single_calls.insert_book, {"isbn": "K1"}, "refused", "yes"),
-        (single_calls.issue_book, {"issued_id": "L1", "isbn": "K1", "emp_id": "?"}, "invalid", "yes"),
-        (single_calls.issue_book, {"issued_id": "L1", "isbn": "K1"}, "issued", "no"),
-        (single_calls.issue_book, {"issued_id": "L2", "isbn": "K1"}, "unavailable", "no"),
-        (single_calls.return_book, {"return_id": "R1", "issued_id": "L2"}, "unknown_loan", "no"),
-        (single_calls.return_book, {"return_id": "R1", "issued_id": "L1"}, "returned", "yes"),
+        (issue, {"issued_id": "L1", "isbn": "K1", "emp_id": "?"}, "invalid", "yes"),
+        (issue, {"issued_id": "L1", "isbn": "K1"}, "issued", "no"),
+        (issue, {"issued_id": "L2", "isbn": "K1"}, "unavailable", "no"),
+        (take_back, {"return_id": "R1", "issued_id": "L2"}, "unknown_loan", "no"),
+        (take_back, {"return_id": "R1", "issued_id": "L1"}, "returned", "yes"),
     ]
     for job, arguments, outcome, status in calls:
         assert rows_of(job(spark, output, **arguments), "outcome") == [(outcome,)]
@@ -84,15 +86,17 @@ def closed_by_hand(folder: Path, tables: dict, days: list[date]) -> list[tuple]:
         logs = {name: [row for row in tables[name] if since <= row[1] < until] for name in LOGS}
         opening = dataset(folder / f"{day} opening", **tables | logs)
         books = query(opening, statement("plans/merge_book_changes")).fetchall()
-        desk = Desk(dataset(folder / str(day), **tables | logs | {"books": books}), ["issue", "return"])
+        edited = dataset(folder / f"{day} edited", **tables | logs | {"books": books})
+        desk = Desk(edited, ["issue", "return"])
         old_loans, old_returns = len(tables["issued_status"]), len(tables["return_status"])
         loans, returns = list(desk.loans.values()), list(desk.returns.values())
-        tables = tables | {"books": desk.books.values(), "issued_status": loans, "return_status": returns}
+        tables |= {"books": desk.books.values(), "issued_status": loans, "return_status": returns}
 
         sums = defaultdict(lambda: [0, 0, Decimal(0), 0, Decimal(0)])
         back = {row["issued_id"] for row in returns}
         for place, loan in enumerate(loans):
-            own, age = sums[branch_of.get(loan["issued_emp_id"])], day - (loan["issued_date"] or day)
+            own = sums[branch_of.get(loan["issued_emp_id"])]
+            age = day - (loan["issued_date"] or day)
             if place >= old_loans:
                 own[0] += 1
                 own[2] += desk.books[loan["issued_book_isbn"]]["rental_price"] or 0
@@ -127,8 +131,8 @@ def test_cleaning_leaves_no_orphan_and_loses_no_row(spark, odd_source, output):
     warehouse = Warehouse(spark, output)
     assert warehouse.version == 1
     for name, schema in BASE_TABLES.items():
-        places = [name, f"{name}_orphans", *["merged_loans"] * (name == "issued_status")]
-        tables = (warehouse.read(place) for place in places if place == name or warehouse.has(place))
+        aside = [f"{name}_orphans", *["merged_loans"] * (name == "issued_status")]
+        tables = map(warehouse.read, [name, *filter(warehouse.has, aside)])
         keys = sorted(key for table in tables for key in rows_of(table, schema.names[0]))
         assert keys == rows_of(load(spark, odd_source)[name], schema.names[0])
 
@@ -180,7 +184,8 @@ def test_a_delivery_offered_again_adds_nothing(spark, odd_source, output):
 
 def test_every_exported_file_has_a_header_and_line_breaks_survive(spark, tmp_path, output):
     # Made-up addresses that hold every character with a meaning in CSV.
-    branches = [(f'B"{n}', None, text, "+1") for n, text in enumerate(['a\r\n"b",\\', "", "NULL"] * 2)]
+    addresses = ['a\r\n"b",\\', "", "NULL"] * 2
+    branches = [(f'B"{n}', None, text, "+1") for n, text in enumerate(addresses)]
     source = dataset(tmp_path / "source", branch=branches)
     records = export_csv_delivery(spark, source, output, file_records=4)
     assert_as_stated(records, source, export_csv_delivery)

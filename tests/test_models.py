@@ -155,7 +155,7 @@ def test_members_who_differ_only_in_rare_categories_are_told_apart(spark, tmp_pa
         tmp_path,
         members=zip({member for member, _ in reads}),
         books=[(f"K{book}", None, f"Category {book}") for book in range(303)],
-        issued_status=[(f"L{n}", who, None, None, f"K{book}") for n, (who, book) in enumerate(reads)],
+        issued_status=[(f"{who} {book}", who, None, None, f"K{book}") for who, book in reads],
     )
     placed = rows_of(member_segments(spark, source), "segment", "distance")
     assert len(dict(placed)) == 4 and max(distance for _, distance in placed) < 1e-6

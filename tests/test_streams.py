@@ -103,10 +103,14 @@ def test_overlapping_batches_redo_only_a_short_tail(spark, tmp_path, output):
     Desk(source, ["issue", "return"]).assert_stored_in(Warehouse(spark, output))
 
 
-def test_a_small_batch_after_a_large_history_touches_only_its_own_keys(spark, tmp_path, monkeypatch):
+def test_a_small_batch_after_a_long_history_touches_only_its_keys(spark, tmp_path, monkeypatch):
     source = dataset(tmp_path / "source", **odd_tables(seed=7))
     add_file(source, "members", [("alone in a file",)])
-    jobs = (intake.stream_address_upserts, loans.stream_branch_performance, loans.stream_overdue_alerts)
+    jobs = (
+        intake.stream_address_upserts,
+        loans.stream_branch_performance,
+        loans.stream_overdue_alerts,
+    )
     for job in jobs:
         job(spark, source, str(tmp_path / job.__name__))
     add_file(source, "address_changes", [(999, SUNDAY_NIGHT, "alone in a file", "Lane")])
