@@ -3,9 +3,14 @@
 In each pass every node merges into whichever of its neighbours, or itself, has the least hash
 (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020). The graph
 shrinks by a constant share per pass whatever its shape, and a node's neighbours are only ever
-aggregated, never listed, so long chains and huge stars are both cheap.
+aggregated, never listed, so long chains and huge stars are both cheap. The last passes would
+shuffle almost nothing at the full price of a pass, so one task finishes a rest of bounded size.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +18,22 @@ from lendlake.operators.joins import join_back
 from lendlake.sources.scratch import free, materialize, materialize_measuring
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 250_000) -> DataFrame:
     """`(node, component, size)` for each end of the undirected edges `(a, b)`.
 
-    A component is named after its least node.
+    A component is named after its least node. Passes go on until `task_edges` or fewer remain.
     """
     edges, remaining = materialize_measuring(edges.select("a", "b"), F.count("*"))
     merges = []
-    while remaining or not merges:
+    while remaining > task_edges:
         merge = materialize(_merge_targets(edges, seed=len(merges)))
         merges.append(merge)
         contracted, remaining = materialize_measuring(_contract(edges, merge), F.count("*"))
         free(edges)
         edges = contracted
 
-    labels = merges.pop()
+    labels = materialize(_finish(edges))
+    free(edges)
     while merges:
         merge, later = merges.pop(), labels
         followed = merge.join(later.toDF("target", "final"), "target", "left")
@@ -39,6 +45,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_back(labels, components, "target").drop("target")
 
 
+def _finish(edges: DataFrame) -> DataFrame:
+    """`(node, target)` with one target per component, by hooking roots and jumping pointers."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+        coded = ends.dictionary_encode()
+        a, b = coded.indices.to_numpy().reshape(2, -1)
+        root = np.arange(len(coded.dictionary))
+        while (apart := root[a] != root[b]).any():
+            a, b = root[a[apart]], root[b[apart]]
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+        yield pa.record_batch({"node": coded.dictionary, "target": coded.dictionary.take(root)})
+
+    return edges.coalesce(1).mapInArrow(label, edges.toDF("node", "target").schema)
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def hashed(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))

@@ -12,7 +12,7 @@ from lendlake.operators.components import connected_components
 from lendlake.operators.pagerank import pagerank
 from lendlake.operators.reachability import reachable
 from lendlake.session import literal_rows
-from tests.support import assert_as_stated, assert_rows, dataset, rows_of
+from tests.support import assert_as_stated, assert_rows, dataset, rows_of, settings
 
 
 @pytest.mark.parametrize(("reach", "branching"), [(1, 1), (4, 1.3), (150, 1), (150, 1.3)])
@@ -27,15 +27,17 @@ def test_reachability_across_ranges(scattered, reach, branching):
         if source in reached:
             reached.add(target)
     rows = [("g", *edge) for edge in edges]
-    found = reachable(literal_rows(scattered, rows, "group string, source long, target long"))
+    with settings(scattered, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        found = reachable(literal_rows(scattered, rows, "group string, source long, target long"))
     assert_rows(found, [(node,) for node in reached - {None}])
 
 
-def test_components_of_a_long_chain_a_star_and_small_groups(spark):
+@pytest.mark.parametrize("task_edges", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_star_and_small_groups(spark, task_edges):
     chain = random.Random(0).sample(range(300), 300)
     groups = [chain, range(1000, 1400), *([n, n + 1] for n in range(2000, 2020, 2))]
     edges = [*pairwise(chain), *((group[-1], node) for group in groups[1:] for node in group)]
-    found = connected_components(literal_rows(spark, edges, "a int, b int"))
+    found = connected_components(literal_rows(spark, edges, "a int, b int"), task_edges)
     assert_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
 
 
