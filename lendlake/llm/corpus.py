@@ -1,6 +1,7 @@
 """What all corpus operators share: texts, words and the identity of a row."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,12 @@ def doc_id() -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII whitespace."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(replace_each(text, WHITESPACE[1:], " "), " "), "")
+
+
+def replace_each(text: Column, characters: str, by: str = "") -> Column:
+    """Replace every one of some characters; about twice as fast as a pattern or `translate`."""
+    return reduce(lambda so_far, one: F.replace(so_far, F.lit(one), F.lit(by)), characters, text)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -56,10 +62,12 @@ def with_findings(
 
     Returns the joined rows and the name of that column, which clashes with none of `docs`.
     """
-    name = unused_name(docs, "finding")
+    name, own_key = unused_name(docs, "finding"), unused_name(docs, "row_key")
     found = F.col(name)
-    same_row = [found["doc_id"].eqNullSafe(doc_id()), found["row_key"] == key]
-    return docs.join(findings.select(F.struct("*").alias(name)), same_row, how), name
+    same_row = [found["doc_id"].eqNullSafe(doc_id()), found["row_key"] == F.col(own_key)]
+    # With the key as a column, the text is shuffled only if something reads it after the join.
+    keyed = docs.withColumn(own_key, key)
+    return keyed.join(findings.select(F.struct("*").alias(name)), same_row, how).drop(own_key), name
 
 
 def once_each(docs: DataFrame, key: Column) -> DataFrame:

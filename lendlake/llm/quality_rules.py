@@ -4,12 +4,22 @@ Menus, footers and notices show up as lines that many documents of one host have
 Everything here is DataFrame code, and lines are counted as 64-bit hashes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.corpus import WORD, doc_id, let, row_key, whole_text, with_findings, words
+from lendlake.llm.corpus import (
+    WORD,
+    doc_id,
+    let,
+    replace_each,
+    row_key,
+    whole_text,
+    with_findings,
+    words,
+)
 from lendlake.operators.joins import broadcast_if_few, join_back
 from lendlake.sources.scratch import materialize
 
@@ -97,14 +107,13 @@ def text_statistics(text: Column, window: int = 5) -> Column:
 def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
     """One narrow row for each line that has a word."""
     plain = F.regexp_replace(F.lower(whole_text()), "[0-9]+", "0")
-    spaced = F.regexp_replace(plain, r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")
+    lines = F.split(replace_each(plain, "\t\v\f\r", " "), "\n")
 
-    def describe(line: Column) -> Column:
-        gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
-        n_words = F.when(line == "", 0).otherwise(gaps + 1)
-        return F.struct(F.xxhash64(line).alias("line"), n_words.alias("n_words"))
+    def describe(found: Column) -> Column:
+        line = F.xxhash64(F.concat_ws(" ", found))
+        return F.struct(line.alias("line"), F.size(found).alias("n_words"))
 
-    described = F.transform(F.split(spaced, "\n"), lambda line: let(F.trim(line), describe))
+    described = F.transform(lines, lambda one: let(F.array_remove(F.split(one, " "), ""), describe))
     return (
         docs.select(
             doc_id(),
@@ -142,18 +151,18 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 
 def _repeated_words(found: Column, window: int) -> Column:
-    """Sort the windows so that equal ones are neighbours, and measure what those cover."""
+    """Find the windows whose hash repeats, compare just those as text, and measure the cover."""
 
-    def phrase_at(start: Column) -> Column:
-        phrase = F.concat_ws(" ", F.slice(found, start + 1, window))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def hashed_windows(hashes: Column) -> Column:
+        def weighted_sum(last: Column, start: Column) -> Column:
+            return sum((hashes[start + n] * 5 ** (n + 1) for n in range(window - 1)), last)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
-            return (entry["phrase"] == before["phrase"]) | (entry["phrase"] == after["phrase"])
+        return F.transform(F.slice(hashes, window, F.size(hashes)), weighted_sum)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        phrase = F.concat_ws(" ", F.slice(found, start + 1, window))
+        return F.struct(phrase.alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def new_words(start: Column, place: Column) -> Column:
@@ -161,8 +170,28 @@ def _repeated_words(found: Column, window: int) -> Column:
 
         return _total(F.transform(starts, new_words))
 
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(found) - window), phrase_at))
-    return F.when(F.size(found) > window, let(let(ordered, repeated_starts), covered)).otherwise(0)
+    def count(hashed: Column) -> Column:
+        packed = F.transform(hashed, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start))
+        suspects = _with_twins(packed, lambda entry: F.shiftright(entry, 32))
+        repeated = _with_twins(F.transform(suspects, spelled_out), lambda entry: entry["phrase"])
+        any_twins = F.size(F.array_distinct(hashed)) < F.size(hashed)
+        return F.when(any_twins, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
+
+    word_hashes = F.transform(found, lambda word: F.hash(word).cast("long"))
+    return let(let(word_hashes, hashed_windows), count)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose key another has too. They must sort by their key first."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (key(entry) == key(before)) | (key(entry) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
 
 
 def _total(numbers: Column) -> Column:
