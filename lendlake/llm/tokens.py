@@ -9,6 +9,8 @@ import json
 import os
 import string
 from collections.abc import Iterator, Sequence
+from functools import cached_property
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -21,8 +23,9 @@ ID_TYPE = np.dtype("<u4")
 # Text is encoded in slices of about this size, and so many fragments are remembered between them.
 _SLICE_BYTES = 4 << 20
 _REMEMBERED = 600_000
+_FRAGMENTS_PER_CALL = 64
 
-_OTHER, _LETTER, _DIGIT, _PUNCTUATION, _SPACE, _BREAK = range(6)
+_OTHER, _VISIBLE_START, _LETTER, _DIGIT, _PUNCTUATION, _SPACE, _BREAK = range(7)
 
 
 def default_tokenizer_file() -> str:
@@ -39,14 +42,14 @@ class Encoder:
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         parts = json.loads(self._definition)
         splitter = parts["pre_tokenizer"] or {}
+        self._added_tokens = [token["content"] for token in parts["added_tokens"]]
         self._by_fragment = (
             parts["normalizer"] is None
+            and any(_is_plain(token) for token in parts["added_tokens"][:1])
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
         )
-        self._added_tokens = [token["content"] for token in parts["added_tokens"]]
-        self._tokenizer: Tokenizer | None = None
         self._fragments = pa.array([], pa.string())
         self._fragment_ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -58,7 +61,7 @@ class Encoder:
             whole = np.full(len(some), not self._by_fragment)
             for token in self._added_tokens:
                 whole |= pc.match_substring(some, token).to_numpy(zero_copy_only=False)
-            as_wholes = (ids.values.to_numpy() for ids in self._ids(some.filter(whole).to_pylist()))
+            as_wholes = map(self._ids, some.filter(whole).to_pylist())
             by_fragment = self._encode_fragments(some.filter(~whole))
             yield from (next(as_wholes if is_whole else by_fragment) for is_whole in whole)
 
@@ -78,7 +81,8 @@ class Encoder:
         in_use = places.is_valid()
         known = places.drop_null().to_numpy()
         new = np.setdiff1d(np.arange(len(fragments)), known, assume_unique=True)
-        found = [self._fragment_ids.filter(in_use), self._ids(fragments.take(new).to_pylist())]
+        new_ids = self._ids_of_new(fragments.take(new).to_numpy(zero_copy_only=False))
+        found = [self._fragment_ids.filter(in_use), new_ids]
         order = np.empty(len(fragments), np.int64)
         order[np.concatenate([known, new])] = np.arange(len(fragments))
         ids = pa.concat_arrays(found).take(order)
@@ -87,20 +91,32 @@ class Encoder:
         self._fragment_ids = pa.concat_arrays([ids, self._fragment_ids.filter(idle)])[:_REMEMBERED]
         return ids
 
-    def _ids(self, texts: Sequence[str]) -> pa.ListArray:
-        if self._tokenizer is None:
-            # Spark runs one task per core, so threads of the tokenizer's own would only compete.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_padding()
-            self._tokenizer.no_truncation()
-        encode = self._tokenizer.encode_batch_fast
-        ids = [
-            encoded.ids
-            for first in range(0, len(texts), 1000)
-            for encoded in encode(texts[first : first + 1000], add_special_tokens=False)
-        ]
-        return pa.array(ids, pa.list_(pa.uint32()))
+    def _ids_of_new(self, fragments: Sequence[str]) -> pa.ListArray:
+        """Encode many fragments per call, kept apart by an added token that none of them holds."""
+        fence = self._added_tokens[0]
+        chains = (fence.join([*some, ""]) for some in batched(fragments, _FRAGMENTS_PER_CALL))
+        ids = np.concatenate([np.empty(0, np.uint32), *map(self._ids, chains)])
+        is_fence = ids == self._tokenizer.token_to_id(fence)
+        ends = np.flatnonzero(is_fence) - np.arange(len(fragments))
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids[~is_fence])
+
+    def _ids(self, text: str) -> np.ndarray:
+        (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark runs one task per core, so threads of the tokenizer's own would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+
+def _is_plain(added_token: dict) -> bool:
+    """Whether the token matches anywhere and takes no whitespace with it."""
+    return not (added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"])
 
 
 def _safe_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -109,6 +125,8 @@ def _safe_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     alphabets = (string.ascii_letters, string.digits, string.punctuation, " ", "\t\n\r")
     for kind, alphabet in enumerate(alphabets, start=_LETTER):
         kinds[list(alphabet.encode())] = kind
+    # No whitespace character's UTF-8 starts with one of these bytes.
+    kinds[0xC3:0xE1] = kinds[0xE4:0xEF] = _VISIBLE_START
     ends_word = np.zeros((8, 8), bool)
     ends_word[_LETTER:_SPACE, [_SPACE, _BREAK]] = True
     ends_word[_LETTER, _PUNCTUATION] = True
@@ -117,6 +135,6 @@ def _safe_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     cut = np.zeros(len(content) + 1, bool)
     cut[1:-1] = ends_word.take(kind[:-1] * np.uint8(8) + kind[1:])
     # A space goes with the visible character after it, whatever stands before.
-    cut[:-2] |= (kind[:-1] == _SPACE) & (kind[1:] >= _LETTER) & (kind[1:] < _SPACE)
+    cut[:-2] |= (kind[:-1] == _SPACE) & (kind[1:] != _OTHER) & (kind[1:] < _SPACE)
     cut[bounds] = True
     return np.flatnonzero(cut).astype(np.int32)
