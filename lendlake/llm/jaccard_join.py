@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 from lendlake.llm.batches import BATCH_BYTES, Batches, Columns, Counts
 from lendlake.llm.corpus import once_each, row_key, with_findings
 from lendlake.llm.hashing import distinct, gram_hashes, hash_each
-from lendlake.llm.overlaps import spanning_links
+from lendlake.llm.overlaps import similar_pairs, spanning_links
 from lendlake.llm.partenum import PartEnum
 from lendlake.operators.components import connected_components
 from lendlake.operators.joins import broadcast_if_few, join_back, never_broadcast
@@ -45,6 +45,7 @@ def near_duplicate_groups(
     *,
     shingle_words: int = 5,
     scheme: PartEnum = PartEnum(percent=75),
+    count_links: bool = False,
     tile_shingles: int = 1 << 19,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
@@ -56,6 +57,9 @@ def near_duplicate_groups(
     words is linked with nothing. Rows that share a `doc_id` are separate documents; `is_first`
     marks one row of each component, and any repeats of that very row.
 
+    `count_links` adds `n_links`, the exact number of other rows that a row is linked with. No pair
+    is ever listed, but the work then grows with the square of a group's distinct sets.
+
     Shingles are compared as 64-bit hashes. Tile and batch sizes do not affect the result.
     """
     shingles_of = partial(_shingles, width=shingle_words)
@@ -69,22 +73,27 @@ def near_duplicate_groups(
         .dropDuplicates(["digest"])
         .withColumn("node", F.monotonically_increasing_id())
     )
-    labels = _labels(sets, scheme.percent, tile_shingles).join(sets[["node", "digest"]], "node")
+    members = materialize(_tiles(sets, tile_shingles))
+    labels = _labels(members, sets, scheme.percent).join(sets.select("node", "digest"), "node")
+    found = rows.select("doc_id", "row_key", "n_shingles", "digest").join(labels, "digest", "left")
+    figures = ["n_shingles"]
+    if count_links:
+        copies = rows.where("n_shingles > 0").groupBy("digest").agg(F.count("*").alias("copies"))
+        linked = copies.join(_linked_rows(members, sets, copies, scheme.percent), "digest", "left")
+        n_links = F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("linked")
+        found = join_back(found, linked, "digest", "left").withColumn("n_links", n_links)
+        figures.append("n_links")
 
     alone = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "row_key"))
     group = F.struct("label", F.when(F.isnull("label"), F.col("digest")), alone)
-    grouped = materialize(
-        rows.select("doc_id", "row_key", "n_shingles", "digest")
-        .join(labels, "digest", "left")
-        .select("doc_id", "row_key", "n_shingles", group.alias("group"))
-    )
+    grouped = materialize(found.select("doc_id", "row_key", *figures, group.alias("group")))
     identity = F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row_key")
     groups = grouped.groupBy("group").agg(
         F.min(identity).alias("first"), F.count("*").alias("component_size")
     )
-    free(rows, sets)
+    free(rows, sets, members)
     return join_back(grouped, groups, "group").select(
-        *("doc_id", "row_key", "n_shingles"),
+        *("doc_id", "row_key", *figures),
         F.col("first.doc_id").alias("component_id"),
         "component_size",
         (identity == F.col("first")).alias("is_first"),
@@ -128,9 +137,8 @@ def _oddness(found_in: np.ndarray, digest: bytes) -> int:
     return int(np.mean(1 / found_in) * (1 << 30)) << 32 | int.from_bytes(digest[:4])
 
 
-def _labels(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
+def _labels(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """`(node, label)` for the sets that share a signature; connected ones have the same label."""
-    members = materialize(_tiles(sets, tile_shingles))
     with_leaders = members.select("tile", F.explode(F.array("node", "leader")).alias("node"))
     tested = with_leaders.distinct().withColumn("label", F.col("node"))
     apart = members.select("node", F.col("node").alias("label"))
@@ -147,7 +155,7 @@ def _labels(sets: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
         )
     )
     tested, any_left = materialize_measuring(_unsettled(placed), F.count("*"))
-    free(members, placed)
+    free(placed)
     return _connect(labels, tested, sets, percent) if any_left else labels
 
 
@@ -211,8 +219,8 @@ def _connect(labels: DataFrame, tested: DataFrame, sets: DataFrame, percent: int
 
     def link(tile: pa.Table) -> pa.Table:
         label = tile["label"].to_numpy()
-        shingles = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in tile["shingles"]]
-        links = label[np.array(list(spanning_links(shingles, percent)), np.intp).reshape(-1, 2)]
+        places = np.array(list(spanning_links(_similar(tile, percent))), np.intp)
+        links = label[places.reshape(-1, 2)]
         links = links[links[:, 0] != links[:, 1]]
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
@@ -225,3 +233,30 @@ def _connect(labels: DataFrame, tested: DataFrame, sets: DataFrame, percent: int
     return labels.join(merged, "label", "left").select(
         "node", F.coalesce("component", "label").alias("label")
     )
+
+
+def _linked_rows(members: DataFrame, sets: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """`(digest, linked)`: the rows of all other similar sets. No candidate pair is skipped."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        label = tile["label"].to_numpy()
+        counted = _similar(tile, percent) & (label[:, None] != label)
+        weights = tile["copies"].to_numpy()
+        return pa.table({"digest": tile["digest"], "linked": [weights[at].sum() for at in counted]})
+
+    home = members.select("tile", "node", F.col("node").alias("label"))
+    placed = members.withColumns(dict.fromkeys(("label", "block", "side"), F.col("tile")))
+    across = _unsettled(materialize(placed.join(sets.select("node", "signatures"), "node")))
+    return (
+        home.union(across)
+        .join(sets.select("node", "digest", "shingles").join(copies, "digest"), "node")
+        .groupBy("tile")
+        .applyInArrow(count, "digest binary, linked long")
+        .groupBy("digest")
+        .agg(F.sum("linked").alias("linked"))
+    )
+
+
+def _similar(tile: pa.Table, percent: int) -> np.ndarray:
+    shingles = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in tile["shingles"]]
+    return similar_pairs(shingles, percent)

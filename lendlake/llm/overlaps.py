@@ -10,19 +10,25 @@ from lendlake.llm.hashing import run_starts
 _COLUMNS = 1024
 
 
-def spanning_links(sets: Sequence[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """For each set that similar sets connect to an earlier one: its place, and the first such."""
+def similar_pairs(sets: Sequence[np.ndarray], percent: int) -> np.ndarray:
+    """A matrix of whether two different sets' Jaccard similarity reaches `percent`."""
     sizes = np.array([len(elements) for elements in sets])
     shared = intersection_sizes(sets)
-    unreached = np.ones(len(sets), bool)
-    for root in range(len(sets)):
+    similar = np.empty(shared.shape, bool)
+    for place, both in enumerate(shared):
+        similar[place] = (100 + percent) * both.astype(np.int64) >= percent * (sizes[place] + sizes)
+    np.fill_diagonal(similar, False)
+    return similar
+
+
+def spanning_links(similar: np.ndarray) -> Iterator[tuple[int, int]]:
+    """For each set that similar sets connect to an earlier one: its place, and the first such."""
+    unreached = np.ones(len(similar), bool)
+    for root in range(len(similar)):
         frontier = [root] if unreached[root] else []
         unreached[root] = False
         while frontier:
-            place = frontier.pop()
-            both = shared[place].astype(np.int64)
-            similar = 100 * both >= percent * (sizes[place] + sizes - both)
-            reached = np.flatnonzero(similar & unreached).tolist()
+            reached = np.flatnonzero(similar[frontier.pop()] & unreached).tolist()
             unreached[reached] = False
             frontier += reached
             yield from ((other, root) for other in reached)

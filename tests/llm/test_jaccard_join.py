@@ -16,6 +16,7 @@ from tests.support import assert_rows, rows_of
 
 
 def components(docs, width: int = 5, percent: int = 75) -> list[tuple]:
+    """`(doc_id, set size, component, number of links)` for each row."""
     sets, holders = [], defaultdict(list)
     for row, (_, text, *_) in enumerate(docs):
         found = words((text or "").encode().lower().decode())
@@ -23,15 +24,16 @@ def components(docs, width: int = 5, percent: int = 75) -> list[tuple]:
         sets.append({tuple(found[start : start + width]) for start in starts})
         for shingle in sets[-1]:
             holders[shingle].append(row)
-    group = list(range(len(docs)))
+    group, links = list(range(len(docs))), Counter()
     overlaps = Counter(pair for rows in holders.values() for pair in combinations(rows, 2))
     for (a, b), both in overlaps.items():
-        if group[a] != group[b] and 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+        if 100 * both >= percent * (len(sets[a]) + len(sets[b]) - both):
+            links.update((a, b))
             group = [group[a] if label == group[b] else label for label in group]
     names = {}
     for doc, label in sorted(zip(docs, group), key=lambda pair: id_order(pair[0][0])):
         names.setdefault(label, doc[0])
-    return [(doc[0], len(own), names[label]) for doc, own, label in zip(docs, sets, group)]
+    return [(doc[0], len(sets[n]), names[group[n]], links[n]) for n, doc in enumerate(docs)]
 
 
 def drifting_copies(seed: int) -> list[tuple]:
@@ -48,20 +50,22 @@ def drifting_copies(seed: int) -> list[tuple]:
 
 def test_components_match_all_pairs(spark, corpus):
     folder, docs = corpus
-    assert_rows(near_copy_components(spark, folder).drop("component_size"), components(docs))
+    found = near_copy_components(spark, folder).drop("component_size")
+    assert_rows(found, [row[:3] for row in components(docs)])
 
 
 @pytest.mark.parametrize(
     ("width", "scheme", "tile"), [(5, PartEnum(), 2048), (2, PartEnum(90, 4, 2), 1 << 19)]
 )
 def test_no_link_is_lost_between_tiles_and_batches(spark, width, scheme, tile):
-    docs = drifting_copies(width)
+    docs = [*drifting_copies(width), (900, None), (901, "")]
+    sizes = {"tile_shingles": tile, "batch_bytes": 9000}
     groups = near_duplicate_groups(
-        frame(spark, docs), shingle_words=width, scheme=scheme, tile_shingles=tile, batch_bytes=9000
+        frame(spark, docs), shingle_words=width, scheme=scheme, count_links=True, **sizes
     )
     expected = components(docs, width, scheme.percent)
-    assert 20 < len({component for *_, component in expected}) < 300
-    assert_rows(groups.select("doc_id", "n_shingles", "component_id"), expected)
+    assert 20 < len({component for *_, component, _ in expected}) < 300
+    assert_rows(groups.select("doc_id", "n_shingles", "component_id", "n_links"), expected)
 
 
 @pytest.mark.parametrize("scheme", [PartEnum(), PartEnum(50, 4, 2), PartEnum(100, 1, 0)])
