@@ -206,7 +206,10 @@ def _apply_in_order(draft: Draft, batch: DataFrame) -> None:
     a short tail of calls, and usually only that tail is judged again. No call is ever too late.
     """
     warehouse, seq, kinds = draft.warehouse, F.col("seq"), [ISSUE, RETURN]
-    calls, first, last = materialize_measuring(desk.unhandled(draft, batch), F.min(seq), F.max(seq))
+    ends = (F.max(F.when(F.col("kind") == kind, seq)) for kind in kinds)
+    calls, first, last, slower_log_end = materialize_measuring(
+        desk.unhandled(draft, batch), F.min(seq), F.max(seq), F.least(*ends)
+    )
     if first is None:
         if not warehouse.has(desk.OUTCOMES):
             desk.apply_calls(draft, calls, kinds)
@@ -222,10 +225,10 @@ def _apply_in_order(draft: Draft, batch: DataFrame) -> None:
         judge_calls(draft.tables, calls, draft.existing(desk.OUTCOMES)), F.min(seq)
     )
 
-    # The tail is twice the overlap just seen, but leaves at least half of the work settled.
-    last = max(last, handled_to)
+    # The tail is twice the overlap just seen or now to be expected, but at most half of the work.
+    overlap, last = max(handled_to - first + 1, last - slower_log_end), max(last, handled_to)
     span = last - judged_from
-    settled_to = last - min(max(2 * (handled_to - first + 1), span // 20), span // 2)
+    settled_to = last - min(max(2 * overlap, span // 20), span // 2)
     states = []
     for low, high in ((judged_from, settled_to), (settled_to + 1, last)):
         if low <= high:
