@@ -4,6 +4,7 @@ Results that a job uses more than once, or builds on in a loop, are written ther
 cuts their lineage, survives the loss of any executor and tells the planner their true size.
 """
 
+import os
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,7 +27,8 @@ _made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, and then works below its `spark.sql.warehouse.dir`.
+    Only a local session may leave it unset. It then works in the folder that the environment
+    variable `LENDLAKE_SCRATCH` names, or else below its `spark.sql.warehouse.dir`.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -34,7 +36,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not _SINGLE_MACHINE.fullmatch(context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    beside_tables = f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
+    return os.environ.get("LENDLAKE_SCRATCH", beside_tables)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
