@@ -114,6 +114,7 @@ def _cluster(tastes: DataFrame, segments: int, seed: int) -> DataFrame:
 
 def _tightest_fit(members: DataFrame, segments: int, seed: int) -> KMeansModel:
     """The best of a few starts, as k-means now and then settles on poor centres."""
-    starts = (KMeans(k=segments, seed=seed + start, tol=0.01) for start in range(_STARTS))
+    # The block solver fails when there are fewer different profiles than segments.
+    starts = (KMeans(k=segments, seed=seed + n, tol=0.01, solver="row") for n in range(_STARTS))
     models = in_parallel(members.sparkSession, [partial(start.fit, members) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost)
