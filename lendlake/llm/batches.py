@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from lendlake.llm.corpus import doc_id, row_key, whole_text
 from lendlake.llm.hashing import run_starts
+from lendlake.llm.memory import release_freed_memory
 
 BATCH_BYTES = 4 << 20
 
@@ -55,11 +56,13 @@ class Batches:
         """Call `work` on each batch and the rows of `other` that name it in their `batch`."""
         schema = StructType.fromDDL(ddl)
         arrow_schema = to_arrow_schema(schema)
-        return (
-            self.rows.groupBy("batch")
-            .cogroup(other.groupBy("batch"))
-            .applyInArrow(lambda docs, rows: pa.table(work(docs, rows), arrow_schema), schema)
-        )
+
+        def apply(docs: pa.Table, rows: pa.Table) -> pa.Table:
+            release_freed_memory()
+            return pa.table(work(docs, rows), arrow_schema)
+
+        together = self.rows.groupBy("batch").cogroup(other.groupBy("batch"))
+        return together.applyInArrow(apply, schema)
 
     def with_counts(
         self,
@@ -125,14 +128,11 @@ def _dealt_to_shards(batch: int, slots: np.ndarray) -> pa.Table:
 
 
 def _repeated_keys(shard: pa.Table) -> pa.Table:
-    keys = _unpacked(shard["keys"], np.uint32)
-    order = np.argsort(keys, kind="stable")
-    starts = run_starts(keys[order])
-    sums = np.add.reduceat(_unpacked(shard["counts"], np.uint32)[order], starts, dtype=np.int64)
-    totals = np.empty(len(keys), np.int64)
-    totals[order] = np.repeat(sums, np.diff(starts, append=len(keys)))
-
-    repeated = np.flatnonzero(totals > 1)
+    keys, counts = (_unpacked(shard[name], np.uint32) for name in ("keys", "counts"))
+    repeated = np.flatnonzero((counts > 1) | _has_twin(keys))
+    _, key = np.unique(keys[repeated], return_inverse=True)
+    totals = np.bincount(key, counts[repeated]).astype(np.int64)[key]
+
     ends = np.cumsum([len(packed.as_buffer()) for packed in shard["keys"]]) // keys.itemsize
     sender = ends.searchsorted(repeated, side="right")
     cuts = run_starts(sender)
@@ -141,11 +141,19 @@ def _repeated_keys(shard: pa.Table) -> pa.Table:
         {
             "batch": shard["batch"].take(sender[cuts]),
             "slots": _packed(slots, cuts),
-            "totals": _packed(totals[repeated], cuts),
+            "totals": _packed(totals, cuts),
         }
     )
 
 
+def _has_twin(values: np.ndarray) -> np.ndarray:
+    order = np.argsort(values, kind="stable")
+    ordered = values[order]
+    equal, found = ordered[1:] == ordered[:-1], np.zeros(len(values), bool)
+    found[order[1:][equal]] = found[order[:-1][equal]] = True
+    return found
+
+
 def _packed(values: np.ndarray, starts: np.ndarray) -> pa.BinaryArray:
     """One binary value for each stretch of an array."""
     offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)

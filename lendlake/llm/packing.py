@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from lendlake.llm.corpus import doc_id, whole_text
 from lendlake.llm.tokens import ID_TYPE, Encoder, default_tokenizer_file
 from lendlake.operators.joins import broadcast_if_few
+from lendlake.session import overriding
 from lendlake.sources.scratch import materialize
 
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str | None = None, length: int = 1024, end_id: int = 0
@@ -34,7 +37,8 @@ def pack_documents(
     if length < 1:
         raise ValueError("a sequence needs room for at least one token")
     # Written, so that the second pass sees the very partitions that were summed.
-    tokens = materialize(_tokenised(docs, tokenizer_file or default_tokenizer_file(), end_id))
+    with overriding(docs.sparkSession, _SMALL_BATCHES):
+        tokens = materialize(_tokenised(docs, tokenizer_file or default_tokenizer_file(), end_id))
     totals = tokens.groupBy("partition").agg(F.sum("doc_tokens").alias("total"))
     earlier = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("partition", F.zeroifnull(F.sum("total").over(earlier)).alias("base"))
@@ -108,6 +112,7 @@ def _tokenised(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                     }
                 )
                 so_far += int(sizes.sum())
+        encoder.unload()
 
     return docs.select(doc_id(), whole_text().alias("text")).mapInArrow(
         tokenise, "doc_id long, partition int, local_start long, doc_tokens long, ids binary"

@@ -18,11 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from lendlake.llm.memory import release_freed_memory
+
 ID_TYPE = np.dtype("<u4")
 
 # Text is encoded in slices of about this size, and so many fragments are remembered between them.
 _SLICE_BYTES = 4 << 20
-_REMEMBERED = 600_000
+_REMEMBERED = 400_000
 _FRAGMENTS_PER_CALL = 64
 
 _OTHER, _VISIBLE_START, _LETTER, _DIGIT, _PUNCTUATION, _SPACE, _BREAK = range(7)
@@ -50,8 +52,14 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
         )
+        self.unload()
+
+    def unload(self) -> None:
+        """Let go of the loaded vocabulary and the remembered fragments."""
+        vars(self).pop("_tokenizer", None)
         self._fragments = pa.array([], pa.string())
         self._fragment_ids = pa.array([], pa.list_(pa.uint32()))
+        release_freed_memory()
 
     def encode(self, texts: pa.StringArray) -> Iterator[np.ndarray]:
         """The ids of each text, in order. No text may be null."""
@@ -127,13 +135,15 @@ def _safe_cuts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         kinds[list(alphabet.encode())] = kind
     # No whitespace character's UTF-8 starts with one of these bytes.
     kinds[0xC3:0xE1] = kinds[0xE4:0xEF] = _VISIBLE_START
-    ends_word = np.zeros((8, 8), bool)
+    ends_word = np.zeros((16, 16), bool)
     ends_word[_LETTER:_SPACE, [_SPACE, _BREAK]] = True
     ends_word[_LETTER, _PUNCTUATION] = True
 
-    kind = kinds.take(content)
+    # Translating bytes takes a ninth of the memory that indexing with them would.
+    kind = np.frombuffer(content.tobytes().translate(kinds), np.uint8)
+    pairs = kind[:-1] * np.uint8(16) + kind[1:]
     cut = np.zeros(len(content) + 1, bool)
-    cut[1:-1] = ends_word.take(kind[:-1] * np.uint8(8) + kind[1:])
+    cut[1:-1] = np.frombuffer(pairs.tobytes().translate(ends_word.tobytes()), bool)
     # A space goes with the visible character after it, whatever stands before.
     cut[:-2] |= (kind[:-1] == _SPACE) & (kind[1:] != _OTHER) & (kind[1:] < _SPACE)
     cut[bounds] = True

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.corpus import doc_id, row_key, whole_text, with_fields
 from lendlake.llm.ftrl import PRIOR, Ftrl, sigmoid
 from lendlake.llm.hashing import combine, distinct, gram_hashes, hash_each
+from lendlake.llm.memory import release_freed_memory
 from lendlake.sources.scratch import free, materialize_measuring
 
 _WORD = re.compile(r"\w+")
@@ -116,6 +117,7 @@ def train_toxicity(
     shards = n_bytes // shard_bytes + 1
 
     def fit_shard(shard: pa.Table) -> pa.Table:
+        release_freed_memory()
         found = [features.coordinates(text.as_py()) for text in shard["text"]]
         toxic, rows = shard["toxic"].to_pylist(), np.argsort(shard["row_key"].to_numpy())
         shuffler = np.random.default_rng(0)
