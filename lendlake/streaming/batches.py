@@ -18,13 +18,14 @@ from lendlake.sources.warehouse import Draft, PartFilter, Warehouse, is_warehous
 
 FILES_PER_BATCH = 10_000
 
+# Defaults for streams with keyed state; what the session sets itself prevails.
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_BACKED_STATE = {
     f"{_STATE_STORE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
-    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "256",
+    f"{_STATE_STORE}.rocksdb.maxMemoryUsageMB": "64",
     f"{_STATE_STORE}.rocksdb.allowFAllocate": "false",
 }
 
@@ -94,8 +95,10 @@ def drain(
         .option("checkpointLocation", f"{warehouse.location}/_progress/{name}")
         .trigger(availableNow=True)
     )
-    with _STARTING, overriding(spark, _DISK_BACKED_STATE if keyed_state else {}):
-        query = writer.start()
+    with _STARTING:
+        wanted = _DISK_BACKED_STATE.items() if keyed_state else ()
+        with overriding(spark, {key: spark.conf.get(key, default) for key, default in wanted}):
+            query = writer.start()
     try:
         query.awaitTermination()
     finally:
