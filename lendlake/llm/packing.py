@@ -19,7 +19,7 @@ from lendlake.operators.joins import broadcast_if_few
 from lendlake.session import overriding
 from lendlake.sources.scratch import materialize
 
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"}
 
 
 def pack_documents(

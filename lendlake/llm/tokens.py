@@ -5,12 +5,14 @@ time. So texts are cut where the tokenizer is certain to cut too, and it sees ea
 fragment once. The ids are those that it would give the whole text.
 """
 
+import codecs
 import json
 import os
 import string
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import batched
+from itertools import batched, count
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +29,9 @@ _SLICE_BYTES = 4 << 20
 _REMEMBERED = 400_000
 _FRAGMENTS_PER_CALL = 64
 
+# Latin and Cyrillic letters, on which all versions of Unicode agree.
+_ONE_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-žА-я]+$"
+
 _OTHER, _VISIBLE_START, _LETTER, _DIGIT, _PUNCTUATION, _SPACE, _BREAK = range(7)
 
 
@@ -47,6 +52,7 @@ class Encoder:
         self._added_tokens = [token["content"] for token in parts["added_tokens"]]
         self._by_fragment = (
             parts["normalizer"] is None
+            and parts["model"].get("type", "BPE") == "BPE"
             and any(_is_plain(token) for token in parts["added_tokens"][:1])
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
@@ -89,16 +95,31 @@ class Encoder:
         in_use = places.is_valid()
         known = places.drop_null().to_numpy()
         new = np.setdiff1d(np.arange(len(fragments)), known, assume_unique=True)
-        new_ids = self._ids_of_new(fragments.take(new).to_numpy(zero_copy_only=False))
-        found = [self._fragment_ids.filter(in_use), new_ids]
+        is_word = pc.match_substring_regex(fragments.take(new), _ONE_WORD).to_numpy(False)
+        words, others = new[is_word], new[~is_word]
+        found = [
+            self._fragment_ids.filter(in_use),
+            self._ids_of_words(fragments.take(words).to_numpy(False)),
+            self._ids_of_new(fragments.take(others).to_numpy(False)),
+        ]
         order = np.empty(len(fragments), np.int64)
-        order[np.concatenate([known, new])] = np.arange(len(fragments))
+        order[np.concatenate([known, words, others])] = np.arange(len(fragments))
         ids = pa.concat_arrays(found).take(order)
         idle = pc.invert(in_use)
         self._fragments = pa.concat_arrays([fragments, self._fragments.filter(idle)])[:_REMEMBERED]
         self._fragment_ids = pa.concat_arrays([ids, self._fragment_ids.filter(idle)])[:_REMEMBERED]
         return ids
 
+    def _ids_of_words(self, words: Sequence[str]) -> pa.ListArray:
+        """Fragments that the tokenizer would not split any further go straight to its model."""
+        spelled, _ = codecs.charmap_decode("!".join([*words, ""]).encode(), "strict", _alphabet())
+        merge = self._tokenizer.model.tokenize
+        ids, ends = array("I"), array("i", [0])
+        for word in spelled.split("!")[:-1]:
+            ids.extend([token.id for token in merge(word)])
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+
     def _ids_of_new(self, fragments: Sequence[str]) -> pa.ListArray:
         """Encode many fragments per call, kept apart by an added token that none of them holds."""
         fence = self._added_tokens[0]
@@ -122,6 +143,13 @@ class Encoder:
         return tokenizer
 
 
+def _alphabet() -> str:
+    """The character that stands for each byte: its own if visible, else the next from U+0100."""
+    stand_ins = map(chr, count(256))
+    own = map(chr, range(256))
+    return "".join(one if one.isprintable() and one != " " else next(stand_ins) for one in own)
+
+
 def _is_plain(added_token: dict) -> bool:
     """Whether the token matches anywhere and takes no whitespace with it."""
     return not (added_token["lstrip"] or added_token["rstrip"] or added_token["single_word"])
