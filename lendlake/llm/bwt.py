@@ -22,7 +22,7 @@ Chunk = tuple[np.ndarray, np.ndarray]
 
 
 class SuffixIndex(NamedTuple):
-    """All suffixes in sorted order: their string, their start in it, and their LCP with the last."""
+    """All suffixes in sorted order: their string, their start, and their LCP with the last."""
 
     string: np.ndarray
     start: np.ndarray
