@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm.corpus import read_table, whole_text, with_fields
+from lendlake.llm.corpus import read_table, whole_text
 from lendlake.llm.exact_dedup import stream_exact_copies
 from lendlake.llm.jaccard_join import near_duplicate_groups
 from lendlake.llm.licence_scan import scan_licences
@@ -27,8 +27,8 @@ def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     It fails the base rules with under ten words, or over a fifth of them in repeated phrases.
     Otherwise it is kept unless the removal of its source's boilerplate depletes it.
     """
-    docs = _documents(spark, sf_dir, "source")
-    judged = remove_frequent_lines(with_fields(docs, text_statistics(whole_text())))
+    docs = _documents(spark, sf_dir, "source").withColumn("counts", text_statistics(whole_text()))
+    judged = remove_frequent_lines(docs).select("*", "counts.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
