@@ -29,7 +29,12 @@ def doc_id() -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII whitespace."""
-    return F.array_remove(F.split(replace_each(text, WHITESPACE[1:], " "), " "), "")
+    return F.array_remove(between_blanks(text), "")
+
+
+def between_blanks(text: Column) -> Column:
+    """The text split at every single ASCII whitespace character; some pieces may be empty."""
+    return F.split(replace_each(text, WHITESPACE[1:], " "), " ")
 
 
 def replace_each(text: Column, characters: str, by: str = "") -> Column:

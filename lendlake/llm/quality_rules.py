@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.corpus import (
     WORD,
+    between_blanks,
     doc_id,
     let,
     replace_each,
     row_key,
     whole_text,
     with_findings,
-    words,
 )
 from lendlake.operators.joins import broadcast_if_few, join_back
 from lendlake.sources.scratch import materialize
@@ -88,32 +88,42 @@ def text_statistics(text: Column, window: int = 5) -> Column:
     word that equal an earlier line; and `n_repeat_words`, the words that lie in a run of `window`
     words which the text has twice or more.
     """
+    if window < 1:
+        raise ValueError("a window needs at least one word")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     repeated_lines = let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
-    def counts(found: Column) -> Column:
+    def counts(pieces: Column, found: Column) -> Column:
         figures = {
             "n_words": F.size(found),
-            "word_chars": F.length(F.array_join(found, "")),
+            "word_chars": F.length(text) - (F.size(pieces) - 1),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": repeated_lines,
             "n_repeat_words": _repeated_words(found, window),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in figures.items()))
 
-    return let(words(text), counts)
+    def of_pieces(pieces: Column) -> Column:
+        return let(F.array_remove(pieces, ""), lambda found: counts(pieces, found))
+
+    return let(between_blanks(text), of_pieces)
 
 
 def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
     """One narrow row for each line that has a word."""
-    plain = F.regexp_replace(F.lower(whole_text()), "[0-9]+", "0")
-    lines = F.split(replace_each(plain, "\t\v\f\r", " "), "\n")
 
-    def describe(found: Column) -> Column:
-        line = F.xxhash64(F.concat_ws(" ", found))
-        return F.struct(line.alias("line"), F.size(found).alias("n_words"))
+    def single_spaced(line: Column) -> Column:
+        squeezed = F.regexp_replace(line, "  +", " ")
+        return F.trim(F.when(line.contains("  "), squeezed).otherwise(line))
+
+    def describe(line: Column) -> Column:
+        plain = F.regexp_replace(F.lower(line), "[0-9]+", "0")
+        gaps = F.octet_length(line) - F.octet_length(replace_each(line, " "))
+        n_words = F.when(line == "", 0).otherwise(gaps + 1)
+        return F.struct(F.xxhash64(plain).alias("line"), n_words.alias("n_words"))
 
-    described = F.transform(lines, lambda one: let(F.array_remove(F.split(one, " "), ""), describe))
+    lines = F.split(replace_each(whole_text(), "\t\v\f\r", " "), "\n")
+    described = F.transform(lines, lambda line: let(single_spaced(line), describe))
     return (
         docs.select(
             doc_id(),
@@ -153,12 +163,6 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 def _repeated_words(found: Column, window: int) -> Column:
     """Find the windows whose hash repeats, compare just those as text, and measure the cover."""
 
-    def hashed_windows(hashes: Column) -> Column:
-        def weighted_sum(last: Column, start: Column) -> Column:
-            return sum((hashes[start + n] * 5 ** (n + 1) for n in range(window - 1)), last)
-
-        return F.transform(F.slice(hashes, window, F.size(hashes)), weighted_sum)
-
     def spelled_out(packed: Column) -> Column:
         start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
         phrase = F.concat_ws(" ", F.slice(found, start + 1, window))
@@ -177,8 +181,21 @@ def _repeated_words(found: Column, window: int) -> Column:
         any_twins = F.size(F.array_distinct(hashed)) < F.size(hashed)
         return F.when(any_twins, let(F.sort_array(repeated["start"]), covered)).otherwise(0)
 
-    word_hashes = F.transform(found, lambda word: F.hash(word).cast("long"))
-    return let(let(word_hashes, hashed_windows), count)
+    return let(_window_hashes(found, window), count)
+
+
+def _window_hashes(found: Column, window: int) -> Column:
+    """A hash of each run of `window` words, made from those of two shorter runs that cover it."""
+    if window == 1:
+        return F.transform(found, lambda word: F.xxhash64(word))
+    shorter = 1 << (window - 1).bit_length() - 1
+
+    def paired(hashes: Column) -> Column:
+        tails = F.slice(hashes, window - shorter + 1, F.size(hashes))
+        heads = F.slice(hashes, 1, F.greatest(F.size(hashes) - (window - shorter), F.lit(0)))
+        return F.zip_with(heads, tails, lambda a, b: F.shiftleft(a, shorter).bitwiseXOR(b))
+
+    return let(_window_hashes(found, shorter), paired)
 
 
 def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:

@@ -3,17 +3,20 @@
 from collections import Counter
 from itertools import product
 
-from lendlake.llm.quality_rules import LineLimits, remove_frequent_lines
+import pytest
+
+from lendlake.llm.corpus import whole_text
+from lendlake.llm.quality_rules import LineLimits, remove_frequent_lines, text_statistics
 from lendlake.llm.queries import quality_report
 from tests.llm.support import folder_of, frame, prose, words
 from tests.support import assert_rows, rows_of
 
 
-def statistics(text: str | None) -> tuple:
+def statistics(text: str | None, size: int = 5) -> tuple:
     found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
-    windows = [tuple(found[start : start + 5]) for start in range(len(found) - 4)]
+    windows = [tuple(found[start : start + size]) for start in range(len(found) - size + 1)]
     seen = Counter(windows)
-    covered = {start + n for start, one in enumerate(windows) if seen[one] > 1 for n in range(5)}
+    covered = {at + n for at, one in enumerate(windows) if seen[one] > 1 for n in range(size)}
     symbols = sum(map((text or "").count, "#*$%&|<>"))
     failed = len(found) < 10 or 100 * len(covered) > 20 * len(found)
     repeated_lines = len(lines) - len(set(lines))
@@ -38,6 +41,15 @@ def test_every_pattern_of_repetition_in_short_texts(spark, tmp_path):
     assert_statistics(spark, folder_of(spark, tmp_path, docs), docs)
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 8, 11])
+def test_other_lengths_of_window(spark, window):
+    texts = [None, " \t", *(f"{prose(1, n)} between  {prose(1, n)}" for n in range(14))]
+    counts = text_statistics(whole_text(), window).alias("counts")
+    found = frame(spark, list(enumerate(texts))).select("doc_id", counts)
+    expected = [(n, *statistics(text, window)[:5]) for n, text in enumerate(texts)]
+    assert_rows(found.select("doc_id", "counts.*"), expected)
+
+
 def test_a_line_goes_only_on_the_host_where_it_is_frequent(scattered):
     def page(number: int, host: str | None) -> tuple:
         return number, f"Page {number}\t OF 7 \n\n{prose(number, 15)}", host
