@@ -2,23 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.models import quality
 from lendlake.networks.readers import reading_lists
 from lendlake.operators.communities import communities
-from lendlake.operators.joins import never_broadcast
+from lendlake.operators.joins import broadcast_if_few, join_back, never_broadcast
 from lendlake.operators.ranking import first_per_group
 from lendlake.operators.scans import OrderedGroups, sum_before
 from lendlake.operators.sets import SetFamily
-from lendlake.session import shuffle_partitions, union_all
+from lendlake.session import shuffle_partitions
 from lendlake.sources import Source, Warehouse, load
 from lendlake.sources.scratch import materialize
 
-# The chart of all members. No community has this number, as ids never end in a zero byte.
-_EVERYONE = 0
-_PAGE = 4096
+# No row holds more titles than this, of a chart or of a member's history.
+_PAGE = 512
 
 
 def recommend_titles(
@@ -40,73 +39,132 @@ def recommend_titles(
     tables = load(spark, source)
     history = reading_lists(tables.loans.where(F.col("issued_date") < before), tables.members)
     placed, _ = communities(history, passes, min_gain=0)
-    options = materialize(_unread_options(history, placed, count))
-
-    def best(rows: DataFrame, score: str) -> DataFrame:
-        return first_per_group(rows, ["member_id"], [F.desc(score), "title"], count)
+    titles = _numbered_titles(history)
+    picks = materialize(_picks(history, placed, titles, count))
 
     later = tables.loans.where(F.col("issued_date") >= before).select(
         F.col("issued_member_id").alias("member_id"), F.col("issued_book_name").alias("title")
     )
+    score = F.col("readers") + F.col("item_size") / (history.set_count + 1)
+    suggestions = (
+        picks.select("member_id", F.posexplode(F.arrays_zip("suggested", "readers")))
+        .select("member_id", (F.col("pos") + 1).cast("long").alias("place"), "col.*")
+        .join(titles, F.col("suggested") == F.col("number"))
+        .select("member_id", "place", "title", score.alias("score"))
+    )
     with Warehouse(spark, output).release() as draft:
-        suggestions = best(options, "score").select("member_id", "place", "title", "score")
         suggestions = draft.replace("recommend_titles", suggestions)
-        hits = _hits(suggestions, best(options.dropna(subset="popularity"), "popularity"), later)
         members = F.lit(history.set_count).cast("long").alias("members")
-        quality.report(draft, "recommend_titles", hits.select(members, "*"))
+        quality.report(draft, "recommend_titles", _hits(picks, titles, later).select(members, "*"))
     return suggestions
 
 
-def _hits(suggestions: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
+def _hits(picks: DataFrame, titles: DataFrame, later: DataFrame) -> DataFrame:
     """One row: the members who later borrowed one of their titles, for both lists."""
-    lists = {"hits": suggestions, "baseline_hits": baseline}
-    offered = union_all(rows.withColumn("list", F.lit(name)) for name, rows in lists.items())
+    lists = {"hits": "suggested", "baseline_hits": "popular"}
+    found = (F.max(F.array_contains(lists[name], F.col("number"))).alias(name) for name in lists)
     return (
-        offered.join(later.distinct(), ["member_id", "title"], "left_semi")
-        .select("member_id", "list")
-        .distinct()
-        .agg(*(F.count_if(F.col("list") == name).alias(name) for name in lists))
+        join_back(later.join(titles, "title"), picks, "member_id")
+        .groupBy("member_id")
+        .agg(*found)
+        .agg(*(F.count_if(name).alias(name) for name in lists))
     )
 
 
-def _charts(history: SetFamily, placed: DataFrame) -> DataFrame:
-    """The titles of each community, and of everyone, with their `score` and `rank` from 0."""
-    readers = (
-        history.entries.join(placed.drop("set_size"), "set_id")
-        .groupBy("community", "item_id")
-        .count()
-        .union(history.items.select(F.lit(_EVERYONE), "item_id", F.lit(0)))
+def _numbered_titles(history: SetFamily) -> DataFrame:
+    """The titles with their `number` from 0, the most widely read first and ties by their text."""
+    titles = history.items.withColumnRenamed("item_key", "title")
+    titles = titles.withColumn("descending", -F.col("item_size"))
+    chart = OrderedGroups.of(titles, [], ["descending", "title"])
+    return materialize(chart.scan(number=sum_before(F.lit(1))).drop("descending"))
+
+
+def _picks(history: SetFamily, placed: DataFrame, titles: DataFrame, count: int) -> DataFrame:
+    """One row per member: the numbers of `count` `suggested` and `count` `popular` unread titles.
+
+    `readers` gives each suggested title's readers in the member's community. Someone who has read
+    n titles finds `count` unread ones among the first n + `count` of a chart, their `depth`, so
+    the work is linear in the history. If the titles run out, the lists end in unused numbers.
+    """
+    members = placed.join(history.sets.drop("set_size"), "set_id").select(
+        "set_id",
+        F.col("set_key").alias("member_id"),
+        "community",
+        (F.col("set_size") + count).alias("depth"),
     )
-    score = F.col("count") + F.col("item_size") / (history.set_count + 1)
-    scored = readers.join(history.items, "item_id").select(
-        "community", "item_id", F.col("item_key").alias("title"), (-score).alias("descending")
+    deep = F.col("depth") > _PAGE
+    page = F.when(deep, F.floor(F.col("number") / _PAGE)).alias("page")
+    lists = materialize(
+        join_back(history.links.join(titles, "item_id"), members, "set_id")
+        .groupBy("member_id", "community", "depth", page)
+        .agg(F.collect_list("number").alias("read"))
     )
-    return materialize(
-        OrderedGroups.of(scored, ["community"], ["descending", "title"])
-        .scan(rank=sum_before(F.lit(1)))
-        .withColumn("score", -F.col("descending"))
-        .drop("descending")
+    options = _options_on_one_page(lists, count)
+    if history.largest_set + count > _PAGE:
+        options = options.unionByName(_options_on_many_pages(lists, members.where(deep), count))
+
+    def readers_of(number: Column) -> Column:
+        place = F.array_position("chart", number).cast("int")
+        return F.coalesce(F.get("readers", place - 1), F.lit(0))
+
+    suggested = F.slice(F.array_union("unread", "popular"), 1, count)
+    return options.withColumn("suggested", suggested).select(
+        "member_id", "suggested", F.transform("suggested", readers_of).alias("readers"), "popular"
     )
 
 
-def _unread_options(history: SetFamily, placed: DataFrame, count: int) -> DataFrame:
-    """For each member, unread titles that are sure to include their `count` best.
+def _charts(lists: DataFrame) -> DataFrame:
+    """The titles of each community, to be ordered by `descending` (minus their readers) first."""
+    reads = lists.select("community", F.explode("read").alias("number"))
+    return reads.groupBy("community", "number").agg((-F.count("*")).alias("descending"))
 
-    Someone who has read n titles finds `count` unread ones among the first n + `count` of a chart,
-    so the work is linear in the history. A long stretch of ranks is spread over tasks in pages.
-    """
-    last, page = F.col("set_size") + (count - 1), F.col("page")
+
+def _as_arrays(rows: DataFrame, key: str, count: int) -> DataFrame:
+    """The `count` best titles of each key as the arrays `chart` and `readers`, best first."""
+    order = ["descending", "number"]
+    readers = F.transform("best.descending", lambda value: -value)
+    return (
+        first_per_group(rows, [key], order, count)
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("best"))
+        .select(key, F.col("best.number").alias("chart"), readers.alias("readers"))
+    )
+
+
+def _options_on_one_page(lists: DataFrame, count: int) -> DataFrame:
+    """For members whose depth fits a page: the `unread` part of their `chart`, and `popular`."""
+    depth, first_pages = F.col("depth"), _as_arrays(_charts(lists), "community", _PAGE)
+    popular = F.array_except(F.sequence(F.lit(0), depth - 1), "read")
+    return join_back(lists.where(depth <= _PAGE), first_pages, "community").select(
+        "member_id",
+        "chart",
+        "readers",
+        F.array_except(F.slice("chart", 1, depth.cast("int")), "read").alias("unread"),
+        F.slice(popular, 1, count).alias("popular"),
+    )
+
+
+def _options_on_many_pages(lists: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The same for the other members, whose long stretch of ranks is spread over tasks in pages."""
+    last, page = F.col("depth") - 1, F.col("page")
     wanted = (
-        placed.withColumn("community", F.explode(F.array("community", F.lit(_EVERYONE))))
-        .withColumn("page", F.explode(F.sequence(F.lit(0), last, F.lit(_PAGE))))
-        .repartition(shuffle_partitions(placed.sparkSession), "set_id", page)
+        members.withColumn("page", F.explode(F.sequence(F.lit(0), last, F.lit(_PAGE))))
+        .repartition(shuffle_partitions(members.sparkSession), "member_id", page)
         .withColumn("rank", F.explode(F.sequence(page, F.least(page + (_PAGE - 1), last))))
     )
-    popularity = F.when(F.col("community") == _EVERYONE, F.col("score"))
+    theirs = broadcast_if_few(members.select("community").distinct())
+    charts = _charts(lists.join(theirs, "community", "left_semi"))
+    charts = OrderedGroups.of(charts, ["community"], ["descending", "number"])
+    read = lists.where(last >= _PAGE).select("member_id", F.explode("read").alias("number"))
+
+    def best_unread(options: DataFrame) -> DataFrame:
+        unread = options.join(never_broadcast(read), ["member_id", "number"], "left_anti")
+        return _as_arrays(unread, "member_id", count)
+
+    own = best_unread(wanted.join(charts.scan(rank=sum_before(F.lit(1))), ["community", "rank"]))
+    popular = best_unread(wanted.withColumns({"number": F.col("rank"), "descending": F.lit(0)}))
     return (
-        wanted.join(_charts(history, placed), ["community", "rank"])
-        .join(never_broadcast(history.entries), ["set_id", "item_id"], "left_anti")
-        .join(history.sets.select("set_id", F.col("set_key").alias("member_id")), "set_id")
-        .groupBy("member_id", "title")
-        .agg(F.max("score").alias("score"), F.max(popularity).alias("popularity"))
+        popular.select("member_id", F.col("chart").alias("popular"))
+        .join(own, "member_id", "left")
+        .withColumn("unread", F.coalesce("chart", F.array().cast("array<long>")))
     )

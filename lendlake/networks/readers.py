@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.communities import communities
 from lendlake.operators.joins import join_back
-from lendlake.operators.loans import with_member
 from lendlake.operators.set_similarity import similar_sets
 from lendlake.operators.sets import SetFamily
 from lendlake.sources import Source, load
@@ -19,8 +18,8 @@ log = logging.getLogger(__name__)
 
 def reading_lists(loans: DataFrame, members: DataFrame) -> SetFamily:
     """For each known member, the set of titles on their loans."""
-    reads = loans.select("issued_member_id", "issued_book_name").dropna().distinct()
-    return SetFamily.of(with_member(reads, members, how="left_semi"))
+    reads = loans.select("issued_member_id", "issued_book_name").dropna()
+    return SetFamily.of(reads, known_sets=members.select("member_id"))
 
 
 def similar_readers(

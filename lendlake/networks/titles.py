@@ -18,7 +18,7 @@ def co_borrowed_titles(spark: SparkSession, source: Source, *, min_baskets: int
     """
     basket = ["issued_member_id", "issued_emp_id", "issued_date"]
     loans = load(spark, source).loans.dropna(subset=[*basket, "issued_book_name"])
-    baskets = SetFamily.of(loans.select(F.struct(*basket), "issued_book_name").distinct())
+    baskets = SetFamily.of(loans.select(F.struct(*basket), "issued_book_name"))
     titles = baskets.items.select("item_id", F.struct("item_key", "item_size"))
     first, second = F.least("about_a", "about_b"), F.greatest("about_a", "about_b")
     by_chance = first.item_size.cast("double") * second.item_size

@@ -1,13 +1,15 @@
 """Families of sets, such as members and the titles they read, as tables of integers."""
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.operators.joins import broadcast_if_few
 from lendlake.session import in_parallel
-from lendlake.sources.scratch import materialize, materialize_measuring
+from lendlake.sources.scratch import free, materialize, materialize_measuring
 
 
 def stable_id(key: str) -> Column:
@@ -16,8 +18,7 @@ def stable_id(key: str) -> Column:
     It is a hash whose last byte numbers the keys that collide, so it is exact, looks random and
     does not depend on how the rows are partitioned.
     """
-    hashed = F.xxhash64(key).bitwiseAND(-256)
-    return hashed + F.row_number().over(Window.partitionBy(hashed).orderBy(key))
+    return _hashed(key) + F.row_number().over(Window.partitionBy(_hashed(key)).orderBy(key))
 
 
 @dataclass(frozen=True)
@@ -26,30 +27,74 @@ class SetFamily:
 
     - `sets`: `set_key`, `set_id`, `set_size`
     - `items`: `item_key`, `item_id`, `item_size` (the number of sets that hold the item)
-    - `entries`: `set_id`, `set_size`, `item_id`, `item_size`, once for each item of each set
+    - `links`: `set_id`, `item_id`, once for each item of each set
     """
 
     sets: DataFrame
     items: DataFrame
-    entries: DataFrame
+    links: DataFrame
     set_count: int
     entry_count: int
     largest_set: int
 
     @classmethod
-    def of(cls, pairs: DataFrame) -> Self:
-        """Build the family from distinct rows of two columns, a set and an item, without nulls."""
-        pairs = materialize(pairs.toDF("set_key", "item_key"))
+    def of(cls, pairs: DataFrame, known_sets: DataFrame | None = None) -> Self:
+        """Build the family from rows of two columns, a set and an item, without nulls.
 
-        def side(name: str) -> DataFrame:
-            counted = pairs.groupBy(f"{name}_key").agg(F.count("*").alias(f"{name}_size"))
-            return counted.withColumn(f"{name}_id", stable_id(f"{name}_key"))
+        Rows may repeat, and are read three times. If the one column of `known_sets` is given, sets
+        that it does not list are left out.
+        """
+        spark, pairs = pairs.sparkSession, pairs.toDF("set_key", "item_key")
+
+        def numbered(side: str) -> tuple[DataFrame, int]:
+            key = f"{side}_key"
+            keys = pairs.select(key).distinct().withColumn(f"{side}_id", stable_id(key))
+            return materialize_measuring(keys, F.count_if(_collided(side)))
+
+        (set_keys, set_collisions), (item_keys, item_collisions) = in_parallel(
+            spark, [partial(numbered, "set"), partial(numbered, "item")]
+        )
+        links = _with_id(pairs, "set", set_keys, set_collisions)
+        links = _with_id(links, "item", item_keys, item_collisions)
+        links = links.select("set_id", "item_id").distinct()
+        if known_sets is not None:
+            unknown = set_keys.join(known_sets.toDF("set_key"), "set_key", "left_anti")
+            links = links.join(broadcast_if_few(unknown.select("set_id")), "set_id", "left_anti")
+        links = materialize(links)
+
+        def counted(side: str, keys: DataFrame) -> DataFrame:
+            sizes = links.groupBy(f"{side}_id").agg(F.count("*").alias(f"{side}_size"))
+            columns = (f"{side}_{name}" for name in ("key", "size", "id"))
+            return sizes.join(keys, f"{side}_id").select(*columns)
 
         figures = [F.count("*"), F.sum("set_size"), F.max("set_size")]
         writes = [
-            lambda: materialize_measuring(side("set"), *figures),
-            lambda: materialize(side("item")),
+            lambda: materialize_measuring(counted("set", set_keys), *figures),
+            lambda: materialize(counted("item", item_keys)),
         ]
-        (sets, *totals), items = in_parallel(pairs.sparkSession, writes)
-        entries = pairs.join(items, "item_key").join(sets, "set_key").drop("set_key", "item_key")
-        return cls(sets, items, materialize(entries), *(total or 0 for total in totals))
+        (sets, *totals), items = in_parallel(spark, writes)
+        free(set_keys, item_keys)
+        return cls(sets, items, links, *(total or 0 for total in totals))
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The links with their `set_size` and `item_size`, written when they are first used."""
+        sized = self.links.join(self.items, "item_id").join(self.sets, "set_id")
+        return materialize(sized.select("item_size", "item_id", "set_size", "set_id"))
+
+
+def _hashed(key: str) -> Column:
+    return F.xxhash64(key).bitwiseAND(-256)
+
+
+def _collided(side: str) -> Column:
+    return F.col(f"{side}_id") != _hashed(f"{side}_key") + 1
+
+
+def _with_id(pairs: DataFrame, side: str, keys: DataFrame, collisions: int) -> DataFrame:
+    """Add one side's id without shuffling its text: only keys that collided are looked up."""
+    key, name = f"{side}_key", f"{side}_id"
+    if not collisions:
+        return pairs.withColumn(name, _hashed(key) + 1)
+    looked_up = pairs.join(broadcast_if_few(keys.where(_collided(side))), key, "left")
+    return looked_up.withColumn(name, F.coalesce(name, _hashed(key) + 1))

@@ -1,6 +1,7 @@
 """Models are good enough on held-out data, and blind to it while they learn."""
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 from datetime import date
 
 import numpy as np
@@ -8,12 +9,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lendlake.models import suggestions
 from lendlake.models.categories import predict_book_category
 from lendlake.models.demand import branch_demand_forecast
 from lendlake.models.risks import damage_risk, late_return_risk, member_lapse_risk
 from lendlake.models.segments import member_segments
 from lendlake.models.suggestions import recommend_titles
+from lendlake.networks.readers import reading_lists
+from lendlake.operators.communities import communities
 from lendlake.sources import Tables, Warehouse, load
+from lendlake.sources.scratch import materialize
 from lendlake.statements import statement
 from tests.support import assert_rows, dataset, query, rows_of, sample_data
 
@@ -125,6 +130,41 @@ def test_a_member_gets_only_as_many_suggestions_as_there_are_unread_titles(spark
     assert suggested == [("some", 1, "B"), ("some", 2, "C")]
 
 
+def test_short_and_long_histories_get_their_best_titles_from_a_few_rows_each(
+    spark, tmp_path, monkeypatch
+):
+    rng = random.Random(0)
+    sizes = [60, 57, 30, 7, *(rng.randint(1, 6) for _ in range(80))]
+    read = {f"M{n}": {f"T{t}" for t in rng.sample(range(60), size)} for n, size in enumerate(sizes)}
+    pairs = [(member, title) for member, titles in read.items() for title in titles]
+    loans = [(f"L{n}", *pair, date(2024, 1, 1)) for n, pair in enumerate(pairs)]
+    source = dataset(tmp_path, members=[(member,) for member in read], issued_status=loans)
+    written = []
+
+    def counting(rows):
+        table = materialize(rows)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(suggestions, "materialize", counting)
+    monkeypatch.setattr(suggestions, "_PAGE", 16)
+    suggested = recommend_titles(spark, source, passes=1)
+
+    tables = load(spark, source)
+    history = reading_lists(tables.loans, tables.members)
+    placed, _ = communities(history, 1, min_gain=0)
+    home = dict(rows_of(placed.join(history.sets, "set_id"), "set_key", "community"))
+    anywhere = Counter(title for _, title in pairs)
+    nearby = Counter((home[member], title) for member, title in pairs)
+    expected = []
+    for member, own in read.items():
+        scores = {t: nearby[home[member], t] + anywhere[t] / (len(read) + 1) for t in anywhere}
+        best = sorted(scores.keys() - own, key=lambda title: (-scores[title], title))[:10]
+        expected += [(member, place, t, scores[t]) for place, t in enumerate(best, 1)]
+    assert_rows(suggested, expected)
+    assert max(written) < 2 * len(read)
+
+
 def test_segments_do_not_depend_on_the_partitioning(spark, scattered):
     source = sample_data("sf0.01")
     assert_rows(member_segments(scattered, source), rows_of(member_segments(spark, source)))

@@ -125,3 +125,17 @@ def test_tiles_share_out_a_large_block_and_hold_each_pair_once(spark):
     _, counts, sums = zip(*tasks, strict=True)
     assert (sum(counts), sum(sums)) == (size**2, sum(range(size**2)))
     assert max(counts) < size**2 / 3
+
+
+def test_a_family_keeps_keys_with_equal_hashes_apart(spark, monkeypatch):
+    monkeypatch.setattr("lendlake.operators.sets._hashed", lambda key: F.xxhash64(key) % 2 * 256)
+    pairs = [(number, item) for number in range(12) for item in range(number + 1)]
+    family = SetFamily.of(
+        literal_rows(spark, pairs * 2, "number int, item int"),
+        known_sets=literal_rows(spark, [(number,) for number in range(10)] * 2, "number int"),
+    )
+    keyed = family.entries.join(family.sets, ["set_id", "set_size"])
+    keyed = keyed.join(family.items, ["item_id", "item_size"])
+    expected = [(number, item, number + 1, 10 - item) for number, item in pairs if number < 10]
+    assert rows_of(keyed, "set_key", "item_key", "set_size", "item_size") == expected
+    assert (family.set_count, family.entry_count, family.items.count()) == (10, 55, 10)
