@@ -65,18 +65,20 @@ def reader_communities(
         F.count("*").alias("community_size"),
         F.sum("set_size").alias("volume"),
     )
+    only_reader = F.when(F.count("*") == 1, F.min("set_id"))
     groups, shelves = materialize_all(
         groups,
-        lists.entries.join(placed.drop("set_size"), "set_id")
+        lists.links.join(placed.drop("set_size"), "set_id")
         .groupBy("community", "item_id")
-        .agg(F.count("*").alias("readers"), F.min("set_id").alias("set_id")),
+        .agg(F.count("*").alias("readers"), only_reader.alias("set_id")),
     )
     by_chance = F.col("item_size") * (F.col("volume") / max(lists.entry_count, 1))
     signatures = (
-        shelves.join(groups, "community")
+        shelves.join(groups.select("community", "volume"), "community")
         .join(lists.items, "item_id")
-        .groupBy("community", "community_id", "community_size")
+        .groupBy("community")
         .agg(F.min(F.struct(by_chance - F.col("readers"), "item_key")).alias("signature"))
+        .join(groups, "community")
     )
     read_alone = shelves.where(F.col("readers") == 1).groupBy("set_id").count()
     return join_back(members.join(read_alone, "set_id", "left"), signatures, "community").select(

@@ -2,68 +2,204 @@
 
 Sets and items take turns to join the community that raises the modularity of the whole the most
 (Barber and Clark, "Detecting network communities by propagating labels under constraints", 2009).
-One side's choices do not affect each other, so a turn is one join and two aggregates, and no two
-sets are ever paired. Modularity charges a community for its size, which keeps a popular item from
-pulling everyone together.
+One side's choices do not affect each other, and no two sets are ever paired. Modularity charges a
+community for its size, which keeps a popular item from pulling everyone together.
+
+Each side deals the links into blocks once, and no turn shuffles them again. In a turn, each block
+sends each block of the other side one *parcel*: the communities of its nodes that have a link
+there. Both ends know those nodes, so a parcel follows the order of their ids and leaves them out.
 """
 
 import logging
+import math
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import join_back, repeated_join
+from lendlake.operators.joins import join_back
 from lendlake.operators.sets import SetFamily
 from lendlake.sources.scratch import free, materialize, materialize_measuring
 
 log = logging.getLogger(__name__)
 
+# So many links take about 200 MB while a task works on them.
+_BLOCK_LINKS = 1_000_000
+
+_PARCELS = "block long, peer long, community array<long>, volume array<long>"
+_TALLIES = "id long, size long, community long, volume long, count long"
 
-def communities(family: SetFamily, max_passes: int, min_gain: float) -> tuple[DataFrame, float]:
+
+def communities(
+    family: SetFamily, max_passes: int, min_gain: float, block_links: int = _BLOCK_LINKS
+) -> tuple[DataFrame, float]:
     """`(set_id, set_size, community)` for every set, and the modularity reached.
 
     Stops early once a pass over both sides raises the modularity by less than `min_gain`, and
-    logs whether that happened or the passes ran out.
+    logs whether that happened or the passes ran out. `block_links` is about the most links that a
+    task holds at a time; it does not affect the result.
     """
-    # Ids look random, so two sets start together with a chance equal to their similarity.
-    of_sets = materialize(
-        family.entries.groupBy("set_id", "set_size").agg(F.min("item_id").alias("community"))
-    )
-    entries, links, modularity = family.entries, max(family.entry_count, 1), 0.0
-    with (
-        repeated_join(entries, links, "set_id") as from_sets,
-        repeated_join(entries, links, "item_id") as from_items,
-    ):
+    links, modularity = max(family.entry_count, 1), 0.0
+    sets, items = _sides(family, block_links)
+    try:
+        sets.start()
         for passes in range(1, max_passes + 1):
-            of_items, _ = _choose("item", from_sets(_offers("set", of_sets)), links)
-            free(of_sets)
-            of_sets, reached = _choose("set", from_items(_offers("item", of_items)), links)
-            free(of_items)
+            items.choose(sets.parcels(), links)
+            reached = float(sets.choose(items.parcels(), links)) / links
             gain, modularity = reached - modularity, reached
             if gain < min_gain:
                 log.info("communities settled after %d passes", passes)
                 break
             if passes == max_passes:
                 log.info("communities had not settled: pass %d still gained %.4f", passes, gain)
-    return of_sets.drop("excess"), modularity
-
-
-def _offers(side: str, placed: DataFrame) -> DataFrame:
-    """Each node's community, with the `volume` of links that the community has on this side."""
-    volumes = placed.groupBy("community").agg(F.sum(f"{side}_size").alias("volume"))
-    return join_back(placed.drop(f"{side}_size", "excess"), volumes, "community")
-
-
-def _choose(side: str, offered: DataFrame, links: int) -> tuple[DataFrame, float]:
-    """Move each node of one side to where its links most exceed those expected by chance."""
-    node = [f"{side}_id", f"{side}_size"]
-    excess = F.count("*") - F.col(f"{side}_size") * (F.col("volume") / links)
-    chosen, total = materialize_measuring(
-        offered.groupBy(*node, "community", "volume")
-        .agg(excess.alias("excess"))
-        .groupBy(*node)
-        .agg(F.max(F.struct("excess", "community")).alias("best"))
-        .select(*node, "best.*"),
-        F.sum(F.col("excess").cast("decimal(24,6)")),
-    )
-    return chosen, float(total or 0) / links
+    finally:
+        sets.links.unpersist()
+        items.links.unpersist()
+    free(*items.written)
+    return sets.placed.toDF("set_id", "set_size", "community"), modularity
+
+
+class _Side:
+    """The sets or the items: their cached links, and `placed`, each node's size and community.
+
+    A link joins the node `id` to `other`. This side keeps it in `block`, the other side in `peer`.
+    A node with more than `most_links` is split over all blocks, and its links give its
+    `split_size`; any other lies in one block. Lost partitions are rebuilt from the family.
+    """
+
+    placed: DataFrame
+
+    def __init__(self, links: DataFrame, blocks: int, most_links: int):
+        self.links = links.repartition(blocks, "block").sortWithinPartitions("block").persist()
+        self.blocks, self.most_links = blocks, most_links
+        self.written: list[DataFrame] = []
+
+    def start(self) -> None:
+        """Ids look random, so two nodes start together with a chance equal to their similarity."""
+        size, community = F.count("*").alias("size"), F.min("other").alias("community")
+        self.placed = materialize(self.links.groupBy("id").agg(size, community))
+        self.written = [self.placed]
+
+    def parcels(self) -> DataFrame:
+        """The nodes' communities, each with the `volume` of links that it has on this side."""
+
+        def pack(key: tuple, links: pa.Table, offers: pa.Table) -> pa.Table:
+            offers = offers.sort_by("id")
+            node = offers["id"].to_numpy().searchsorted(links["id"].to_numpy())
+            routes = np.unique(links["peer"].to_numpy() * len(offers) + node, return_counts=True)[0]
+            peer, node = np.divmod(routes, len(offers))
+            peers, starts = np.unique(peer, return_index=True)
+            bounds = np.append(starts, len(peer)).astype(np.int32)
+            lists = {
+                name: pa.ListArray.from_arrays(bounds, offers[name].to_numpy()[node])
+                for name in ("community", "volume")
+            }
+            return pa.table({"block": peers, "peer": np.full_like(peers, key[0].as_py()), **lists})
+
+        volumes = self.placed.groupBy("community").agg(F.sum("size").alias("volume"))
+        everywhere = F.sequence(F.lit(0), F.lit(self.blocks - 1).cast("long"))
+        homes = F.when(F.col("size") > self.most_links, everywhere)
+        homes = homes.otherwise(F.array(_block_of(F.col("id"), self.blocks)))
+        offers = join_back(self.placed, volumes, "community").select(
+            F.explode(homes).alias("block"), "id", "community", "volume"
+        )
+        links = self.links.select("block", "peer", "id")
+        return links.groupBy("block").cogroup(offers.groupBy("block")).applyInArrow(pack, _PARCELS)
+
+    def choose(self, parcels: DataFrame, all_links: int) -> Decimal:
+        """Move each node to where its links most exceed chance, and sum up that excess."""
+        free(*self.written)
+        split = F.col("size") > self.most_links
+        excess = F.col("count") - F.col("size") * (F.col("volume") / all_links)
+        tallies, total, any_split = materialize_measuring(
+            self._tallies(parcels, all_links), _exact_sum(F.when(~split, excess)), F.count_if(split)
+        )
+        self.placed = tallies.where(~split).select("id", "size", "community")
+        self.written = [tallies]
+        if any_split:
+            settled, rest = materialize_measuring(
+                tallies.where(split)
+                .groupBy("id", "size", "community", "volume")
+                .agg(F.sum("count").alias("count"))
+                .groupBy("id", "size")
+                .agg(F.max(F.struct(excess.alias("excess"), "community")).alias("best"))
+                .select("id", "size", "best.*"),
+                _exact_sum(F.col("excess")),
+            )
+            self.placed = self.placed.union(settled.drop("excess"))
+            self.written.append(settled)
+            total += rest
+        return total
+
+    def _tallies(self, parcels: DataFrame, all_links: int) -> DataFrame:
+        """A node's `count` of links into its best community, or into each if the node is split."""
+
+        def tally(links: pa.Table, parcels: pa.Table) -> pa.Table:
+            parcels = parcels.sort_by("peer")
+            offered = pc.list_flatten(parcels["community"]).to_numpy()
+            names, named = np.unique(offered, return_inverse=True)
+            volumes = np.empty_like(names)
+            volumes[named] = pc.list_flatten(parcels["volume"]).to_numpy()
+            others, other = np.unique(links["other"].to_numpy(), return_inverse=True)
+            _, slot = np.unique(links["peer"].to_numpy() * len(others) + other, return_inverse=True)
+
+            ids, node = np.unique(links["id"].to_numpy(), return_inverse=True)
+            split_sizes = np.empty_like(ids)
+            split_sizes[node] = links["split_size"].to_numpy()
+            sizes = np.maximum(np.bincount(node), split_sizes)
+
+            pairs, count = np.unique(node * len(names) + named[slot], return_counts=True)
+            node, community = np.divmod(pairs, len(names))
+            excess = count - sizes[node] * (volumes[community] / all_links)
+            starts = node.searchsorted(np.arange(len(ids)))
+            highest = excess == np.maximum.reduceat(excess, starts)[node]
+            kept = split_sizes[node] > 0
+            # A node's pairs are in the order of their communities, and the last wins a tie.
+            kept[np.maximum.reduceat(highest * np.arange(len(pairs)), starts)] = True
+            node, community = node[kept], community[kept]
+            return pa.table(
+                [ids[node], sizes[node], names[community], volumes[community], count[kept]],
+                names=["id", "size", "community", "volume", "count"],
+            )
+
+        blocks = self.links.groupBy("block").cogroup(parcels.groupBy("block"))
+        return blocks.applyInArrow(tally, _TALLIES)
+
+
+def _sides(family: SetFamily, block_links: int) -> tuple[_Side, _Side]:
+    # Blocks may be down to a fiftieth full where that gives idle cores something to do.
+    needed, links = family.entry_count / block_links, family.links
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    blocks, most_links = math.ceil(max(needed, min(50 * needed, cores), 1)), block_links // 4
+    for side, nodes in (("set", family.sets), ("item", family.items)):
+        # There are at most four such nodes per block.
+        split = nodes.drop(f"{side}_key").where(F.col(f"{side}_size") > most_links)
+        links = links.join(F.broadcast(split), f"{side}_id", "left")
+
+    def home(side: str, other: str) -> Column:
+        node = F.when(F.isnull(f"{side}_size"), F.col(f"{side}_id")).otherwise(F.col(f"{other}_id"))
+        return _block_of(node, blocks)
+
+    def seen_from(side: str, other: str) -> _Side:
+        own = links.select(
+            home(side, other).alias("block"),
+            home(other, side).alias("peer"),
+            F.zeroifnull(f"{side}_size").alias("split_size"),
+            F.col(f"{side}_id").alias("id"),
+            F.col(f"{other}_id").alias("other"),
+        )
+        return _Side(own, blocks, most_links)
+
+    return seen_from("set", "item"), seen_from("item", "set")
+
+
+def _block_of(node: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(node), F.lit(blocks))
+
+
+def _exact_sum(excess: Column) -> Column:
+    """A sum that does not depend on the order of the rows."""
+    return F.zeroifnull(F.sum(excess.cast("decimal(24,6)")))

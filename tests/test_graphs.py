@@ -1,16 +1,18 @@
 """Graph operators against plain Python."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
 
 from lendlake.networks.readers import reader_communities
 from lendlake.networks.staff import management_chain
+from lendlake.operators import communities
 from lendlake.operators.components import connected_components
 from lendlake.operators.pagerank import pagerank
 from lendlake.operators.reachability import reachable
+from lendlake.operators.sets import SetFamily
 from lendlake.session import literal_rows
 from tests.support import assert_as_stated, assert_rows, dataset, rows_of, settings
 
@@ -88,5 +90,48 @@ def test_planted_reading_circles_are_found_despite_a_title_that_everyone_reads(s
         assert (size, titles, shared) == (30, 8, 8)
 
 
+@pytest.mark.parametrize("block_links", [100, 1_000_000])
+def test_communities_follow_the_rule_with_one_row_between_any_two_blocks(
+    scattered, monkeypatch, block_links
+):
+    rng = random.Random(0)
+    pairs = {(number, item) for number in range(80) for item in (0, *rng.sample(range(50), 4))}
+    pairs |= {(0, item) for item in range(50)}
+    family = SetFamily.of(literal_rows(scattered, pairs, "number int, item int"))
+    items_of, sets_of = defaultdict(list), defaultdict(list)
+    for set_id, item_id in rows_of(family.entries, "set_id", "item_id"):
+        items_of[set_id].append(item_id)
+        sets_of[item_id].append(set_id)
+
+    def turn(neighbours: dict, offered: dict) -> tuple[dict, float]:
+        volumes = Counter(offered[other] for others in neighbours.values() for other in others)
+        chosen, total = {}, 0
+        for node, others in neighbours.items():
+            excess, chosen[node] = max(
+                (count - len(others) * (volumes[community] / len(pairs)), community)
+                for community, count in Counter(map(offered.get, others)).items()
+            )
+            total += excess
+        return chosen, total / len(pairs)
+
+    of_sets = {node: min(items) for node, items in items_of.items()}
+    for _ in range(2):
+        of_sets, expected = turn(items_of, turn(sets_of, of_sets)[0])
+
+    original, sent = communities._Side.parcels, []
+
+    def counting(side):
+        parcels = original(side)
+        sent.append(parcels.count())
+        return parcels
+
+    monkeypatch.setattr(communities._Side, "parcels", counting)
+    placed, modularity = communities.communities(family, 2, 0, block_links)
+    assert_rows(placed, [(node, len(items_of[node]), of_sets[node]) for node in items_of])
+    assert modularity == pytest.approx(expected, abs=1e-6)
+    blocks = max(scattered.sparkContext.defaultParallelism, len(pairs) // block_links + 1)
+    assert len(sent) == 4 and max(sent) <= blocks**2
+
+
 def test_no_readers_make_no_communities(spark, empty_source):
     assert reader_communities(spark, empty_source).isEmpty()
