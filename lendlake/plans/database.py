@@ -27,7 +27,7 @@ REPORTS = (
 
 def store_base_tables(draft: Draft) -> None:
     """Copy the six base tables into the warehouse, so that it no longer needs its source."""
-    draft.replace_all(**{name: draft.tables[name] for name in BASE_TABLES})
+    draft.copy(*BASE_TABLES)
     draft.settle()
 
 

@@ -196,6 +196,8 @@ class Draft:
         self.spark = warehouse.spark
         self.marks = dict(warehouse.marks)
         self.rules = dict(warehouse._release["rules"])
+        # Where the published rows of tables lie: in their own folders, or in a copy of those.
+        self._published = dict(warehouse._release["stored"])
         self.start_from(warehouse._release["stored"])
 
     def start_from(self, stored: Mapping[str, dict]) -> None:
@@ -216,8 +218,7 @@ class Draft:
         """Raise `ConstraintViolation` if what has been written so far breaks a rule anew."""
         names = {rule.table for rule in rules}
         names |= {rule.parent for rule in rules if isinstance(rule, ForeignKey)}
-        published = self.warehouse._release["stored"]
-        changed = [name for name in names if self.stored.get(name) != published.get(name)]
+        changed = [name for name in names if self.stored.get(name) != self._published.get(name)]
         after = self.warehouse._tables_in(self._as_release())
         found = new_violations(rules, {name: self._change(name) for name in changed}, after)
         in_parallel(self.spark, [partial(enforce, *violations) for violations in found])
@@ -241,6 +242,13 @@ class Draft:
         """`replace` for several tables that do not depend on each other, side by side."""
         return in_parallel(self.spark, [partial(self.replace, *table) for table in tables.items()])
 
+    def copy(self, *names: str) -> None:
+        """Write some of `tables` anew as they are. That adds no row for `check` to examine."""
+        self.replace_all(**{name: self.tables[name] for name in names})
+        for name in names:
+            if self._inherited.get(name) == self._published.get(name):
+                self._published[name] = self.stored[name]
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written. New columns are null in older rows."""
         written = self._write(name, rows)
@@ -341,7 +349,7 @@ class Draft:
         table = warehouse._scan(schema, folders)
         if not (warehouse.has(name) or name in warehouse._release["source"]):
             return Change(table, None)
-        published = warehouse.read(name)
+        published = warehouse._tables_in({**warehouse._release, "stored": self._published})[name]
         new, old = _files_of(table), _files_of(published)
         removed = warehouse._scan(published.schema.jsonValue(), sorted(old - new))
         return Change(warehouse._scan(schema, sorted(new - old)), removed if old - new else None)

@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lendlake.plans.admission import store_with_rules
 from lendlake.plans.loading import publish_tables
 from lendlake.reports.catalogue import expensive_books
 from lendlake.reports.ledger import loan_ledger
 from lendlake.schema import BASE_TABLES
 from lendlake.sources import Tables, Warehouse, catalog, files, load, scratch
+from lendlake.sources.rules import ConstraintViolation, new_violations
 from tests.support import add_file, dataset, rows_of
 
 
@@ -29,6 +31,35 @@ def test_tables_change_together_and_old_versions_stay_readable(spark, output):
     assert [warehouse.tables_at(1)[name].count() for name in "ab"] == [1, 1]
 
 
+def test_copied_rows_are_not_examined_for_new_faults(spark, odd_source, output, monkeypatch):
+    examined = []
+
+    def counting(rules, changes, after):
+        sides = (rows for change in changes.values() for rows in change if rows is not None)
+        examined.append(sum(rows.count() for rows in sides))
+        return new_violations(rules, changes, after)
+
+    monkeypatch.setattr("lendlake.sources.warehouse.new_violations", counting)
+    with Warehouse(spark, output, odd_source).release() as draft:
+        store_with_rules(draft)
+    assert examined == [0]
+    assert rows_of(load(spark, output).loans) == rows_of(load(spark, odd_source).loans)
+
+
+@pytest.mark.parametrize("copy_first", [True, False])
+def test_a_copy_hides_no_fault_of_its_own_release(spark, odd_source, output, copy_first):
+    def repeat_branches(draft):
+        draft.append("branch", draft.tables.branch)
+        draft.settle()
+
+    steps = [store_with_rules, repeat_branches]
+    warehouse = Warehouse(spark, output, odd_source)
+    with pytest.raises(ConstraintViolation, match="primary key"), warehouse.release() as draft:
+        for step in steps if copy_first else reversed(steps):
+            step(draft)
+    assert Warehouse(spark, output).version == 0
+
+
 def test_a_failed_release_leaves_nothing_visible(spark, output):
     with pytest.raises(RuntimeError), Warehouse(spark, output).release() as draft:
         draft.replace("a", spark.range(3))
