@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lendlake import policy, schema
 from lendlake.functions.text import too_long
 from lendlake.operators.changes import conform, update_by_key, update_where
-from lendlake.operators.joins import distinct_keys, join_back
+from lendlake.operators.joins import distinct_keys, join_back, sieved
 from lendlake.operators.reachability import reachable
 from lendlake.operators.scans import OrderedGroups, first_after
 from lendlake.schema import MOMENT, NUMBER, TEXT
@@ -197,8 +197,8 @@ def _screen(
         .groupBy("request_id")
         .agg(F.min("seq").alias("seq"))
     )
-    # Narrowing the used ids first lets a small batch be matched without shuffling the large table.
-    taken = used_ids.join(first_uses, "request_id", "left_semi")
+    # Narrowing the used ids first lets a batch be matched without shuffling the large table.
+    taken = sieved(used_ids, calls, "request_id").join(first_uses, "request_id", "left_semi")
     free = first_uses.join(taken, "request_id", "left_anti").toDF("free_id", "seq")
     overflows = reduce(or_, (too_long(name, limit) for name, limit in _LENGTH_LIMITS.items()))
     return (
@@ -232,8 +232,8 @@ def _screen_issues(tables: Tables, calls: DataFrame, earlier: DataFrame | None)
 def _screen_returns(tables: Tables, calls: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Return calls with `sound`, and the details of their `loan` if it is stored."""
     stored_loans = tables.loans.select("issued_id", _loan_details("issued_book_isbn").alias("loan"))
-    asked_for = calls.where(F.col("kind") == RETURN).select("issued_id").distinct()
-    their_loans = stored_loans.join(asked_for, "issued_id", "left_semi")
+    asked_for = calls.where(F.col("kind") == RETURN).select("issued_id")
+    their_loans = sieved(stored_loans, asked_for, "issued_id")
     returns = _screen(calls, RETURN, tables.returns.select("return_id"), earlier)
     return join_back(returns, their_loans, "issued_id", "left")
 

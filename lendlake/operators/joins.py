@@ -16,6 +16,9 @@ _TASK_ROWS = 20_000
 # So many rows of ids and numbers take a few tens of megabytes as a hash table.
 _BROADCAST_ROWS = 200_000
 
+# A sieve has at most so many 64-bit words, however many keys it is made from.
+_SIEVE_WORDS = 1 << 19
+
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with the loans, so that it is sorted and can spill.
@@ -52,6 +55,31 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def sieved(rows: DataFrame, listing: DataFrame, key: str) -> DataFrame:
+    """Every row whose key `listing` holds, and a few others, found without shuffling the rows.
+
+    This goes before an exact join of a large table with a batch that is too large to broadcast.
+    The sieve is a Bloom filter: made from five million keys, it lets about one other row in
+    fifteen through. The key must have the same type on both sides. Null is never listed.
+    """
+    hashed = F.xxhash64(key)
+    word = F.shiftright(hashed, 32).bitwiseAND(_SIEVE_WORDS - 1)
+    one = F.lit(1).cast("long")
+    a, b, c = (F.call_function("shiftleft", one, _six_bits(hashed, place)) for place in range(3))
+    bits = a.bitwiseOR(b).bitwiseOR(c)
+    sieve = (
+        listing.dropna(subset=key)
+        .groupBy(word.alias("sieve_word"))
+        .agg(F.bit_or(bits).alias("sieve_bits"))
+    )
+    passes = [word == F.col("sieve_word"), bits.bitwiseAND(F.bitwise_not("sieve_bits")) == 0]
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
+def _six_bits(value: Column, place: int) -> Column:
+    return F.shiftright(value, 6 * place).bitwiseAND(63).cast("int")
+
+
 def flag_listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the column `flag`: whether `listing` holds the row's key. Null is never listed."""
     listed = distinct_keys(listing, key).withColumn(flag, F.lit(True))

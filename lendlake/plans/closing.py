@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from lendlake.functions.dates import days_between
 from lendlake.functions.money import fine, total_or_zero
 from lendlake.operators import circulation
-from lendlake.operators.loans import past_due, with_branch_id, with_returns
+from lendlake.operators.joins import sieved
+from lendlake.operators.loans import open_loans, past_due, with_branch_id
 from lendlake.plans import desk, edits, merges
 from lendlake.policy import DAILY_FINE, LOAN_DAYS
 from lendlake.session import in_parallel, union_all
@@ -17,7 +18,7 @@ from lendlake.sources import Tables
 from lendlake.sources.scratch import materialize_all, scratch_scope
 from lendlake.sources.warehouse import Draft, Warehouse
 
-_FIGURES, _TAKEN = "close_figures", "closed_entries"
+_FIGURES, _TAKEN, _STILL_OUT = "close_figures", "closed_entries", "close_open_loans"
 
 # The four logs, and the column that says when an entry was made.
 _TIMES = {
@@ -64,6 +65,8 @@ def _close(draft: Draft, as_of: date) -> None:
     def keep(name: str, rows: DataFrame) -> DataFrame:
         return draft.append(name, rows.select(F.lit(as_of).alias("as_of"), "*"))
 
+    unchanged = draft.marks.get(_STILL_OUT) == _loan_folders(draft)
+    out_before = draft.existing(_STILL_OUT) if unchanged else None
     logs = _open_entries(draft, as_of)
     taken = union_all(logs[name].select(F.lit(name).alias("log"), "seq") for name in _TIMES)
     in_parallel(
@@ -80,7 +83,25 @@ def _close(draft: Draft, as_of: date) -> None:
     outcomes = keep("close_outcomes", circulation.judge_calls(draft.tables, calls))
     desk.apply_outcomes(draft, outcomes, list(circulation.LOGS))
     draft.settle()
-    keep(_FIGURES, _branch_figures(draft.tables, outcomes, as_of))
+    still_out = draft.replace(_STILL_OUT, _still_out(draft.tables, outcomes, out_before))
+    draft.marks[_STILL_OUT] = _loan_folders(draft)
+    keep(_FIGURES, _branch_figures(draft.tables, outcomes, still_out, as_of))
+
+
+def _loan_folders(draft: Draft) -> list[list[str]]:
+    """Where the loans and the returns are stored. Any writer who changes them changes this."""
+    names = ("issued_status", "return_status")
+    return [draft.stored[name]["folders"] for name in names if name in draft.stored]
+
+
+def _still_out(tables: Tables, outcomes: DataFrame, out_before: DataFrame | None) -> DataFrame:
+    """The open loans. If those before the calls are known, only they and new ones can be open."""
+    columns = ["issued_id", "issued_date", "issued_emp_id"]
+    if out_before is not None:
+        loans = out_before.union(circulation.new_loans(outcomes).select(columns))
+        returns = sieved(tables.returns, loans, "issued_id")
+        tables = tables.replacing(issued_status=loans, return_status=returns)
+    return open_loans(tables).select(columns)
 
 
 def _open_entries(draft: Draft, as_of: date) -> Tables:
@@ -95,27 +116,30 @@ def _open_entries(draft: Draft, as_of: date) -> Tables:
     return Tables.of(**dict(zip(_TIMES, materialize_all(*map(entries, _TIMES)), strict=True)))
 
 
-def _branch_figures(tables: Tables, outcomes: DataFrame, as_of: date) -> DataFrame:
+def _branch_figures(
+    tables: Tables, outcomes: DataFrame, still_out: DataFrame, as_of: date
+) -> DataFrame:
     accepted = outcomes.where(F.col("outcome").isin(circulation.ISSUED, circulation.RETURNED))
     is_new = F.col("outcome") == circulation.ISSUED
     priced = accepted.join(tables.books.select("isbn", "rental_price"), "isbn", "left")
-    activity = priced.groupBy("issued_id").agg(
-        F.count_if(is_new).alias("issued"),
-        F.count_if(~is_new).alias("returned"),
-        F.sum(F.when(is_new, F.col("rental_price"))).alias("revenue"),
+    activity = priced.select(
+        "issued_id",
+        is_new.cast("long").alias("issued"),
+        (~is_new).cast("long").alias("returned"),
+        F.when(is_new, F.col("rental_price")).alias("revenue"),
     )
-    loans = tables.loans.select("issued_id", "issued_date", "issued_emp_id")
-    overdue = (F.col("return_count") == 0) & past_due(as_of, LOAN_DAYS)
-    sums = [F.sum(name).alias(name) for name in ("issued", "returned", "revenue")]
+    loans = tables.loans.select("issued_id", "issued_emp_id")
+    overdue = still_out.where(past_due(as_of, LOAN_DAYS))
+    entries = [
+        loans.select("issued_emp_id").distinct(),
+        sieved(loans, accepted, "issued_id").join(activity, "issued_id"),
+        overdue.select("issued_emp_id", days_between("issued_date", as_of).alias("days")),
+    ]
+    sums = [F.sum(name).alias(name) for name in ("issued", "returned", "revenue", "days")]
     return (
-        with_returns(loans, tables.returns)
-        .join(activity, "issued_id", "left")
+        union_all(entries)
         .groupBy("issued_emp_id")
-        .agg(
-            *sums,
-            F.count_if(overdue).alias("overdue_loans"),
-            F.sum(F.when(overdue, days_between("issued_date", as_of))).alias("days"),
-        )
+        .agg(*sums, F.count("days").alias("overdue_loans"))
         .transform(with_branch_id, tables.employees)
         .groupBy("branch_id")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators.changes import latest_by_key, upserted
+from lendlake.operators.joins import sieved
 from lendlake.operators.loans import with_book
 from lendlake.operators.scans import OrderedGroups, first_after, last_before, sum_before
 from lendlake.plans.edits import isbn_fault
@@ -47,7 +48,10 @@ def merge_edits(draft: Draft, edits: DataFrame) -> DataFrame:
     latest = latest_by_key(edits.where(_edit_fault().isNull()), ["isbn"]).select(
         "isbn", (F.col("op") == "delete").alias("deletes"), F.struct(*details).alias("new")
     )
-    lent = loans_per_isbn(draft.tables.loans).withColumnRenamed("issued_book_isbn", "isbn")
+    # Only a delete depends on the book's loans.
+    deleted = edits.where(F.col("op") == "delete").select(F.col("isbn").alias("issued_book_isbn"))
+    loans = sieved(draft.tables.loans, deleted, "issued_book_isbn")
+    lent = loans_per_isbn(loans).withColumnRenamed("issued_book_isbn", "isbn")
 
     old, new, deletes = F.col("old"), F.col("new"), F.col("deletes")
     action = (

@@ -10,7 +10,7 @@ import pytest
 
 from lendlake.cli import main
 from lendlake.jobs import all_jobs
-from lendlake.plans import adhoc, database, single_calls
+from lendlake.plans import adhoc, closing, database, single_calls
 from lendlake.plans.admission import enforce_stored_constraints
 from lendlake.plans.cleaning import clean_lending_database
 from lendlake.plans.closing import close_period, month_end_close
@@ -124,6 +124,30 @@ def test_closes_build_on_each_other_and_survive_a_stop(
         close_period(spark, odd_source, output=output, as_of=date(2024, 12, 15))
 
 
+def test_a_close_looks_again_at_returned_loans_only_after_another_writer(
+    spark, tmp_path, output, monkeypatch
+):
+    source = dataset(
+        tmp_path / "source",
+        issued_status=[(f"L{n}", None, None, date(2024, 10, 1)) for n in range(20)],
+        return_status=[(f"R{n}", f"L{n}") for n in range(3, 20)],
+        return_requests=[(1, datetime(2024, 12, 1, 12), "R0", "L0")],
+    )
+    original, examined = closing.open_loans, []
+
+    def counting(tables):
+        examined.append((tables.loans.count(), tables.returns.count()))
+        return original(tables)
+
+    monkeypatch.setattr(closing, "open_loans", counting)
+    month_end_close(spark, source, output, days=[date(2024, 12, 1), date(2024, 12, 2)])
+    with Warehouse.reopen(spark, output).release() as draft:
+        draft.replace("return_status", draft.tables.returns.where("issued_id <> 'L9'"))
+    figures = close_period(spark, source, output=output, as_of=date(2024, 12, 3))
+    assert [overdue for _, overdue in rows_of(figures, "as_of", "overdue_loans")] == [3, 2, 3]
+    assert examined == [(20, 17), (3, 1), (20, 17)]
+
+
 def test_cleaning_leaves_no_orphan_and_loses_no_row(spark, odd_source, output):
     for _ in range(2):
         clean_lending_database(spark, odd_source, output)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.constraints import foreign_key_violations
-from lendlake.operators.joins import join_back, repeated_join
+from lendlake.operators.joins import join_back, repeated_join, sieved
 from lendlake.plans.loading import publish_tables
 from lendlake.policy import AS_OF
 from lendlake.reports import branches, catalogue, members, overdue, staff
@@ -96,3 +96,11 @@ def test_a_repeated_join_spreads_a_hot_key_and_matches_each_row_once(scattered):
     _, counts, sums = zip(*tasks, strict=True)
     assert (sum(counts), sum(sums)) == (size, sum(range(size)))
     assert max(counts) < size / 3
+
+
+def test_a_sieve_keeps_every_listed_row_and_few_others_without_shuffling_them(scattered):
+    rows = scattered.range(200_000).selectExpr("concat('K', id % 100000) AS key", "id")
+    passed = sieved(rows, rows.where("id % 10 = 0"), "key")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(passed)
+    assert passed.where("id % 10 = 0").count() == 20_000
+    assert passed.count() < 20_100
