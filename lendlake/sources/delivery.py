@@ -105,7 +105,9 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
 def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV files as a typed table. A wrong header or a malformed record fails the job."""
     complaint = F.concat(F.lit("malformed record in "), "file_name", F.lit(": "), "line")
-    sound = F.when(F.col("malformed"), F.raise_error(complaint)).otherwise(True)
+    # Spark does not move a nondeterministic check before the join that tells sound files apart.
+    always = F.spark_partition_id() >= 0
+    sound = F.when(F.col("malformed"), F.raise_error(complaint)).otherwise(always)
     return records_in(read_lines(spark.read, path), schema).where(sound).select(*schema.names)
 
 
